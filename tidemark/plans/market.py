@@ -144,3 +144,178 @@ def trade_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of price per stock and UTC day."""
     t = trades(spark, data_dir).select("stock", F.to_date("ts").alias("day"), "price")
     return quantiles(t, ["stock", "day"], "price", {"p50": 0.5, "p95": 0.95})
+
+
+# Reference SQL (DuckDB dialect) stating what the trade jobs return, written the
+# plain way: one unpartitioned ordered window for the late rule, no bucketing.
+# Views carry the table names. Used by the tests to check the jobs above.
+
+_KEPT_TRADES = """
+WITH marked AS (
+  SELECT *, epoch_us(ts) AS t_us,
+         max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM {source}
+), kept AS (
+  SELECT * FROM marked
+  WHERE prior_max IS NULL OR t_us - (t_us % {w}) + {w} > prior_max
+)
+"""
+
+_REPORT_BODY = """
+, grouped AS (
+  SELECT stock, t_us - (t_us % {w}) AS ws,
+         arg_min(ts, seq) AS first_ts, arg_max(ts, seq) AS last_ts,
+         max(price) AS max_price, min(price) AS min_price,
+         max(volume) AS max_volume, min(volume) AS min_volume
+  FROM kept GROUP BY ALL
+), lagged AS (
+  SELECT *, lag(max_price) OVER s AS pp, lag(max_volume) OVER s AS pv, row_number() OVER s AS rn
+  FROM grouped WINDOW s AS (PARTITION BY stock ORDER BY ws)
+)
+SELECT stock,
+       make_timestamp(ws) AT TIME ZONE 'UTC' AS window_start,
+       make_timestamp(ws + {w}) AT TIME ZONE 'UTC' AS window_end,
+       first_ts, last_ts, max_price, min_price, max_volume, min_volume,
+       CASE WHEN rn = 1 THEN 0.0 WHEN pp IS NULL OR max_price IS NULL OR pp = 0 THEN NULL
+            ELSE (max_price - pp) / pp * 100 END AS price_change,
+       CASE WHEN rn = 1 THEN 0.0 WHEN pv IS NULL OR max_volume IS NULL OR pv = 0 THEN NULL
+            ELSE (max_volume::DOUBLE - pv) / pv * 100 END AS volume_change
+FROM lagged
+"""
+
+STOCK_MINUTE_REPORT_SQL = _KEPT_TRADES.format(source="trades", w=60_000_000) + _REPORT_BODY.format(w=60_000_000)
+
+STOCK_HOURLY_STATS_SQL = (
+    "WITH kept AS (SELECT *, epoch_us(ts) AS t_us FROM trades)" + _REPORT_BODY.format(w=3_600_000_000)
+)
+
+LATE_TRADES_SQL = """
+WITH marked AS (
+  SELECT *, epoch_us(ts) AS t_us,
+         max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM trades
+)
+SELECT seq, stock, ts, price, volume, arrival_ts FROM marked
+WHERE prior_max IS NOT NULL AND t_us - (t_us % 60000000) + 60000000 <= prior_max
+"""
+
+LARGE_MOVE_ALERTS_SQL = _KEPT_TRADES.format(source="trades", w=300_000_000) + """
+, peaks AS (
+  SELECT stock, t_us - (t_us % 300000000) AS ws, max(price) AS current_max
+  FROM kept WHERE price > 0 GROUP BY ALL
+), firsts AS (
+  SELECT p.stock, p.ws, p.current_max, min(k.seq) AS first_seq
+  FROM peaks p JOIN kept k ON k.stock = p.stock AND k.t_us - (k.t_us % 300000000) = p.ws AND k.price = p.current_max
+  GROUP BY ALL
+), lagged AS (
+  SELECT f.*, lag(current_max) OVER (PARTITION BY stock ORDER BY ws) AS previous_max FROM firsts f
+)
+SELECT l.stock, make_timestamp(l.ws) AT TIME ZONE 'UTC' AS window_start, k.ts,
+       (l.current_max - l.previous_max) / l.previous_max * 100 AS change, l.previous_max, l.current_max
+FROM lagged l JOIN kept k ON k.seq = l.first_seq
+WHERE l.previous_max IS NOT NULL AND abs((l.current_max - l.previous_max) / l.previous_max * 100) > 5
+"""
+
+LARGE_MOVE_ALERTS_PER_TRADE_SQL = _KEPT_TRADES.format(source="trades", w=300_000_000) + """
+, win AS (
+  SELECT *, t_us - (t_us % 300000000) AS ws FROM kept
+), wmax AS (
+  SELECT stock, ws, max(price) FILTER (WHERE price > 0) AS m FROM win GROUP BY ALL
+), prev AS (
+  SELECT stock, ws, coalesce(last(m IGNORE NULLS) OVER (PARTITION BY stock ORDER BY ws
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prev FROM wmax
+), run AS (
+  SELECT w.*, p.prev,
+         max(CASE WHEN price > 0 THEN price END) OVER r AS cur_raw
+  FROM win w JOIN prev p USING (stock, ws)
+  WINDOW r AS (PARTITION BY w.stock, w.ws ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), withts AS (
+  SELECT r.*, coalesce(cur_raw, 0) AS cur,
+         (SELECT min(x.seq) FROM win x WHERE x.stock = r.stock AND x.ws = r.ws AND x.seq <= r.seq AND x.price = r.cur_raw) AS cur_seq
+  FROM run r
+)
+SELECT w.seq, w.stock, (SELECT ts FROM win z WHERE z.seq = w.cur_seq) AS ts,
+       (w.cur - w.prev) / w.prev * 100 AS change, w.prev AS previous_max, w.cur AS current_max
+FROM withts w
+WHERE w.prev <> 0 AND abs((w.cur - w.prev) / w.prev * 100) > 5
+"""
+
+DEDUPE_TRADES_SQL = """
+SELECT seq, stock, ts, price, volume, arrival_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY stock, ts, price, volume ORDER BY seq) AS rn FROM trades
+) WHERE rn = 1
+"""
+
+STOCK_RUNNING_VOLUME_SQL = """
+SELECT seq, stock,
+       count(*) OVER r AS running_trades,
+       coalesce(sum(volume) OVER r, 0) AS running_volume
+FROM trades
+WINDOW r AS (PARTITION BY stock ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+STOCK_RUNNING_PEAK_SQL = """
+WITH r AS (
+  SELECT seq, stock, price,
+         max(price) OVER (PARTITION BY stock ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_price
+  FROM trades
+)
+SELECT r.seq, r.stock, r.peak_price,
+       (SELECT min(t.seq) FROM trades t WHERE t.stock = r.stock AND t.seq <= r.seq AND t.price = r.peak_price) AS peak_seq
+FROM r
+"""
+
+_VOLUME_WINDOWS = """
+SELECT {keys} make_timestamp(ws) AT TIME ZONE 'UTC' AS window_start,
+       make_timestamp(ws + {size}) AT TIME ZONE 'UTC' AS window_end,
+       count(*) AS trades, sum(volume) AS volume
+FROM (
+  SELECT *, epoch_us(ts) - (epoch_us(ts) % {slide}) - o * {slide} AS ws
+  FROM trades, range(0, {n}) AS r(o)
+)
+GROUP BY ALL
+"""
+
+TRADE_VOLUME_TUMBLING_SQL = _VOLUME_WINDOWS.format(keys="stock,", size=3_600_000_000, slide=3_600_000_000, n=1)
+TRADE_VOLUME_SLIDING_SQL = _VOLUME_WINDOWS.format(keys="stock,", size=7_200_000_000, slide=3_600_000_000, n=2)
+MARKET_VOLUME_TUMBLING_SQL = _VOLUME_WINDOWS.format(keys="", size=3_600_000_000, slide=3_600_000_000, n=1)
+
+TRADE_SESSIONS_SQL = """
+WITH o AS (
+  SELECT seq, stock, ts, volume,
+         CASE WHEN lag(ts) OVER (PARTITION BY stock ORDER BY ts, seq) IS NULL
+                OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY stock ORDER BY ts, seq)) > 1800000000
+              THEN 1 ELSE 0 END AS starts
+  FROM trades
+), s AS (
+  SELECT *, sum(starts) OVER (PARTITION BY stock ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o
+)
+SELECT stock, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS trades, sum(volume) AS volume
+FROM s GROUP BY stock, sid
+"""
+
+STOCK_MINUTE_REPORT_AS_WRITTEN_SQL = _KEPT_TRADES.format(
+    source="(SELECT * FROM trades WHERE price IS NOT NULL AND volume IS NOT NULL)", w=60_000_000
+) + """
+, grouped AS (
+  SELECT stock, t_us - (t_us % 60000000) AS ws,
+         arg_min(ts, seq) AS first_ts, arg_max(ts, seq) AS last_ts,
+         greatest(max(price), 2.2250738585072014e-308) AS max_price, min(price) AS min_price,
+         max(volume) AS max_volume, min(volume) AS min_volume
+  FROM kept GROUP BY ALL
+), lagged AS (
+  SELECT *, lag(max_price) OVER s AS pp, lag(max_volume) OVER s AS pv, row_number() OVER s AS rn
+  FROM grouped WINDOW s AS (PARTITION BY stock ORDER BY ws)
+)
+SELECT stock, first_ts, last_ts, max_price, min_price, max_volume, min_volume,
+       CASE WHEN rn = 1 THEN 0.0
+            WHEN pp = 0 THEN CASE WHEN max_price - pp > 0 THEN 'Infinity'::DOUBLE
+                                  WHEN max_price - pp < 0 THEN '-Infinity'::DOUBLE ELSE 'NaN'::DOUBLE END
+            ELSE (max_price - pp) / pp * 100 END AS price_change,
+       CASE WHEN rn = 1 THEN 0.0
+            WHEN pv = 0 THEN CASE WHEN max_volume - pv > 0 THEN 'Infinity'::DOUBLE
+                                  WHEN max_volume - pv < 0 THEN '-Infinity'::DOUBLE ELSE 'NaN'::DOUBLE END
+            ELSE (max_volume::DOUBLE - pv) / pv * 100 END AS volume_change
+FROM lagged
+"""

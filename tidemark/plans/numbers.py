@@ -83,3 +83,60 @@ def pair_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_number_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a zero-delay watermark over two-second event-time windows would drop."""
     return late_rows(pairs(spark, data_dir), ms_micros("event_ms"), TWO_SECONDS)
+
+
+# Reference SQL (DuckDB dialect) stating what the keyed-number jobs return. Used by the tests.
+
+_BATCHES = """
+WITH n AS (
+  SELECT key, seq, value, row_number() OVER (PARTITION BY key ORDER BY seq) AS rn
+  FROM number_pairs WHERE value IS NOT NULL
+), b AS (
+  SELECT key, (rn - 1) // 10 + 1 AS batch, count(*) AS c, sum(value) AS total,
+         string_agg(' ' || value::VARCHAR, '' ORDER BY seq) AS members
+  FROM n GROUP BY ALL
+)
+"""
+
+COUNT_BATCH_SUM_SQL = _BATCHES + "SELECT key, batch, total FROM b WHERE c = 10"
+COUNT_BATCH_MEMBERS_SQL = _BATCHES + "SELECT key, batch, members, total FROM b WHERE c = 10"
+
+PAIRS_COUNT_TRIGGER_SQL = """
+SELECT key, rows, total FROM (
+  SELECT key, row_number() OVER w AS rows, sum(value) OVER w AS total
+  FROM number_pairs WHERE value IS NOT NULL
+  WINDOW w AS (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+) WHERE rows % 5 = 0
+"""
+
+PARITY_ROUTING_SQL = """
+SELECT seq, value, CASE WHEN value % 2 = 0 THEN 'even' ELSE 'odd' END AS label
+FROM number_pairs WHERE value IS NOT NULL
+"""
+
+UNKEYED_TUMBLING_SUM_SQL = """
+SELECT make_timestamp(ws * 1000) AT TIME ZONE 'UTC' AS window_start,
+       make_timestamp((ws + 2000) * 1000) AT TIME ZONE 'UTC' AS window_end,
+       count(*) AS rows, sum(value) AS total
+FROM (SELECT *, event_ms - ((event_ms % 2000) + 2000) % 2000 AS ws FROM number_pairs)
+GROUP BY ALL
+"""
+
+PAIR_TUMBLING_TOTALS_SQL = """
+SELECT key, make_timestamp(ws * 1000) AT TIME ZONE 'UTC' AS window_start,
+       make_timestamp((ws + 2000) * 1000) AT TIME ZONE 'UTC' AS window_end,
+       count(*) AS rows, sum(value) AS total
+FROM (SELECT *, event_ms - ((event_ms % 2000) + 2000) % 2000 AS ws FROM number_pairs)
+GROUP BY ALL
+"""
+
+PAIR_RUNNING_TOTALS_SQL = """
+SELECT key, sum(value) AS total, count(value) AS rows, max(seq) AS last_seq FROM number_pairs GROUP BY key
+"""
+
+LATE_NUMBER_PAIRS_SQL = """
+SELECT seq, key, value, event_ms, arrival_ts FROM (
+  SELECT *, max(event_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM number_pairs
+) WHERE prior_max IS NOT NULL AND event_ms - ((event_ms % 2000) + 2000) % 2000 + 2000 <= prior_max
+"""

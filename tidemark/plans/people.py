@@ -42,3 +42,20 @@ def person_location_window_join(spark: SparkSession, data_dir: str) -> DataFrame
     joined = window_equi_join(persons, pings, "person_id", "person_ts", "ts", JOIN_WINDOW)
     out = joined.select(F.col("seq").alias("location_seq"), "person_id", "name", "location", "window_start")
     return joined_line(out)
+
+
+# Reference SQL (DuckDB dialect) stating what the join jobs return. Used by the tests.
+
+PERSON_LOCATION_JOIN_SQL = """
+SELECT l.seq AS location_seq, l.person_id, p.name, l.location
+FROM locations l JOIN persons p ON p.person_id = l.person_id
+"""
+
+PERSON_LOCATION_WINDOW_JOIN_SQL = """
+SELECT l.seq AS location_seq, l.person_id, p.name, l.location,
+       make_timestamp(epoch_us(l.ts) - epoch_us(l.ts) % 100000000) AT TIME ZONE 'UTC' AS window_start,
+       '(' || l.person_id::VARCHAR || ',' || coalesce(p.name, 'null') || ',' || coalesce(l.location, 'null') || ')' AS line
+FROM locations l JOIN persons p
+  ON p.person_id = l.person_id
+ AND epoch_us(p.ts) - epoch_us(p.ts) % 100000000 = epoch_us(l.ts) - epoch_us(l.ts) % 100000000
+"""

@@ -122,3 +122,115 @@ def month_tumbling_triples_as_written(spark: SparkSession, data_dir: str) -> Dat
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products per month."""
     return distinct_estimate(purchases(spark, data_dir), ["month"], "product", "products_estimate")
+
+
+# Reference SQL (DuckDB dialect) stating what the purchase jobs return, written the
+# plain way with ordered windows per month. Used by the tests.
+
+MONTH_RUNNING_AGGREGATES_SQL = """
+WITH r AS (
+  SELECT seq, month, amount,
+         sum(amount) OVER w AS running_sum, min(amount) OVER w AS running_min, max(amount) OVER w AS running_max
+  FROM purchases
+  WINDOW w AS (PARTITION BY month ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT r.seq, r.month, r.running_sum, r.running_min,
+       (SELECT min(p.seq) FROM purchases p WHERE p.month = r.month AND p.seq <= r.seq AND p.amount = r.running_min) AS min_by_seq,
+       (SELECT min(p.seq) FROM purchases p WHERE p.month = r.month AND p.seq <= r.seq AND p.amount = r.running_max) AS max_by_seq
+FROM r
+"""
+
+MONTH_RUNNING_AGGREGATES_AS_WRITTEN_SQL = """
+SELECT seq, month,
+       count(*) OVER (PARTITION BY month ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count,
+       1 AS running_min,
+       min(seq) OVER (PARTITION BY month) AS min_by_seq,
+       min(seq) OVER (PARTITION BY month) AS max_by_seq
+FROM purchases
+"""
+
+MONTH_RUNNING_AVERAGE_SQL = """
+SELECT seq, month, sum(amount) OVER w AS running_sum, count(amount) OVER w AS running_count,
+       sum(amount) OVER w / nullif(count(amount) OVER w, 0) AS running_mean
+FROM purchases
+WINDOW w AS (PARTITION BY month ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+MONTH_RUNNING_AVERAGE_AS_WRITTEN_SQL = """
+WITH r AS (
+  SELECT seq, month, amount,
+         row_number() OVER w AS n, sum(amount) OVER w AS running_sum
+  FROM purchases WHERE amount IS NOT NULL
+  WINDOW w AS (PARTITION BY month ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT seq, month, running_sum,
+       CASE WHEN n = 1 THEN 0 ELSE amount::BIGINT + 1 END AS third,
+       CASE WHEN n = 1 THEN CASE WHEN running_sum > 0 THEN 'Infinity'::DOUBLE
+                                 WHEN running_sum < 0 THEN '-Infinity'::DOUBLE ELSE 'NaN'::DOUBLE END
+            WHEN amount::BIGINT + 1 = 0 THEN CASE WHEN running_sum > 0 THEN 'Infinity'::DOUBLE
+                                 WHEN running_sum < 0 THEN '-Infinity'::DOUBLE ELSE 'NaN'::DOUBLE END
+            ELSE running_sum * 0.1::DOUBLE / (amount::BIGINT + 1) END AS ratio
+FROM r
+"""
+
+MONTHLY_PROFIT_SQL_ORACLE = """
+SELECT month, sum(amount) AS sum1 FROM purchases WHERE category = 'Category5' GROUP BY month ORDER BY sum1
+"""
+
+MONTHLY_PROFIT_FLUENT_SQL = """
+SELECT month, sum(amount) AS sum FROM purchases WHERE category = 'Category5' GROUP BY month ORDER BY sum
+"""
+
+CATEGORY_MONTH_PROFIT_SQL = """
+SELECT category, month, sum(amount) AS total, count(*) AS purchases FROM purchases GROUP BY ALL
+"""
+
+PURCHASE_DAILY_TOTALS_SQL = """
+SELECT date, sum(amount) AS total, count(*) AS purchases FROM purchases GROUP BY ALL
+"""
+
+_ARRIVAL_WINDOWS = """
+SELECT month, make_timestamp(ws) AT TIME ZONE 'UTC' AS window_start,
+       make_timestamp(ws + 2000000) AT TIME ZONE 'UTC' AS window_end,
+       {aggs}
+FROM (
+  SELECT *, epoch_us(arrival_ts) - (epoch_us(arrival_ts) % 1000000) - o * 1000000 AS ws
+  FROM purchases, range(0, {n}) AS r(o)
+  WHERE amount IS NOT NULL
+)
+WHERE epoch_us(arrival_ts) < ws + 2000000 AND ws % {slide} = 0
+GROUP BY ALL
+"""
+
+_TOTALS = "sum(amount) AS total, count(*) AS purchases, sum(amount) / count(*) AS mean"
+
+MONTH_TUMBLING_TOTALS_SQL = _ARRIVAL_WINDOWS.format(aggs=_TOTALS, n=2, slide=2000000)
+MONTH_SLIDING_TOTALS_SQL = _ARRIVAL_WINDOWS.format(aggs=_TOTALS, n=2, slide=1000000)
+MONTH_TUMBLING_TRIPLES_AS_WRITTEN_SQL = _ARRIVAL_WINDOWS.format(
+    aggs="sum(amount) AS total, CASE WHEN count(*) = 1 THEN 0 ELSE arg_max(amount, seq)::BIGINT + 1 END AS third",
+    n=2,
+    slide=2000000,
+)
+
+MONTH_SESSION_TOTALS_SQL = """
+WITH o AS (
+  SELECT *, CASE WHEN lag(arrival_ts) OVER w IS NULL
+                   OR epoch_us(arrival_ts) - epoch_us(lag(arrival_ts) OVER w) > 1000000 THEN 1 ELSE 0 END AS starts
+  FROM purchases WHERE amount IS NOT NULL
+  WINDOW w AS (PARTITION BY month ORDER BY arrival_ts, seq)
+), s AS (
+  SELECT *, sum(starts) OVER (PARTITION BY month ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM o
+)
+SELECT month, min(arrival_ts) AS session_start, max(arrival_ts) + INTERVAL 1 SECOND AS session_end,
+       sum(amount) AS total, count(*) AS purchases, sum(amount) / count(*) AS mean
+FROM s GROUP BY month, sid
+"""
+
+MONTH_COUNT_TRIGGER_SQL = """
+SELECT month, n AS rows, total, total / n AS mean FROM (
+  SELECT month, row_number() OVER w AS n, sum(amount) OVER w AS total
+  FROM purchases WHERE amount IS NOT NULL
+  WINDOW w AS (PARTITION BY month ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+) WHERE n % 5 = 0
+"""

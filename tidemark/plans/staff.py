@@ -65,3 +65,34 @@ def approx_department_distinct_headcount(spark: SparkSession, data_dir: str) ->
     """Estimated distinct staff ids per department after exclusion."""
     kept = exclude_resigned(spark, data_dir)
     return distinct_estimate(kept, ["department_id"], "id", "staff_estimate")
+
+
+# Reference SQL (DuckDB dialect) stating what the staff jobs return. Used by the tests.
+
+EXCLUDE_RESIGNED_SQL = """
+SELECT e.* FROM employees e WHERE NOT EXISTS (SELECT 1 FROM resignations r WHERE r.id = e.id)
+"""
+
+EXCLUDE_RESIGNED_ORDERED_SQL = """
+SELECT e.* FROM employees e WHERE NOT EXISTS (SELECT 1 FROM resignations r WHERE r.id = e.id AND r.seq < e.seq)
+"""
+
+DEPARTMENT_HEADCOUNT_SQL = """
+SELECT department_id, count(*) AS headcount,
+       coalesce(department_id, 'null') || ' -> ' || count(*)::VARCHAR AS line
+FROM (""" + EXCLUDE_RESIGNED_SQL + """) GROUP BY department_id
+"""
+
+DEPARTMENT_HEADCOUNT_RUNNING_SQL = """
+SELECT seq, department_id,
+       count(*) OVER (PARTITION BY department_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS headcount
+FROM (""" + EXCLUDE_RESIGNED_SQL + """)
+"""
+
+DEPARTMENT_HEADCOUNT_ORDERED_SQL = """
+SELECT department_id, count(*) AS headcount FROM (""" + EXCLUDE_RESIGNED_ORDERED_SQL + """) GROUP BY department_id
+"""
+
+DEPARTMENT_DISTINCT_HEADCOUNT_SQL = """
+SELECT department_id, count(DISTINCT id) AS staff FROM (""" + EXCLUDE_RESIGNED_SQL + """) GROUP BY department_id
+"""

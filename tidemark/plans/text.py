@@ -32,3 +32,12 @@ def approx_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the words that make up at least 1/1000 of all tokens."""
     all_words = documents(spark, data_dir).select(F.explode(words(F.col("text"))).alias("word"))
     return frequent_items(all_words, "word", FREQUENT_SHARE)
+
+
+# Reference SQL (DuckDB dialect) stating what the word jobs return. Used by the tests.
+
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS count FROM (
+  SELECT unnest(regexp_split_to_array(lower(text), '[^A-Za-z0-9_]+')) AS word FROM documents
+) WHERE word <> '' GROUP BY word
+"""
