@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -19,13 +21,45 @@ JOB_SETTINGS = {
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+_SHIPPED: set[str] = set()
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs need to a session that may come from elsewhere."""
+    """Apply the settings the jobs need to a session that may come from elsewhere,
+    and make this package importable by the session's Python workers."""
     for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per Spark application.
+
+    State processors and vectorized functions run in Python workers on the
+    executors, which import them by module name.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tidemark-code-"), "tidemark.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    if sc.master.startswith("local"):
+        # Local Python runners that start before the archive arrives (the streaming
+        # state runner) find the package through the workers' environment.
+        parent = os.path.dirname(package_dir)
+        current = sc.environment.get("PYTHONPATH", "")
+        sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (parent, current) if p)
+    _SHIPPED.add(sc.applicationId)
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Stateful streaming jobs keep their state in RocksDB (required by transformWithState)."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

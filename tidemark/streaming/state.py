@@ -1,0 +1,98 @@
+"""Stateful processors for count windows whose state must survive restarts."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+BATCH_OUTPUT = StructType(
+    [StructField("key", LongType()), StructField("batch", LongType()), StructField("total", LongType())]
+)
+MEMBERS_OUTPUT = StructType(
+    [
+        StructField("key", LongType()),
+        StructField("batch", LongType()),
+        StructField("members", StringType()),
+        StructField("total", LongType()),
+    ]
+)
+TRIGGER_OUTPUT = StructType(
+    [StructField("key", LongType()), StructField("rows", LongType()), StructField("total", LongType())]
+)
+
+
+class CountBatches(StatefulProcessor):
+    """Per key, emit each complete batch of ``size`` values in ``seq`` order.
+
+    State per key is the open batch's values (fewer than ``size``) and the number
+    of batches already emitted, so it never grows with the feed. Each micro-batch's
+    rows for a key are sorted by ``seq``; later micro-batches must carry larger
+    ``seq`` values per key, as a feed landed in arrival order does.
+    """
+
+    def __init__(self, size: int = 10, members: bool = False):
+        self.size = size
+        self.members = members
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.open_values = handle.getListState("open_values", StructType([StructField("value", LongType())]))
+        self.emitted = handle.getValueState("emitted", StructType([StructField("batches", LongType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        fresh = pd.concat(list(rows), ignore_index=True)
+        fresh = fresh[fresh["value"].notna()].sort_values("seq")
+        held = [int(v[0]) for v in self.open_values.get()] if self.open_values.exists() else []
+        values = np.concatenate([np.asarray(held, dtype=np.int64), fresh["value"].to_numpy(dtype=np.int64)])
+        done = self.emitted.get()[0] if self.emitted.exists() else 0
+        complete = len(values) // self.size
+        if complete:
+            blocks = values[: complete * self.size].reshape(complete, self.size)
+            out = {
+                "key": np.full(complete, int(key[0]), dtype=np.int64),
+                "batch": np.arange(done + 1, done + complete + 1, dtype=np.int64),
+            }
+            if self.members:
+                out["members"] = ["".join(f" {v}" for v in block) for block in blocks]
+            out["total"] = blocks.sum(axis=1)
+            yield pd.DataFrame(out)
+            self.emitted.update((done + complete,))
+        rest = values[complete * self.size :]
+        self.open_values.clear()
+        if len(rest):
+            self.open_values.put([(int(v),) for v in rest])
+
+    def close(self) -> None:
+        pass
+
+
+class CountTrigger(StatefulProcessor):
+    """Per key, on every ``every``-th value, emit the count and sum since the start; never resets."""
+
+    def __init__(self, every: int = 5):
+        self.every = every
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        schema = StructType([StructField("rows", LongType()), StructField("total", LongType())])
+        self.so_far = handle.getValueState("so_far", schema)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        fresh = pd.concat(list(rows), ignore_index=True)
+        fresh = fresh[fresh["value"].notna()].sort_values("seq")
+        n0, s0 = self.so_far.get() if self.so_far.exists() else (0, 0)
+        values = fresh["value"].to_numpy(dtype=np.int64)
+        counts = n0 + np.arange(1, len(values) + 1, dtype=np.int64)
+        sums = s0 + np.cumsum(values)
+        fire = counts % self.every == 0
+        if fire.any():
+            yield pd.DataFrame(
+                {"key": np.full(int(fire.sum()), int(key[0]), dtype=np.int64), "rows": counts[fire], "total": sums[fire]}
+            )
+        if len(values):
+            self.so_far.update((int(counts[-1]), int(sums[-1])))
+
+    def close(self) -> None:
+        pass
