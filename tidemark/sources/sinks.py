@@ -28,10 +28,10 @@ def declare_csv_table(spark: SparkSession, name: str, schema_ddl: str, path: str
 
 def insert_into_csv_table(spark: SparkSession, df: DataFrame, name: str, schema_ddl: str, path: str) -> None:
     """Cast ``df`` to the table's columns and insert it into the declared CSV table at ``path``."""
-    declare_csv_table(spark, name, schema_ddl, path)
-    target = spark.table(name)
-    cast = df.select(*[F.col(c).cast(t.dataType).alias(c) for c, t in zip(target.columns, target.schema.fields)])
+    schema = spark.createDataFrame([], schema_ddl).schema
+    cast = df.select(*[F.col(df.columns[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
     cast.write.mode("append").option("header", "false").csv(path)
+    declare_csv_table(spark, name, schema_ddl, path)
 
 
 def write_bounded_files(df: DataFrame, path: str, threshold: int = 10, mode: str = "overwrite") -> None:
