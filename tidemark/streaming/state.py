@@ -25,6 +25,22 @@ TRIGGER_OUTPUT = StructType(
 )
 
 
+class OutOfOrderError(ValueError):
+    """A key received a row older than one already processed in an earlier micro-batch."""
+
+
+def _in_order(rows: pd.DataFrame, last_seq, key) -> pd.DataFrame:
+    """Sort this micro-batch's rows by seq, check they follow the key's last seen seq,
+    record the new last seq and drop NULL values."""
+    rows = rows.sort_values("seq")
+    if len(rows):
+        first, last = int(rows["seq"].iloc[0]), int(rows["seq"].iloc[-1])
+        if last_seq.exists() and first <= last_seq.get()[0]:
+            raise OutOfOrderError(f"key {key[0]}: seq {first} arrived after seq {last_seq.get()[0]}")
+        last_seq.update((last,))
+    return rows[rows["value"].notna()]
+
+
 class CountBatches(StatefulProcessor):
     """Per key, emit each complete batch of ``size`` values in ``seq`` order.
 
@@ -41,10 +57,10 @@ class CountBatches(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.open_values = handle.getListState("open_values", StructType([StructField("value", LongType())]))
         self.emitted = handle.getValueState("emitted", StructType([StructField("batches", LongType())]))
+        self.last_seq = handle.getValueState("last_seq", StructType([StructField("seq", LongType())]))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        fresh = pd.concat(list(rows), ignore_index=True)
-        fresh = fresh[fresh["value"].notna()].sort_values("seq")
+        fresh = _in_order(pd.concat(list(rows), ignore_index=True), self.last_seq, key)
         held = [int(v[0]) for v in self.open_values.get()] if self.open_values.exists() else []
         values = np.concatenate([np.asarray(held, dtype=np.int64), fresh["value"].to_numpy(dtype=np.int64)])
         done = self.emitted.get()[0] if self.emitted.exists() else 0
@@ -78,10 +94,10 @@ class CountTrigger(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         schema = StructType([StructField("rows", LongType()), StructField("total", LongType())])
         self.so_far = handle.getValueState("so_far", schema)
+        self.last_seq = handle.getValueState("last_seq", StructType([StructField("seq", LongType())]))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        fresh = pd.concat(list(rows), ignore_index=True)
-        fresh = fresh[fresh["value"].notna()].sort_values("seq")
+        fresh = _in_order(pd.concat(list(rows), ignore_index=True), self.last_seq, key)
         n0, s0 = self.so_far.get() if self.so_far.exists() else (0, 0)
         values = fresh["value"].to_numpy(dtype=np.int64)
         counts = n0 + np.arange(1, len(values) + 1, dtype=np.int64)
