@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # A word is a run of ASCII letters, ASCII digits and underscores; everything else separates.
-WORD_SEPARATOR = r"[^A-Za-z0-9_]+"
+WORD = r"[A-Za-z0-9_]+"
 
 
 def words(text: Column) -> Column:
-    """Array of words of ``text``: full Unicode lower-casing, then split at non-word characters.
+    """Array of words of ``text``: full Unicode lower-casing, then the maximal runs of word
+    characters (the same as splitting at every other character and dropping empty pieces).
 
     Lower-casing comes first because it can turn non-ASCII letters into ASCII ones
-    (the Kelvin sign becomes ``k``). Empty pieces are dropped; NULL text gives NULL.
+    (the Kelvin sign becomes ``k``). NULL text gives NULL.
     """
-    pieces = F.split(F.lower(text), WORD_SEPARATOR, -1)
-    return F.filter(pieces, lambda w: w != F.lit(""))
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def double_text_py(value: float | None) -> str:
@@ -39,6 +39,9 @@ def double_text_py(value: float | None) -> str:
         return "Infinity" if v > 0 else "-Infinity"
     if v == 0.0:
         return "-0.0" if math.copysign(1.0, v) < 0 else "0.0"
+    if 1e-3 <= abs(v) < 1e7:
+        # Python's shortest repr uses plain notation with a fractional digit in this range.
+        return repr(v)
     sign, digits, exp = Decimal(repr(v)).as_tuple()
     text = "".join(map(str, digits)).rstrip("0") or "0"
     exp += len("".join(map(str, digits))) - len(text)
@@ -70,6 +73,31 @@ def double_text(value: Column) -> Column:
     return F.when(v.isNull(), F.lit("null")).otherwise(_double_text_udf(v))
 
 
+@F.pandas_udf(StringType())
+def _joined_double_text_udf(values: pd.DataFrame) -> pd.Series:
+    # Fields alternate: value, then whether it is NULL (Arrow turns NULL doubles into NaN).
+    names = list(values.columns)
+    sep = values[names[-1]]
+    parts = []
+    for v, is_null in zip(names[:-1:2], names[1:-1:2]):
+        rendered = values[v].map(double_text_py)
+        parts.append(rendered.where(~values[is_null].astype(bool), "null"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out + sep + part
+    return out
+
+
+def joined_double_text(values: list[Column], sep: str) -> Column:
+    """Render several double columns as :func:`double_text` does, joined by ``sep``,
+    in one vectorized call per row batch."""
+    fields = []
+    for i, v in enumerate(values):
+        d = v.cast("double")
+        fields += [d.alias(f"v{i}"), d.isNull().alias(f"n{i}")]
+    return _joined_double_text_udf(F.struct(*fields, F.lit(sep).alias("sep")))
+
+
 def timestamp_text(ts: Column) -> Column:
     """ISO local date-time as Java prints it: seconds only when not zero, fraction of 3 or 6 digits."""
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import double_text, plain_text, timestamp_text
+from tidemark.functions.text import joined_double_text, plain_text, timestamp_text
 from tidemark.operators import market
 from tidemark.operators.approx import quantiles
 from tidemark.operators.lateness import ts_micros
@@ -57,17 +57,13 @@ def report_lines(report: DataFrame) -> DataFrame:
         F.lit("-"),
         timestamp_text(F.col("last_ts")),
         F.lit("\t"),
-        double_text(F.col("max_price")),
-        F.lit("\t"),
-        double_text(F.col("min_price")),
+        joined_double_text([F.col("max_price"), F.col("min_price")], "\t"),
         F.lit("\t"),
         plain_text(F.col("max_volume")),
         F.lit("\t"),
         plain_text(F.col("min_volume")),
         F.lit("\t"),
-        double_text(F.col("price_change")),
-        F.lit("\t"),
-        double_text(F.col("volume_change")),
+        joined_double_text([F.col("price_change"), F.col("volume_change")], "\t"),
     )
     return report.select("stock", "window_start", line.alias("line"))
 
@@ -81,11 +77,9 @@ def alert_text(alerts: DataFrame) -> DataFrame:
     """The alert sentence of each large-move alert."""
     line = F.concat(
         F.lit("Large Change Detected of "),
-        double_text(F.col("change")),
+        joined_double_text([F.col("change")], ""),
         F.lit(" ("),
-        double_text(F.col("previous_max")),
-        F.lit(" - "),
-        double_text(F.col("current_max")),
+        joined_double_text([F.col("previous_max"), F.col("current_max")], " - "),
         F.lit(") at "),
         timestamp_text(F.col("ts")),
     )
