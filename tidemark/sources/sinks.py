@@ -65,3 +65,8 @@ def read_update_table(spark: SparkSession, path: str, keys: list[str]) -> DataFr
         .where(F.col("_tm_rank") == 1)
         .drop("_tm_rank", BATCH_COL)
     )
+
+
+def read_text_lines(spark: SparkSession, path: str, name: str = "line") -> DataFrame:
+    """Read UTF-8 text files as one row per line (column ``name``), the text-scan source."""
+    return spark.read.text(path).withColumnRenamed("value", name)
