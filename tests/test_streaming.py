@@ -124,7 +124,7 @@ def test_minute_report_stream_matches_batch_on_closed_windows(spark, tmp_path):
     trades = spark.createDataFrame(rows, TRADES)
     trades.repartitionByRange(4, "seq").write.parquet(landing)
     jobs.minute_report_stream(spark, landing, out, ck)
-    got = spark.read.parquet(out)
+    got = spark.read.parquet(f"{out}/table").drop("batch_id")
     last = max(r[2] for r in rows)
     closed = market.minute_report(trades).where(F.col("window_end") <= F.lit(last))
     assert got.count() > 0
@@ -133,3 +133,109 @@ def test_minute_report_stream_matches_batch_on_closed_windows(spark, tmp_path):
                      spark_rows(closed.join(got.select("stock", "window_start"), ["stock", "window_start"])
                                 .select(*closed.columns)))
     assert os.path.isdir(ck)
+
+
+def _trades_in_order(spark, n=150):
+    # Made-up in-order trades for the test: two stocks, price swings that trigger alerts.
+    rows = [
+        (seq, "AB" if seq % 3 else "CD", T0 + dt.timedelta(seconds=29 * seq),
+         100.0 + (seq * 37 % 11) * (3 if seq % 20 == 0 else 1), seq % 50, T0)
+        for seq in range(1, n)
+    ]
+    return spark.createDataFrame(rows, TRADES), max(r[2] for r in rows)
+
+
+def test_large_moves_stream_matches_batch_on_closed_windows(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    trades, last = _trades_in_order(spark)
+    _land(trades, landing, 3)
+    jobs.large_moves_stream(spark, landing, out, ck)
+    got = spark.read.parquet(f"{out}/table").drop("batch_id")
+    lines = spark.read.text(f"{out}/lines")
+    want = market.large_moves(trades).where(F.col("window_start") + F.expr("INTERVAL 5 MINUTES") <= F.lit(last))
+    assert want.count() > 0
+    assert lines.count() == got.count()
+    assert_same_rows(spark_rows(got.join(want.select("stock", "window_start"), ["stock", "window_start"])
+                                .select(*want.columns)), spark_rows(want))
+
+
+def test_minute_report_stream_writes_lines(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    trades, _ = _trades_in_order(spark, 60)
+    _land(trades, landing, 2)
+    jobs.minute_report_stream(spark, landing, out, ck)
+    assert spark.read.text(f"{out}/lines").count() == spark.read.parquet(f"{out}/table").count() > 0
+
+
+def test_ordered_exclusion_stream_equals_batch(spark, tmp_path):
+    from tidemark.operators.joins import exclude_ordered
+    from tidemark.sources.tables import STAFF
+
+    staff_dir, res_dir, out, ck = (str(tmp_path / x) for x in ("staff", "res", "out", "ck"))
+    # Made-up staff and resignation feeds for the test, sharing one arrival order.
+    staff = [(s, f"ID{s % 7}", "n", "d", "x", f"D{s % 3}") for s in range(1, 60) if s % 5]
+    resigned = [(s, f"ID{s % 7}", "n", "d", "x", "D0") for s in range(5, 60, 10)]
+    for lo, hi in [(1, 25), (25, 60)]:
+        spark.createDataFrame([r for r in staff if lo <= r[0] < hi], STAFF).coalesce(1).write.mode("append").parquet(staff_dir)
+        spark.createDataFrame([r for r in resigned if lo <= r[0] < hi], STAFF).coalesce(1).write.mode("append").parquet(res_dir)
+        jobs.exclude_ordered_stream(spark, staff_dir, out, ck, exclusions=res_dir)
+    want = exclude_ordered(spark.createDataFrame(staff, STAFF), spark.createDataFrame(resigned, STAFF))
+    assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(want))
+
+
+def test_month_running_stream_equals_batch(spark, tmp_path):
+    from tidemark.operators.running import running_extremes
+    from tidemark.sources.tables import PURCHASES
+
+    landing, table, ck = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ck")
+    # Made-up purchases for the test, with null amounts and ties.
+    rows = [(s, dt.date(2026, 6, 1), ["June", "July", "june"][s % 3], "C", "P", None if s % 11 == 0 else s * 13 % 7,
+             T0 + dt.timedelta(seconds=s)) for s in range(1, 80)]
+    df = spark.createDataFrame(rows, PURCHASES)
+    for lo, hi in [(1, 40), (40, 80)]:
+        df.where((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.mode("append").parquet(landing)
+        jobs.month_running_stream(spark, landing, table, ck)
+    got = jobs.latest_rows(spark, table, ["seq"]).drop("label")
+    want = running_extremes(df.select("seq", "month", "amount"), "month", "amount")
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+def test_month_windows_and_sessions_streams(spark, tmp_path):
+    from tidemark.operators.windows import sessions, windowed_totals
+    from tidemark.sources.tables import PURCHASES
+
+    landing = str(tmp_path / "in")
+    # Made-up purchases for the test, arriving in bursts.
+    rows = [(s, dt.date(2026, 6, 1), "June" if s % 2 else "July", "C", "P", s % 9,
+             T0 + dt.timedelta(milliseconds=50 * s + 1500 * (s // 10))) for s in range(1, 90)]
+    df = spark.createDataFrame(rows, PURCHASES)
+    df.coalesce(1).write.parquet(landing)
+    jobs.month_windows_stream(spark, landing, str(tmp_path / "w"), str(tmp_path / "wck"), slide="1 second")
+    aggs = [F.sum("amount").cast("bigint").alias("total"), F.count(F.lit(1)).alias("purchases"),
+            (F.sum("amount") / F.count(F.lit(1))).alias("mean")]
+    want = windowed_totals(df, ["month"], "arrival_ts", "2 seconds", "1 second", aggs=aggs)
+    got = jobs.latest_rows(spark, str(tmp_path / "w"), ["month", "window_start"])
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
+    jobs.month_sessions_stream(spark, landing, str(tmp_path / "s"), str(tmp_path / "sck"))
+    last = max(r[6] for r in rows)
+    want_s = sessions(df, ["month"], "arrival_ts", 1_000_000, aggs).where(F.col("session_end") <= F.lit(last))
+    got_s = spark.read.parquet(str(tmp_path / "s"))
+    assert want_s.count() > 0
+    assert_same_rows(spark_rows(got_s.join(want_s.select("month", "session_start"), ["month", "session_start"])
+                                .select(*want_s.columns)), spark_rows(want_s))
+
+
+def test_parse_lines_stream_quarantines_bad_lines(spark, tmp_path):
+    from tidemark.sources.landing import parse_feed
+
+    landing, out, bad, ck = (str(tmp_path / x) for x in ("in", "out", "bad", "ck"))
+    # Made-up raw pair lines for the test, good and damaged.
+    lines = [(1, "pairs", T0, "3,4"), (2, "pairs", T0, "3, 4"), (3, "pairs", T0, "19"), (4, "trades", T0, "x"),
+             (5, "pairs", T0, "-2,7,,")]
+    df = spark.createDataFrame(lines, LANDING_LINES)
+    df.coalesce(1).write.parquet(landing)
+    jobs.parse_lines_stream(spark, landing, out, ck, feed="pairs", quarantine=bad)
+    good = spark.read.parquet(out).drop("batch_id")
+    want = parse_feed(df, "pairs").where("ok").drop("ok")
+    assert_same_rows(spark_rows(good), spark_rows(want))
+    assert sorted(r.seq for r in spark.read.parquet(bad).collect()) == [2, 3]

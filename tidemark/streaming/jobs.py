@@ -17,11 +17,22 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidemark.operators.market import MINUTE, window_stats
+from tidemark.plans.market import alert_text, report_lines
+from tidemark.sources.landing import PARSERS
 from tidemark.operators.text import word_counts
 from tidemark.session import prepare, use_rocksdb_state
 from tidemark.sources import sinks
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming.state import BATCH_OUTPUT, MEMBERS_OUTPUT, TRIGGER_OUTPUT, CountBatches, CountTrigger
+from tidemark.streaming.state import (
+    BATCH_OUTPUT,
+    MEMBERS_OUTPUT,
+    TRIGGER_OUTPUT,
+    CountBatches,
+    CountTrigger,
+    ExcludeAfterExclusion,
+    LargeMoves,
+    RunningExtremes,
+)
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -238,7 +249,7 @@ def minute_report_stream(
 
     Windows are emitted once the watermark passes their end (late trades are
     dropped by the watermark); a stateful step adds the change against the
-    previous window, and rows are written once to Parquet at ``output``.
+    previous window. Rows go to ``output/table`` and report lines to ``output/lines``.
     """
     use_rocksdb_state(spark)
     trades = read_stream(spark, source, "trades").withWatermark("ts", delay)
@@ -246,7 +257,194 @@ def minute_report_stream(
     report = stats.groupBy("stock").transformWithStateInPandas(
         statefulProcessor=WindowChanges(), outputStructType=REPORT_COLUMNS, outputMode="Append", timeMode="None"
     )
-    writer = report.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Rows and their text lines land under the batch id; a replayed batch replaces itself.
+        batch = batch.persist()
+        batch.write.mode("overwrite").parquet(f"{output}/table/batch_id={batch_id}")
+        sinks.write_text_lines(report_lines(batch), f"{output}/lines/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = report.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger, interval)
+
+
+ALERT_COLUMNS = (
+    "stock STRING, window_start TIMESTAMP, ts TIMESTAMP, change DOUBLE, previous_max DOUBLE, current_max DOUBLE"
+)
+
+
+def large_moves_stream(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    delay: str = "0 seconds",
+    window: str = "5 minutes",
+    threshold: float = 5.0,
+    trigger: str = "available",
+    interval: str = "10 seconds",
+) -> StreamingQuery:
+    """One alert per stock and finished window whose positive max price moved more than
+    ``threshold`` percent from the previous window that had one; table and alert lines."""
+    use_rocksdb_state(spark)
+    trades = read_stream(spark, source, "trades").withWatermark("ts", delay).where(F.col("price") > 0)
+    peaks = trades.groupBy("stock", F.window("ts", window).alias("w")).agg(
+        F.max(F.struct(F.col("price").alias("p"), (-F.col("seq")).alias("o"), F.col("ts").alias("t"))).alias("pk")
+    )
+    flat = peaks.select(
+        "stock", F.col("w.start").alias("window_start"), F.col("pk.t").alias("ts"), F.col("pk.p").alias("current_max")
+    )
+    alerts = flat.groupBy("stock").transformWithStateInPandas(
+        statefulProcessor=LargeMoves(threshold), outputStructType=ALERT_COLUMNS, outputMode="Append", timeMode="None"
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.write.mode("overwrite").parquet(f"{output}/table/batch_id={batch_id}")
+        sinks.write_text_lines(alert_text(batch), f"{output}/lines/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = alerts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger, interval)
+
+
+STAFF_COLUMNS = ["seq", "id", "name", "designation", "department", "department_id"]
+
+
+def exclude_ordered_stream(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    exclusions: str = "",
+    trigger: str = "available",
+    interval: str = "10 seconds",
+) -> StreamingQuery:
+    """Staff rows not preceded by a resignation of their id, from two feeds in one arrival order.
+
+    Both feeds are unioned and keyed by id; a resignation is remembered for ever.
+    Kept rows are written once to Parquet; headcounts are a plain aggregate over them.
+    """
+    use_rocksdb_state(spark)
+    staff = read_stream(spark, source, "employees").withColumn("kind", F.lit("row"))
+    resigned = read_stream(spark, exclusions, "resignations").withColumn("kind", F.lit("exclusion"))
+    both = staff.unionByName(resigned).where(F.col("id").isNotNull())
+    kept = both.groupBy("id").transformWithStateInPandas(
+        statefulProcessor=ExcludeAfterExclusion(STAFF_COLUMNS),
+        outputStructType=SCHEMAS["employees"],
+        outputMode="Append",
+        timeMode="None",
+    )
+    writer = kept.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger, interval)
+
+
+RUNNING_COLUMNS = "seq BIGINT, month STRING, running_sum BIGINT, running_min BIGINT, min_by_seq BIGINT, max_by_seq BIGINT"
+
+
+def month_running_stream(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    label: str = "running",
+    trigger: str = "available",
+    interval: str = "10 seconds",
+) -> StreamingQuery:
+    """After every purchase, the month's running sum, min, min-by and max-by, each update
+    written with its label to an update table keyed by seq."""
+    use_rocksdb_state(spark)
+    buys = read_stream(spark, source, "purchases").select("seq", "month", "amount")
+    running = buys.groupBy("month").transformWithStateInPandas(
+        statefulProcessor=RunningExtremes(), outputStructType=RUNNING_COLUMNS, outputMode="Append", timeMode="None"
+    )
+    out = running.withColumn("running_min", F.col("running_min").cast("int"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.upsert_batch(batch, batch_id, table, label)
+
+    writer = out.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger, interval)
+
+
+def month_windows_stream(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    size: str = "2 seconds",
+    slide: str | None = None,
+    **kw,
+) -> StreamingQuery:
+    """Per month: sum, count and mean of amount in arrival-time windows, upserted each micro-batch."""
+    buys = read_stream(spark, source, "purchases").where(F.col("amount").isNotNull())
+    w = F.window("arrival_ts", size, slide) if slide else F.window("arrival_ts", size)
+    totals = buys.groupBy("month", w.alias("w")).agg(
+        F.sum("amount").cast("bigint").alias("total"), F.count(F.lit(1)).alias("purchases")
+    )
+    out = totals.select(
+        "month",
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "total",
+        "purchases",
+        (F.col("total") / F.col("purchases")).alias("mean"),
+    )
+    return update_table_stream(out, table, checkpoint, **kw)
+
+
+def month_sessions_stream(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    gap: str = "1 second",
+    delay: str = "0 seconds",
+    trigger: str = "available",
+    interval: str = "10 seconds",
+) -> StreamingQuery:
+    """Per month: arrival-time sessions closed by ``gap``, written once each session closes."""
+    buys = read_stream(spark, source, "purchases").where(F.col("amount").isNotNull()).withWatermark("arrival_ts", delay)
+    sessions = buys.groupBy("month", F.session_window("arrival_ts", gap).alias("s")).agg(
+        F.sum("amount").cast("bigint").alias("total"), F.count(F.lit(1)).alias("purchases")
+    )
+    out = sessions.select(
+        "month",
+        F.col("s.start").alias("session_start"),
+        F.col("s.end").alias("session_end"),
+        "total",
+        "purchases",
+        (F.col("total") / F.col("purchases")).alias("mean"),
+    )
+    writer = out.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger, interval)
+
+
+def parse_lines_stream(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    feed: str = "trades",
+    quarantine: str = "",
+    trigger: str = "available",
+    interval: str = "10 seconds",
+) -> StreamingQuery:
+    """Strictly parse one feed of streamed landing lines: good rows to ``output``,
+    bad lines (seq, feed, line) to ``quarantine``, both once per micro-batch."""
+    lines = read_stream(spark, source, "landing_lines").where(F.col("feed") == feed)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        parsed = PARSERS[feed](batch.select("seq", "line"))
+        good = parsed.where(F.col("ok")).drop("ok")
+        good.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        bad = batch.join(parsed.where(~F.col("ok")).select("seq"), "seq", "left_semi")
+        bad.select("seq", "feed", "line").write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, interval)
 
 
@@ -264,4 +462,10 @@ JOBS: dict[str, Callable[..., StreamingQuery]] = {
     "windowed_sum": windowed_sum_stream,
     "buffered_sink": buffered_sink_stream,
     "minute_report": minute_report_stream,
+    "large_moves": large_moves_stream,
+    "month_running": month_running_stream,
+    "month_windows": month_windows_stream,
+    "month_sessions": month_sessions_stream,
+    "exclude_ordered": exclude_ordered_stream,
+    "parse_lines": parse_lines_stream,
 }

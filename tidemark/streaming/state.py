@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 BATCH_OUTPUT = StructType(
     [StructField("key", LongType()), StructField("batch", LongType()), StructField("total", LongType())]
@@ -112,3 +112,103 @@ class CountTrigger(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class ExcludeAfterExclusion(StatefulProcessor):
+    """Per id, pass staff rows until the id's first exclusion arrives; drop every later row.
+
+    Input rows carry ``kind`` ('row' or 'exclusion') and ``seq`` in one arrival order.
+    The exclusion flag is kept for ever, as an exclusion is never withdrawn.
+    """
+
+    def __init__(self, columns: list[str]):
+        self.columns = columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.excluded = handle.getValueState("excluded", StructType([StructField("seq", LongType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq")
+        cut = self.excluded.get()[0] if self.excluded.exists() else None
+        exclusions = batch.loc[batch["kind"] == "exclusion", "seq"]
+        if cut is None and len(exclusions):
+            cut = int(exclusions.iloc[0])
+            self.excluded.update((cut,))
+        kept = batch[batch["kind"] == "row"]
+        if cut is not None:
+            kept = kept[kept["seq"] < cut]
+        if len(kept):
+            yield kept[self.columns]
+
+    def close(self) -> None:
+        pass
+
+
+class RunningExtremes(StatefulProcessor):
+    """Per key, after every row: running sum, minimum, min-by and max-by of ``value``.
+
+    Ties go to the earliest row. State is five numbers plus the last seq seen.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        fields = ["sum", "min", "min_seq", "max", "max_seq", "last_seq"]
+        self.state = handle.getValueState("running", StructType([StructField(f, LongType()) for f in fields]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq")
+        total, low, low_seq, high, high_seq, last = self.state.get() if self.state.exists() else (None,) * 6
+        if last is not None and len(batch) and int(batch["seq"].iloc[0]) <= last:
+            raise OutOfOrderError(f"key {key[0]}: seq {int(batch['seq'].iloc[0])} arrived after seq {last}")
+        out = {"seq": [], "running_sum": [], "running_min": [], "min_by_seq": [], "max_by_seq": []}
+        for seq, value in zip(batch["seq"], batch["amount"]):
+            seq = int(seq)
+            if not pd.isna(value):
+                value = int(value)
+                total = value if total is None else total + value
+                if low is None or value < low:
+                    low, low_seq = value, seq
+                if high is None or value > high:
+                    high, high_seq = value, seq
+            out["seq"].append(seq)
+            out["running_sum"].append(total)
+            out["running_min"].append(low)
+            out["min_by_seq"].append(low_seq)
+            out["max_by_seq"].append(high_seq)
+            last = seq
+        self.state.update((total, low, low_seq, high, high_seq, last))
+        frame = pd.DataFrame(out).astype("Int64")
+        frame.insert(1, "month", key[0])
+        yield frame
+
+    def close(self) -> None:
+        pass
+
+
+class LargeMoves(StatefulProcessor):
+    """Per stock, alert when a window's positive max moves more than ``threshold`` percent
+    from the previous window that had one. State is that previous max."""
+
+    def __init__(self, threshold: float = 5.0):
+        self.threshold = threshold
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.previous = handle.getValueState("previous", StructType([StructField("max", DoubleType())]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        windows = pd.concat(list(rows), ignore_index=True).sort_values("window_start")
+        prev = self.previous.get()[0] if self.previous.exists() else None
+        alerts = []
+        for _, w in windows.iterrows():
+            cur = float(w["current_max"])
+            if prev is not None:
+                change = (cur - prev) / prev * 100.0
+                if abs(change) > self.threshold:
+                    alerts.append((w["stock"], w["window_start"], w["ts"], change, prev, cur))
+            prev = cur
+        if prev is not None:
+            self.previous.update((prev,))
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["stock", "window_start", "ts", "change", "previous_max", "current_max"])
+
+    def close(self) -> None:
+        pass
