@@ -13,7 +13,7 @@ MINUTE = 60 * 1_000_000
 FIVE_MINUTES = 5 * MINUTE
 HOUR = 60 * MINUTE
 
-# Start value of the original job's running max price: the smallest normal double.
+# Start value of the legacy report's running max price: the smallest normal double.
 AS_WRITTEN_PRICE_FLOOR = 2.2250738585072014e-308
 
 
@@ -91,7 +91,7 @@ def minute_report(
 def minute_report_as_written(
     trades: DataFrame, window_micros: int = MINUTE, bucket_width: int = DEFAULT_BUCKET_WIDTH
 ) -> DataFrame:
-    """The original report: trades with NULL price or volume removed first, max price floored
+    """The legacy report: trades with NULL price or volume removed first, max price floored
     at the smallest normal double, IEEE division, and no window bounds in the output."""
     complete = trades.where(F.col("price").isNotNull() & F.col("volume").isNotNull())
     stats = window_stats(drop_late(complete, window_micros, bucket_width), window_micros)
@@ -137,7 +137,7 @@ def large_moves_per_trade(
     threshold: float = 5.0,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
-    """Alerts as the original job raises them: after every trade, the window's running max
+    """Alerts as the legacy job raises them: after every trade, the window's running max
     price is tested against the max saved from earlier windows, so alerts repeat.
 
     The saved max is the last positive window max of the stock (0 before any); a

@@ -42,7 +42,7 @@ def running_extremes(
 def running_extremes_of_constant(
     df: DataFrame, key: str, order: str = "seq", bucket_width: int = DEFAULT_BUCKET_WIDTH
 ) -> DataFrame:
-    """The rolling aggregates applied to the constant 1, as the original job does.
+    """The rolling aggregates applied to the constant 1, as the legacy job does.
 
     The count runs per row; the minimum is always 1, and min-by and max-by both name
     the key's first row, since every row ties and the earliest wins.
@@ -81,7 +81,7 @@ def running_average(
 def running_ratio_as_written(
     df: DataFrame, key: str, value: str, order: str = "seq", bucket_width: int = DEFAULT_BUCKET_WIDTH
 ) -> DataFrame:
-    """The original "average" reducer: ``sum * 0.1 / third`` where third is the newest value + 1.
+    """The legacy "average" reducer: ``sum * 0.1 / third`` where third is the newest value + 1.
 
     ``third`` is 0 on a key's first row, so that row divides by zero (IEEE result).
     """

@@ -5,7 +5,8 @@ task, so one key holding a third of the data serializes a third of the job.
 ``ordered_scan`` instead cuts each key's rows into buckets of ``bucket_width``
 consecutive order values (so a bucket never holds more rows than that), runs the
 window inside each (key, bucket), totals each bucket, takes a prefix over the
-small table of bucket totals, and adds that prefix back: a two-level parallel scan.
+much smaller table of bucket totals (itself scanned the same way), and adds that
+prefix back: a parallel prefix scan with bounded work per task at every level.
 
 Only associative aggregates fit: ``sum``, ``count``, ``min`` and ``max`` (the last
 two also over structs, which gives min-by and max-by with tie-breaking fields).
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 
 # Rows per (key, bucket) window partition at most; bounded task memory at any scale.
 DEFAULT_BUCKET_WIDTH = 1 << 20
+# Levels of bucketing for a scan without keys: its prefix has one row per bucket of
+# the whole table, so it is bucketed once more (2e12 rows leave 2 prefix rows). A
+# keyed scan keeps one level: a key holding a third of 2e12 rows leaves ~6e5.
 
 _LOCAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
-# How bucket totals combine into a prefix.
-_PREFIX = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+# The aggregate that combines bucket totals into a prefix.
+_PREFIX = {"sum": "sum", "count": "sum", "min": "min", "max": "max"}
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,9 @@ class Running:
     kind: str
     value: Column
 
+    def over(self, window) -> Column:
+        return _LOCAL[self.kind](self.value).over(window).alias(self.name)
+
 
 def _combine(kind: str, prior: Column, local: Column) -> Column:
     if kind == "sum":
@@ -54,57 +61,66 @@ def ordered_scan(
     aggregates: list[Running],
     inclusive: bool = True,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    levels: int | None = None,
 ) -> DataFrame:
     """Add one column per aggregate: its value over the rows of the same key up to this row.
 
     ``order`` must be an integral column, unique within a key (an arrival ``seq``).
     With ``inclusive=False`` the current row is left out (rows strictly before it).
     NULL key values form their own group. ``keys=[]`` scans the whole table in one
-    order; the prefix then runs over one row per bucket only.
+    order. The prefix over bucket totals is itself bucketed ``levels - 1`` more
+    times, so no window at any level holds more than ``bucket_width`` rows, except
+    the last, which holds at most rows / bucket_width**levels per key.
     """
     for a in aggregates:
         if a.kind not in _LOCAL:
             raise ValueError(f"unsupported running aggregate {a.kind!r}")
+    if levels is None:
+        levels = 1 if keys else 2
+    tag = f"_tm{levels}_"
     # Non-null stand-ins for the key columns so the join back is a plain equi-join
     # that reuses the window's partitioning.
     part_keys: list[str] = []
     staged = df
     for i, k in enumerate(keys):
-        staged = staged.withColumn(f"_tm_k{i}", F.coalesce(F.col(k).cast("string"), F.lit(""))).withColumn(
-            f"_tm_n{i}", F.col(k).isNull()
+        staged = staged.withColumn(f"{tag}k{i}", F.coalesce(F.col(k).cast("string"), F.lit(""))).withColumn(
+            f"{tag}n{i}", F.col(k).isNull()
         )
-        part_keys += [f"_tm_k{i}", f"_tm_n{i}"]
+        part_keys += [f"{tag}k{i}", f"{tag}n{i}"]
     o = F.col(order)
-    staged = staged.withColumn("_tm_b", ((o - F.pmod(o, F.lit(bucket_width))) / bucket_width).cast("bigint"))
+    bucket = f"{tag}b"
+    staged = staged.withColumn(bucket, ((o - F.pmod(o, F.lit(bucket_width))) / bucket_width).cast("bigint"))
     for i, a in enumerate(aggregates):
-        staged = staged.withColumn(f"_tm_v{i}", a.value)
+        staged = staged.withColumn(f"{tag}v{i}", a.value)
 
     upper = Window.currentRow if inclusive else -1
-    local_w = Window.partitionBy(*part_keys, "_tm_b").orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
+    local_w = Window.partitionBy(*part_keys, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
     with_local = staged
     for i, a in enumerate(aggregates):
-        with_local = with_local.withColumn(f"_tm_l{i}", _LOCAL[a.kind](f"_tm_v{i}").over(local_w))
+        with_local = with_local.withColumn(f"{tag}l{i}", _LOCAL[a.kind](f"{tag}v{i}").over(local_w))
 
-    totals = staged.groupBy(*part_keys, "_tm_b").agg(
-        *[_LOCAL[a.kind](f"_tm_v{i}").alias(f"_tm_t{i}") for i, a in enumerate(aggregates)]
-    )
-    prior_w = (
-        Window.partitionBy(*part_keys) if part_keys else Window.partitionBy(F.lit(0))
-    ).orderBy("_tm_b").rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.select(
-        *part_keys,
-        "_tm_b",
-        *[_PREFIX[a.kind](f"_tm_t{i}").over(prior_w).alias(f"_tm_p{i}") for i, a in enumerate(aggregates)],
+    totals = staged.groupBy(*part_keys, bucket).agg(
+        *[_LOCAL[a.kind](f"{tag}v{i}").alias(f"{tag}t{i}") for i, a in enumerate(aggregates)]
     )
-    joined = with_local.join(prior, on=[*part_keys, "_tm_b"], how="left")
-    out = joined.select(
+    prefixes = [Running(f"{tag}p{i}", _PREFIX[a.kind], F.col(f"{tag}t{i}")) for i, a in enumerate(aggregates)]
+    if levels > 1:
+        # The prefix over bucket totals is itself a bucketed scan, one level up.
+        prior = ordered_scan(
+            totals, part_keys, bucket, prefixes, inclusive=False, bucket_width=bucket_width, levels=levels - 1
+        ).select(*part_keys, bucket, *[p.name for p in prefixes])
+    else:
+        prior_w = (
+            Window.partitionBy(*part_keys) if part_keys else Window.partitionBy(F.lit(0))
+        ).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+        prior = totals.select(*part_keys, bucket, *[p.over(prior_w) for p in prefixes])
+    joined = with_local.join(prior, on=[*part_keys, bucket], how="left")
+    return joined.select(
         *df.columns,
         *[
-            _combine(a.kind, F.col(f"_tm_p{i}"), F.col(f"_tm_l{i}")).alias(a.name)
+            _combine(a.kind, F.col(f"{tag}p{i}"), F.col(f"{tag}l{i}")).alias(a.name)
             for i, a in enumerate(aggregates)
         ],
     )
-    return out
 
 
 def row_numbers(df: DataFrame, keys: list[str], order: str, name: str = "rn", **kw) -> DataFrame:

@@ -18,6 +18,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "raw_trade_minute_report": landing.raw_trade_minute_report,
     "raw_monthly_profit": landing.raw_monthly_profit,
     "raw_count_batch_sum": landing.raw_count_batch_sum,
+    "raw_department_headcount": landing.raw_department_headcount,
     "word_count": text.word_count,
     "tokenize_lines": text.tokenize_lines,
     "approx_word_count": text.approx_word_count,
@@ -112,6 +113,7 @@ WRITERS: dict[str, Callable[[SparkSession, DataFrame, str], None]] = {
     "raw_trade_minute_report": _report,
     "large_move_alerts": _alerts,
     "department_headcount": _headcount,
+    "raw_department_headcount": _headcount,
     "parity_routing": _routed,
     "monthly_profit_sql": _row_lines,
     "raw_monthly_profit": _row_lines,

@@ -26,7 +26,7 @@ def stock_minute_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_minute_report_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute report with the original job's start value and IEEE division."""
+    """The legacy one-minute report: its start value for max price and IEEE division."""
     return market.minute_report_as_written(trades(spark, data_dir))
 
 
@@ -140,7 +140,7 @@ def trade_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles(t, ["stock", "day"], "price", {"p50": 0.5, "p95": 0.95})
 
 
-# Reference SQL (DuckDB dialect) stating what the trade jobs return, written the
+# Plain SQL (DuckDB dialect) stating what the trade jobs return, written the
 # plain way: one unpartitioned ordered window for the late rule, no bucketing.
 # Views carry the table names. Used by the tests to check the jobs above.
 

@@ -85,7 +85,7 @@ def late_number_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_rows(pairs(spark, data_dir), ms_micros("event_ms"), TWO_SECONDS)
 
 
-# Reference SQL (DuckDB dialect) stating what the keyed-number jobs return. Used by the tests.
+# Plain SQL (DuckDB dialect) stating what the keyed-number jobs return. Used by the tests.
 
 _BATCHES = """
 WITH n AS (

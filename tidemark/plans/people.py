@@ -44,7 +44,7 @@ def person_location_window_join(spark: SparkSession, data_dir: str) -> DataFrame
     return joined_line(out)
 
 
-# Reference SQL (DuckDB dialect) stating what the join jobs return. Used by the tests.
+# Plain SQL (DuckDB dialect) stating what the join jobs return. Used by the tests.
 
 PERSON_LOCATION_JOIN_SQL = """
 SELECT l.seq AS location_seq, l.person_id, p.name, l.location

@@ -32,7 +32,7 @@ def month_running_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_running_aggregates_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rolling aggregates over the constant 1, as the original job computes them."""
+    """The legacy rolling aggregates, computed over the constant 1."""
     p = purchases(spark, data_dir).select("seq", "month")
     return running_extremes_of_constant(p, "month")
 
@@ -44,7 +44,7 @@ def month_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_running_average_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original running "average profit" ratio, kept for comparison."""
+    """The legacy running "average profit" ratio, kept for comparison."""
     p = purchases(spark, data_dir).select("seq", "month", "amount")
     return running_ratio_as_written(p, "month", "amount")
 
@@ -106,7 +106,7 @@ def month_count_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_tumbling_triples_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original keyed window output: per month and two-second window, sum and the reducer's third field."""
+    """The legacy keyed window output: per month and two-second window, sum and the reducer's third field."""
     third = F.when(F.count(F.lit(1)) == 1, F.lit(0).cast("bigint")).otherwise(
         F.max_by("amount", "seq").cast("bigint") + 1
     )
@@ -124,7 +124,7 @@ def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_estimate(purchases(spark, data_dir), ["month"], "product", "products_estimate")
 
 
-# Reference SQL (DuckDB dialect) stating what the purchase jobs return, written the
+# Plain SQL (DuckDB dialect) stating what the purchase jobs return, written the
 # plain way with ordered windows per month. Used by the tests.
 
 MONTH_RUNNING_AGGREGATES_SQL = """

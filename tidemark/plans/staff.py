@@ -67,7 +67,7 @@ def approx_department_distinct_headcount(spark: SparkSession, data_dir: str) ->
     return distinct_estimate(kept, ["department_id"], "id", "staff_estimate")
 
 
-# Reference SQL (DuckDB dialect) stating what the staff jobs return. Used by the tests.
+# Plain SQL (DuckDB dialect) stating what the staff jobs return. Used by the tests.
 
 EXCLUDE_RESIGNED_SQL = """
 SELECT e.* FROM employees e WHERE NOT EXISTS (SELECT 1 FROM resignations r WHERE r.id = e.id)

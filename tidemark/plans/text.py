@@ -34,7 +34,7 @@ def approx_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_items(all_words, "word", FREQUENT_SHARE)
 
 
-# Reference SQL (DuckDB dialect) stating what the word jobs return. Used by the tests.
+# Plain SQL (DuckDB dialect) stating what the word jobs return. Used by the tests.
 
 WORD_COUNT_SQL = """
 SELECT word, count(*) AS count FROM (
