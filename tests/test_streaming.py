@@ -239,3 +239,41 @@ def test_parse_lines_stream_quarantines_bad_lines(spark, tmp_path):
     want = parse_feed(df, "pairs").where("ok").drop("ok")
     assert_same_rows(spark_rows(good), spark_rows(want))
     assert sorted(r.seq for r in spark.read.parquet(bad).collect()) == [2, 3]
+
+
+def _table_source(table):
+    from tests.conftest import data_root
+
+    return f"{data_root()}/sf0.001/{table}.parque[t]"
+
+
+def test_raw_lines_to_count_batches_stream(spark, tmp_path):
+    from tests.conftest import data_root
+    from tidemark.plans import landing
+
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.raw_count_batches_stream(spark, _table_source("landing_lines"), out, ck)
+    parts = F.split("value", ",")
+    got = spark.read.text(f"{out}/batches").select(*[parts[i].cast("bigint").alias(c) for i, c in enumerate(["key", "batch", "total"])])
+    want = landing.raw_count_batch_sum(spark, f"{data_root()}/sf0.001")
+    assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_window_join_stream_equals_batch(spark, tmp_path):
+    from tests.conftest import data_root
+    from tidemark.plans import people
+
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.window_join_stream(spark, _table_source("persons"), out, ck, pings=_table_source("locations"))
+    want = people.person_location_window_join(spark, f"{data_root()}/sf0.001").select("line")
+    assert_same_rows(spark_rows(spark.read.text(out)), spark_rows(want))
+
+
+def test_month_count_trigger_stream_equals_batch(spark, tmp_path):
+    from tests.conftest import data_root
+    from tidemark.plans import purchases
+
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.count_trigger_stream(spark, _table_source("purchases"), out, ck, table="purchases", key="month", value="amount")
+    want = purchases.month_count_trigger(spark, f"{data_root()}/sf0.001").drop("mean")
+    assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(want))

@@ -26,7 +26,6 @@ from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming.state import (
     BATCH_OUTPUT,
     MEMBERS_OUTPUT,
-    TRIGGER_OUTPUT,
     CountBatches,
     CountTrigger,
     ExcludeAfterExclusion,
@@ -80,10 +79,12 @@ def count_batches_stream(
     size: int = 10,
     members: bool = False,
     files_per_trigger: int | None = None,
+    as_lines: bool = False,
     trigger: str = "available",
     interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Per key, each complete batch of ``size`` values, written once to Parquet at ``output``.
+    """Per key, each complete batch of ``size`` values, written once to ``output``:
+    Parquet rows, or with ``as_lines`` comma-separated text lines.
 
     The open batch of each key lives in the RocksDB state store inside the
     checkpoint, so a stop in the middle of a batch loses and repeats nothing.
@@ -96,7 +97,10 @@ def count_batches_stream(
         outputMode="Append",
         timeMode="None",
     )
-    writer = batches.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    if as_lines:
+        batches = batches.select(F.concat_ws(",", *[F.col(c).cast("string") for c in batches.columns]).alias("value"))
+    fmt = "text" if as_lines else "parquet"
+    writer = batches.writeStream.format(fmt).option("path", output).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, interval)
 
 
@@ -106,16 +110,28 @@ def count_trigger_stream(
     output: str,
     checkpoint: str,
     every: int = 5,
+    table: str = "number_pairs",
+    key: str = "key",
+    value: str = "value",
     trigger: str = "available",
     interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Per key, on every ``every``-th value, the count and sum since the start."""
+    """Per key, on every ``every``-th non-null value, the count and sum since the start.
+
+    Works on any feed with a ``seq`` column: number pairs by key, purchases by month
+    (``table="purchases", key="month", value="amount"``).
+    """
     use_rocksdb_state(spark)
-    pairs = read_stream(spark, source, "number_pairs").select("seq", "key", "value")
-    fired = pairs.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=CountTrigger(every), outputStructType=TRIGGER_OUTPUT, outputMode="Append", timeMode="None"
+    rows = read_stream(spark, source, table).select("seq", F.col(key).alias("key"), F.col(value).alias("value"))
+    key_type = rows.schema["key"].dataType.simpleString()
+    fired = rows.groupBy("key").transformWithStateInPandas(
+        statefulProcessor=CountTrigger(every),
+        outputStructType=f"key {key_type}, rows BIGINT, total BIGINT",
+        outputMode="Append",
+        timeMode="None",
     )
-    writer = fired.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    out = fired.withColumnRenamed("key", key)
+    writer = out.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, interval)
 
 
@@ -340,7 +356,10 @@ def exclude_ordered_stream(
     return _run(writer, trigger, interval)
 
 
-RUNNING_COLUMNS = "seq BIGINT, month STRING, running_sum BIGINT, running_min BIGINT, min_by_seq BIGINT, max_by_seq BIGINT"
+RUNNING_COLUMNS = (
+    "seq BIGINT, month STRING, running_sum BIGINT, running_count BIGINT, running_min BIGINT, "
+    "min_by_seq BIGINT, max_by_seq BIGINT, running_mean DOUBLE"
+)
 
 
 def month_running_stream(
@@ -352,8 +371,8 @@ def month_running_stream(
     trigger: str = "available",
     interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """After every purchase, the month's running sum, min, min-by and max-by, each update
-    written with its label to an update table keyed by seq."""
+    """After every purchase, the month's running sum, count, mean, min, min-by and max-by,
+    each update written with its label to an update table keyed by seq."""
     use_rocksdb_state(spark)
     buys = read_stream(spark, source, "purchases").select("seq", "month", "amount")
     running = buys.groupBy("month").transformWithStateInPandas(
@@ -448,6 +467,69 @@ def parse_lines_stream(
     return _run(writer, trigger, interval)
 
 
+def window_join_stream(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pings: str = "",
+    size: str = "100 seconds",
+    delay: str = "0 seconds",
+    trigger: str = "available",
+    interval: str = "10 seconds",
+) -> StreamingQuery:
+    """Pair each person (from ``source``) with each location ping (from ``pings``) of the same
+    id in the same event-time window; both streams carry watermarks, so join state is
+    dropped once a window can receive no more rows. Writes the joined text lines."""
+    persons = read_stream(spark, source, "persons").withWatermark("ts", delay)
+    persons = persons.select("person_id", "name", F.window("ts", size).alias("pw"), F.col("ts").alias("person_ts"))
+    located = read_stream(spark, pings, "locations").withWatermark("ts", delay)
+    located = located.select(
+        F.col("seq").alias("location_seq"), F.col("person_id").alias("ping_person"), "location", F.window("ts", size).alias("lw"), "ts"
+    )
+    joined = persons.join(
+        located, (F.col("person_id") == F.col("ping_person")) & (F.col("pw") == F.col("lw")), "inner"
+    )
+    text = joined.select(
+        F.concat(
+            F.lit("("),
+            F.col("person_id").cast("string"),
+            F.lit(","),
+            F.coalesce(F.col("name"), F.lit("null")),
+            F.lit(","),
+            F.coalesce(F.col("location"), F.lit("null")),
+            F.lit(")"),
+        ).alias("value")
+    )
+    writer = text.writeStream.format("text").option("path", output).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger, interval)
+
+
+def raw_count_batches_stream(
+    spark: SparkSession, source: str, output: str, checkpoint: str, size: int = 10, trigger: str = "available", **kw
+) -> StreamingQuery:
+    """Landing lines to batch-sum text lines: strict parse of the pairs feed (bad lines to
+    ``output/quarantine``), then count batches over the parsed stream."""
+    parse_lines_stream(
+        spark, source, f"{output}/pairs", f"{checkpoint}/parse", feed="pairs", quarantine=f"{output}/quarantine", trigger=trigger
+    )
+    return count_batches_stream(
+        spark, f"{output}/pairs", f"{output}/batches", f"{checkpoint}/batches", size=size, as_lines=True, trigger=trigger
+    )
+
+
+def raw_minute_report_stream(
+    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available", **kw
+) -> StreamingQuery:
+    """Landing lines to the one-minute report and alerts: strict parse of the trades feed
+    (bad lines to ``output/quarantine``), then the report and alert streams with lines."""
+    parse_lines_stream(
+        spark, source, f"{output}/trades", f"{checkpoint}/parse", feed="trades", quarantine=f"{output}/quarantine", trigger=trigger
+    )
+    large_moves_stream(spark, f"{output}/trades", f"{output}/alerts", f"{checkpoint}/alerts", trigger=trigger)
+    return minute_report_stream(spark, f"{output}/trades", f"{output}/report", f"{checkpoint}/report", trigger=trigger)
+
+
 def latest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """Current content of an update table written by these jobs."""
     return sinks.read_update_table(spark, table, keys)
@@ -468,4 +550,7 @@ JOBS: dict[str, Callable[..., StreamingQuery]] = {
     "month_sessions": month_sessions_stream,
     "exclude_ordered": exclude_ordered_stream,
     "parse_lines": parse_lines_stream,
+    "window_join": window_join_stream,
+    "raw_count_batches": raw_count_batches_stream,
+    "raw_minute_report": raw_minute_report_stream,
 }

@@ -20,9 +20,6 @@ MEMBERS_OUTPUT = StructType(
         StructField("total", LongType()),
     ]
 )
-TRIGGER_OUTPUT = StructType(
-    [StructField("key", LongType()), StructField("rows", LongType()), StructField("total", LongType())]
-)
 
 
 class OutOfOrderError(ValueError):
@@ -105,7 +102,7 @@ class CountTrigger(StatefulProcessor):
         fire = counts % self.every == 0
         if fire.any():
             yield pd.DataFrame(
-                {"key": np.full(int(fire.sum()), int(key[0]), dtype=np.int64), "rows": counts[fire], "total": sums[fire]}
+                {"key": [key[0]] * int(fire.sum()), "rows": counts[fire], "total": sums[fire]}
             )
         if len(values):
             self.so_far.update((int(counts[-1]), int(sums[-1])))
@@ -151,33 +148,40 @@ class RunningExtremes(StatefulProcessor):
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        fields = ["sum", "min", "min_seq", "max", "max_seq", "last_seq"]
+        fields = ["sum", "count", "min", "min_seq", "max", "max_seq", "last_seq"]
         self.state = handle.getValueState("running", StructType([StructField(f, LongType()) for f in fields]))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True).sort_values("seq")
-        total, low, low_seq, high, high_seq, last = self.state.get() if self.state.exists() else (None,) * 6
+        total, count, low, low_seq, high, high_seq, last = (
+            self.state.get() if self.state.exists() else (None, 0, None, None, None, None, None)
+        )
         if last is not None and len(batch) and int(batch["seq"].iloc[0]) <= last:
             raise OutOfOrderError(f"key {key[0]}: seq {int(batch['seq'].iloc[0])} arrived after seq {last}")
-        out = {"seq": [], "running_sum": [], "running_min": [], "min_by_seq": [], "max_by_seq": []}
+        out = {"seq": [], "running_sum": [], "running_count": [], "running_min": [], "min_by_seq": [], "max_by_seq": []}
         for seq, value in zip(batch["seq"], batch["amount"]):
             seq = int(seq)
             if not pd.isna(value):
                 value = int(value)
                 total = value if total is None else total + value
+                count += 1
                 if low is None or value < low:
                     low, low_seq = value, seq
                 if high is None or value > high:
                     high, high_seq = value, seq
             out["seq"].append(seq)
             out["running_sum"].append(total)
+            out["running_count"].append(count)
             out["running_min"].append(low)
             out["min_by_seq"].append(low_seq)
             out["max_by_seq"].append(high_seq)
             last = seq
-        self.state.update((total, low, low_seq, high, high_seq, last))
+        self.state.update((total, count, low, low_seq, high, high_seq, last))
         frame = pd.DataFrame(out).astype("Int64")
         frame.insert(1, "month", key[0])
+        frame["running_mean"] = (frame["running_sum"] / frame["running_count"].where(frame["running_count"] > 0)).astype(
+            "float64"
+        )
         yield frame
 
     def close(self) -> None:
