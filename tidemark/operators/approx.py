@@ -28,12 +28,12 @@ def frequent_items(items: DataFrame, item: str, min_share: float, name: str = "e
     """Items whose count is at least ``min_share`` of all items, with their counts.
 
     Counting is a hash aggregate with map-side combine, so the shuffle carries one row
-    per distinct item per task, never the items themselves; the total is a one-row
-    aggregate used as a scalar subquery. The counts reported are exact, which is
-    within any error bound asked of an estimate.
+    per distinct item per task, never the items themselves. The total is the sum of
+    the counts, a scalar subquery that reuses the same shuffle. The counts reported
+    are exact, which is within any error bound asked of an estimate.
     """
     counts = items.groupBy(item).agg(F.count(F.lit(1)).alias("_tm_n"))
-    total = items.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("_tm_n")).scalar()
     return counts.where(F.col("_tm_n") >= total * F.lit(min_share)).select(
         item, F.col("_tm_n").cast("double").alias(name)
     )
