@@ -8,17 +8,6 @@ from pyspark.sql import functions as F
 from tidemark.operators.scan import DEFAULT_BUCKET_WIDTH, Running, ordered_scan
 
 
-def time_windows(df: DataFrame, time_col: str, size: str, slide: str | None = None) -> DataFrame:
-    """Add ``window_start`` and ``window_end`` of the epoch-aligned half-open window(s).
-
-    With ``slide`` each row appears once per window holding it (size / slide times).
-    """
-    w = F.window(time_col, size, slide) if slide else F.window(time_col, size)
-    return df.withColumn("_tm_w", w).withColumn("window_start", F.col("_tm_w.start")).withColumn(
-        "window_end", F.col("_tm_w.end")
-    ).drop("_tm_w")
-
-
 def windowed_totals(
     df: DataFrame,
     keys: list[str],

@@ -42,13 +42,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; column pruning and filters reach the scan."""
     prepare(spark)
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of its files, with its declared schema."""
-    prepare(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    # A glob path lets the file source take the table whether it is one file or a folder.
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
