@@ -277,3 +277,26 @@ def test_month_count_trigger_stream_equals_batch(spark, tmp_path):
     jobs.count_trigger_stream(spark, _table_source("purchases"), out, ck, table="purchases", key="month", value="amount")
     want = purchases.month_count_trigger(spark, f"{data_root()}/sf0.001").drop("mean")
     assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(want))
+
+
+def test_exact_late_rule_across_micro_batches(spark, tmp_path):
+    from tests.conftest import data_root
+    from tidemark.sources.tables import read_table
+
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    trades = read_table(spark, f"{data_root()}/sf0.001", "trades")
+    lo, hi = trades.agg(F.min("seq"), F.max("seq")).first()
+    step = (hi - lo) // 3 + 1
+    for i in range(3):
+        part = trades.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
+        part.coalesce(1).write.mode("append").parquet(landing)
+        jobs.exact_minute_report_stream(spark, landing, out, ck)
+    want_late = market.late_rows(trades, F.unix_micros("ts"), market.MINUTE)
+    got_late = spark.read.parquet(f"{out}/late").drop("batch_id")
+    assert want_late.count() > 0
+    assert_same_rows(spark_rows(got_late.select(*want_late.columns)), spark_rows(want_late))
+    kept_last = spark.read.parquet(f"{out}/kept").agg(F.max("ts")).first()[0]
+    report = spark.read.parquet(f"{out}/report/table").drop("batch_id")
+    want = market.minute_report(trades).where(F.col("window_end") <= F.lit(kept_last))
+    got = report.where(F.col("window_end") <= F.lit(kept_last))
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))

@@ -28,12 +28,15 @@ def mark_late(
     order: str = "seq",
     flag: str = "late",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    earlier_max: Column | None = None,
 ) -> DataFrame:
     """Add boolean ``flag``: the row's window ended at or before the prior maximum event time.
 
     ``event_micros`` is the event time in microseconds since the epoch. The first
     row is never late. Late rows never raise the maximum (their time lies before
     it), so judging against all earlier rows or only the kept ones is the same.
+    ``earlier_max`` is the largest event time (microseconds) of rows that came
+    before all of ``df``, when ``df`` continues an earlier input (a micro-batch).
     """
     scanned = ordered_scan(
         df.withColumn("_tm_event", event_micros),
@@ -43,7 +46,8 @@ def mark_late(
         inclusive=False,
         bucket_width=bucket_width,
     )
-    late = F.coalesce(window_end_micros(F.col("_tm_event"), window_micros) <= F.col("_tm_prior_max"), F.lit(False))
+    prior = F.col("_tm_prior_max") if earlier_max is None else F.greatest(F.col("_tm_prior_max"), earlier_max)
+    late = F.coalesce(window_end_micros(F.col("_tm_event"), window_micros) <= prior, F.lit(False))
     return scanned.withColumn(flag, late).drop("_tm_event", "_tm_prior_max")
 
 

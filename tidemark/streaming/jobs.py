@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tidemark.operators.lateness import mark_late
 from tidemark.operators.market import MINUTE, window_stats
 from tidemark.plans.market import alert_text, report_lines
 from tidemark.sources.landing import PARSERS
@@ -530,6 +531,82 @@ def raw_minute_report_stream(
     return minute_report_stream(spark, f"{output}/trades", f"{output}/report", f"{checkpoint}/report", trigger=trigger)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def late_split_stream(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    table: str = "trades",
+    time_col: str = "ts",
+    window_micros: int = MINUTE,
+    trigger: str = "available",
+    interval: str = "10 seconds",
+) -> StreamingQuery:
+    """Split a stream into on-time rows (``output/kept``) and late rows (``output/late``)
+    by the exact zero-delay rule, across micro-batches.
+
+    A row is late when its window ended at or before the largest event time of all
+    rows that arrived before it. Within a micro-batch that is the bucketed ordered
+    scan; the largest event time of earlier batches comes from a one-row-per-batch
+    log in the checkpoint folder. Each batch writes under its id, so a replay
+    replaces itself. Files must land in ``seq`` order. Rows kept here are never
+    dropped by a later zero-delay watermark, so a window stream over ``output/kept``
+    is exact for every window it closes. ``time_col`` is a timestamp, or epoch
+    milliseconds when the table is ``number_pairs``.
+    """
+    rows = read_stream(spark, source, table)
+    log = f"{checkpoint}/event_time_log"
+
+    def event_micros():
+        if table == "number_pairs":
+            return F.col(time_col) * F.lit(1000)
+        return F.unix_micros(F.col(time_col))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        earlier = None
+        if _exists(session, log):
+            earlier = session.read.parquet(log).where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
+        batch = batch.persist()
+        marked = mark_late(batch, event_micros(), window_micros, earlier_max=F.lit(earlier).cast("bigint"))
+        marked = marked.persist()
+        marked.where(~F.col("late")).drop("late").write.mode("overwrite").parquet(f"{output}/kept/batch_id={batch_id}")
+        marked.where(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{output}/late/batch_id={batch_id}")
+        batch.select(event_micros().alias("e")).agg(F.max("e").alias("max_event")).write.mode("overwrite").parquet(
+            f"{log}/batch_id={batch_id}"
+        )
+        marked.unpersist()
+        batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/split")
+    return _run(writer, trigger, interval)
+
+
+def exact_minute_report_stream(
+    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available", **kw
+) -> StreamingQuery:
+    """The one-minute report stream with the exact late-trade rule: late trades go to
+    ``output/late``; the report (table and lines) over the kept trades to ``output/report``."""
+    late_split_stream(spark, source, output, f"{checkpoint}/late", trigger=trigger)
+    return minute_report_stream(spark, f"{output}/kept", f"{output}/report", f"{checkpoint}/report", trigger=trigger)
+
+
+def exact_large_moves_stream(
+    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available", **kw
+) -> StreamingQuery:
+    """Large-move alerts with the exact late rule on five-minute windows: late trades to
+    ``output/late``, alerts (table and lines) over the kept trades to ``output/alerts``."""
+    late_split_stream(spark, source, output, f"{checkpoint}/late", window_micros=5 * MINUTE, trigger=trigger)
+    return large_moves_stream(spark, f"{output}/kept", f"{output}/alerts", f"{checkpoint}/alerts", trigger=trigger)
+
+
 def latest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """Current content of an update table written by these jobs."""
     return sinks.read_update_table(spark, table, keys)
@@ -553,4 +630,7 @@ JOBS: dict[str, Callable[..., StreamingQuery]] = {
     "window_join": window_join_stream,
     "raw_count_batches": raw_count_batches_stream,
     "raw_minute_report": raw_minute_report_stream,
+    "late_split": late_split_stream,
+    "exact_minute_report": exact_minute_report_stream,
+    "exact_large_moves": exact_large_moves_stream,
 }
