@@ -300,3 +300,21 @@ def test_exact_late_rule_across_micro_batches(spark, tmp_path):
     want = market.minute_report(trades).where(F.col("window_end") <= F.lit(kept_last))
     got = report.where(F.col("window_end") <= F.lit(kept_last))
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+def test_exact_large_moves_stream(spark, tmp_path):
+    from tests.conftest import data_root
+    from tidemark.sources.tables import read_table
+
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    trades = read_table(spark, f"{data_root()}/sf0.001", "trades")
+    mid = trades.agg(F.expr("percentile(seq, 0.5)")).first()[0]
+    for part in (trades.where(F.col("seq") < mid), trades.where(F.col("seq") >= mid)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        jobs.exact_large_moves_stream(spark, landing, out, ck)
+    kept_last = spark.read.parquet(f"{out}/kept").agg(F.max("ts")).first()[0]
+    closed = F.col("window_start") + F.expr("INTERVAL 5 MINUTES") <= F.lit(kept_last)
+    want = market.large_moves(trades).where(closed)
+    got = spark.read.parquet(f"{out}/alerts/table").drop("batch_id").where(closed)
+    assert want.count() > 0
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
