@@ -82,3 +82,13 @@ def test_sessions(spark, width):
     aggs = [F.count(F.lit(1)).alias("trades"), F.sum("volume").cast("bigint").alias("volume")]
     got = spark_rows(sessions(t, ["stock"], "ts", 30 * 60 * 1_000_000, aggs, bucket_width=width))
     assert_same_rows(got, duck_rows(duck(_dir()), market_plan.TRADE_SESSIONS_SQL))
+
+
+@pytest.mark.parametrize("width", [1, 3, 50])
+def test_session_totals(spark, width):
+    from tidemark.operators.windows import session_totals
+
+    t = read_table(spark, _dir(), "trades").select("stock", "ts", "volume")
+    out = session_totals(t, ["stock"], "ts", 30 * 60 * 1_000_000, "volume", "trades", "volume", bucket_width=width)
+    got = spark_rows(out.select("stock", "session_start", "session_end", "trades", "volume"))
+    assert_same_rows(got, duck_rows(duck(_dir()), market_plan.TRADE_SESSIONS_SQL))

@@ -84,6 +84,57 @@ def sessions(
     )
 
 
+def session_totals(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    gap_micros: int,
+    value: str,
+    count_name: str,
+    total_name: str = "total",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Row count and sum of ``value`` (NULL if no value) per key and session, computed on cells.
+
+    Rows are totalled per cell (one gap long) with map-side combine, sessions are
+    found over the cells, and cell totals are added up per session: no shuffle
+    carries individual rows, however many a key has.
+    """
+    t = F.unix_micros(F.col(time_col))
+    cell = F.floor(t / F.lit(gap_micros)).cast("bigint")
+    cells = df.groupBy(*keys, cell.alias("_tm_cell")).agg(
+        F.min(t).alias("_tm_lo"),
+        F.max(t).alias("_tm_hi"),
+        F.count(F.lit(1)).alias("_tm_rows"),
+        F.sum(F.col(value).cast("bigint")).alias("_tm_sum"),
+    )
+    cells = ordered_scan(
+        cells, keys, "_tm_cell", [Running("_tm_prev_hi", "max", F.col("_tm_hi"))], inclusive=False, bucket_width=bucket_width
+    )
+    starts = F.when(
+        F.col("_tm_prev_hi").isNull() | (F.col("_tm_lo") - F.col("_tm_prev_hi") > gap_micros), F.col("_tm_lo")
+    )
+    cells = ordered_scan(
+        cells.withColumn("_tm_start_here", starts),
+        keys,
+        "_tm_cell",
+        [Running("_tm_session", "max", F.col("_tm_start_here"))],
+        bucket_width=bucket_width,
+    )
+    out = cells.groupBy(*keys, "_tm_session").agg(
+        F.max("_tm_hi").alias("_tm_last"),
+        F.sum("_tm_rows").alias(count_name),
+        F.sum("_tm_sum").alias(total_name),
+    )
+    return out.select(
+        *keys,
+        F.timestamp_micros(F.col("_tm_session")).alias("session_start"),
+        F.timestamp_micros(F.col("_tm_last") + F.lit(gap_micros)).alias("session_end"),
+        total_name,
+        count_name,
+    )
+
+
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], extra: str) -> DataFrame:
     """Left equi-join on ``keys`` + ``extra`` where NULL key values match each other."""
     renamed = right

@@ -10,7 +10,7 @@ from tidemark.operators import market
 from tidemark.operators.approx import quantiles
 from tidemark.operators.lateness import ts_micros
 from tidemark.operators.running import running_count_and_sum, running_peak
-from tidemark.operators.windows import sessions, windowed_totals
+from tidemark.operators.windows import session_totals, windowed_totals
 from tidemark.sources.tables import read_table
 
 THIRTY_MINUTES = 30 * 60 * 1_000_000
@@ -131,7 +131,8 @@ def market_volume_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stock, bursts of trading closed by 30 minutes without a trade."""
     t = trades(spark, data_dir).select("stock", "ts", "volume")
-    return sessions(t, ["stock"], "ts", THIRTY_MINUTES, _volume_aggs())
+    out = session_totals(t, ["stock"], "ts", THIRTY_MINUTES, "volume", "trades", "volume")
+    return out.select("stock", "session_start", "session_end", "trades", "volume")
 
 
 def trade_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tidemark.operators.running import (
     running_extremes_of_constant,
     running_ratio_as_written,
 )
-from tidemark.operators.windows import sessions, windowed_totals
+from tidemark.operators.windows import session_totals, windowed_totals
 from tidemark.sources.tables import read_table
 
 SECOND = 1_000_000
@@ -96,7 +96,8 @@ def month_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: sum, count and mean in arrival sessions closed by a one-second gap."""
-    return sessions(_with_amount(spark, data_dir), ["month"], "arrival_ts", SECOND, _totals())
+    out = session_totals(_with_amount(spark, data_dir), ["month"], "arrival_ts", SECOND, "amount", "purchases")
+    return out.withColumn("mean", F.col("total") / F.col("purchases"))
 
 
 def month_count_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
