@@ -99,9 +99,9 @@ def ordered_scan(
     for i, a in enumerate(aggregates):
         with_local = with_local.withColumn(f"{tag}l{i}", _LOCAL[a.kind](f"{tag}v{i}").over(local_w))
 
-    # Totals come from the windowed rows, which are already partitioned by (key, bucket):
-    # no new shuffle, and both uses share one exchange, so upstream work runs once.
-    totals = with_local.groupBy(*part_keys, bucket).agg(
+    # Bucket totals aggregate partially before their shuffle, so it carries one row
+    # per (key, bucket) per task instead of the rows.
+    totals = staged.groupBy(*part_keys, bucket).agg(
         *[_LOCAL[a.kind](f"{tag}v{i}").alias(f"{tag}t{i}") for i, a in enumerate(aggregates)]
     )
     prefixes = [Running(f"{tag}p{i}", _PREFIX[a.kind], F.col(f"{tag}t{i}")) for i, a in enumerate(aggregates)]
