@@ -318,3 +318,20 @@ def test_exact_large_moves_stream(spark, tmp_path):
     got = spark.read.parquet(f"{out}/alerts/table").drop("batch_id").where(closed)
     assert want.count() > 0
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+def test_late_number_pairs_stream_equals_batch(spark, tmp_path):
+    from tests.conftest import data_root
+    from tidemark.operators.lateness import ms_micros
+    from tidemark.sources.tables import read_table
+
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    pairs = read_table(spark, f"{data_root()}/sf0.01", "number_pairs")
+    mid = pairs.agg(F.expr("percentile(seq, 0.5)")).first()[0]
+    for part in (pairs.where(F.col("seq") < mid), pairs.where(F.col("seq") >= mid)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        jobs.late_split_stream(spark, landing, out, ck, table="number_pairs", time_col="event_ms", window_micros=2_000_000)
+    want = market.late_rows(pairs, ms_micros("event_ms"), 2_000_000)
+    got = spark.read.parquet(f"{out}/late").drop("batch_id")
+    assert want.count() > 0
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
