@@ -27,3 +27,11 @@ def test_stream_count_batches(spark, tmp_path):
     args = ["stream", "count_batches", "--source", source, "--output", out, "--checkpoint", ck, "--param", "size=10"]
     assert main(args) == 0
     assert glob.glob(f"{out}/*.parquet")
+
+
+def test_raw_job_writes_result_and_quarantine(spark, tmp_path):
+    out = str(tmp_path / "raw")
+    assert main(["run", "raw_count_batch_sum", "--data", f"{data_root()}/sf0.01", "--output", out]) == 0
+    assert spark.read.text(f"{out}/result").count() > 0
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert bad.count() > 0 and {r.feed for r in bad.select("feed").distinct().collect()} == {"pairs"}

@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         from tidemark.plans.catalog import JOBS, write_result
 
-        write_result(spark, args.job, JOBS[args.job](spark, args.data), args.output)
+        write_result(spark, args.job, JOBS[args.job](spark, args.data), args.output, args.data)
     elif args.command == "load":
         from tidemark.sources.landing import load as load_feed
         from tidemark.sources.tables import read_table

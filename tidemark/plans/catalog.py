@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import landing, market, numbers, people, purchases, staff, streams, text
 from tidemark.sources import sinks
+from tidemark.sources.landing import parse_feed
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_trades": landing.load_trades,
@@ -125,6 +126,29 @@ WRITERS: dict[str, Callable[[SparkSession, DataFrame, str], None]] = {
 }
 
 
-def write_result(spark: SparkSession, name: str, df: DataFrame, out: str) -> None:
-    """Write job ``name``'s result to ``out`` in that job's output form (Parquet by default)."""
-    WRITERS.get(name, _parquet)(spark, df, out)
+# Jobs that start from raw lines set the bad lines of their feed aside.
+RAW_FEEDS = {
+    "raw_trade_minute_report": "trades",
+    "raw_monthly_profit": "purchases",
+    "raw_count_batch_sum": "pairs",
+    "raw_department_headcount": "employees",
+}
+
+
+def write_result(spark: SparkSession, name: str, df: DataFrame, out: str, data_dir: str | None = None) -> None:
+    """Write job ``name``'s result to ``out`` in that job's output form (Parquet by default).
+
+    Jobs over raw lines write their result under ``out/result`` and the feed's bad
+    lines (seq, feed, line) under ``out/quarantine`` when ``data_dir`` is given.
+    """
+    writer = WRITERS.get(name, _parquet)
+    if name in RAW_FEEDS and data_dir is not None:
+        writer(spark, df, f"{out}/result")
+        feed = RAW_FEEDS[name]
+        lines = landing.lines(spark, data_dir).where(F.col("feed") == feed)
+        bad = parse_feed(lines, feed).where(~F.col("ok")).select("seq")
+        lines.join(bad, "seq", "left_semi").select("seq", "feed", "line").write.mode("overwrite").parquet(
+            f"{out}/quarantine"
+        )
+        return
+    writer(spark, df, out)

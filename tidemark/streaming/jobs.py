@@ -523,12 +523,13 @@ def raw_minute_report_stream(
     spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available", **kw
 ) -> StreamingQuery:
     """Landing lines to the one-minute report and alerts: strict parse of the trades feed
-    (bad lines to ``output/quarantine``), then the report and alert streams with lines."""
+    (bad lines to ``output/quarantine``), then the exact-lateness report and alert
+    streams (rows and text lines under ``output/minute`` and ``output/five_minute``)."""
     parse_lines_stream(
         spark, source, f"{output}/trades", f"{checkpoint}/parse", feed="trades", quarantine=f"{output}/quarantine", trigger=trigger
     )
-    large_moves_stream(spark, f"{output}/trades", f"{output}/alerts", f"{checkpoint}/alerts", trigger=trigger)
-    return minute_report_stream(spark, f"{output}/trades", f"{output}/report", f"{checkpoint}/report", trigger=trigger)
+    exact_large_moves_stream(spark, f"{output}/trades", f"{output}/five_minute", f"{checkpoint}/five_minute", trigger=trigger)
+    return exact_minute_report_stream(spark, f"{output}/trades", f"{output}/minute", f"{checkpoint}/minute", trigger=trigger)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
