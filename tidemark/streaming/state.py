@@ -142,9 +142,11 @@ class ExcludeAfterExclusion(StatefulProcessor):
 
 
 class RunningExtremes(StatefulProcessor):
-    """Per key, after every row: running sum, minimum, min-by and max-by of ``value``.
+    """Per key, after every row: running sum, count, mean, minimum, min-by and max-by of
+    ``amount`` (NULL amounts skipped). Ties go to the earliest row.
 
-    Ties go to the earliest row. State is five numbers plus the last seq seen.
+    Each micro-batch is folded with numpy accumulations seeded from the state, which
+    holds seven numbers per key.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -156,38 +158,56 @@ class RunningExtremes(StatefulProcessor):
         total, count, low, low_seq, high, high_seq, last = (
             self.state.get() if self.state.exists() else (None, 0, None, None, None, None, None)
         )
-        if last is not None and len(batch) and int(batch["seq"].iloc[0]) <= last:
-            raise OutOfOrderError(f"key {key[0]}: seq {int(batch['seq'].iloc[0])} arrived after seq {last}")
-        out = {"seq": [], "running_sum": [], "running_count": [], "running_min": [], "min_by_seq": [], "max_by_seq": []}
-        for seq, value in zip(batch["seq"], batch["amount"]):
-            seq = int(seq)
-            if not pd.isna(value):
-                value = int(value)
-                total = value if total is None else total + value
-                count += 1
-                if low is None or value < low:
-                    low, low_seq = value, seq
-                if high is None or value > high:
-                    high, high_seq = value, seq
-            out["seq"].append(seq)
-            out["running_sum"].append(total)
-            out["running_count"].append(count)
-            out["running_min"].append(low)
-            out["min_by_seq"].append(low_seq)
-            out["max_by_seq"].append(high_seq)
-            last = seq
-        self.state.update((total, count, low, low_seq, high, high_seq, last))
-        frame = pd.DataFrame(out).astype("Int64")
-        frame.insert(1, "month", key[0])
-        frame["running_mean"] = (frame["running_sum"] / frame["running_count"].where(frame["running_count"] > 0)).astype(
-            "float64"
+        seqs = batch["seq"].to_numpy(dtype=np.int64)
+        if last is not None and len(seqs) and seqs[0] <= last:
+            raise OutOfOrderError(f"key {key[0]}: seq {int(seqs[0])} arrived after seq {last}")
+        values = batch["amount"].to_numpy(dtype="float64", na_value=np.nan)
+        present = ~np.isnan(values)
+        counts = count + np.cumsum(present)
+        sums = (0 if total is None else total) + np.cumsum(np.where(present, values, 0))
+        running_sum = np.where(counts > 0, sums, np.nan)
+        mins, min_seqs = _running_extreme(values, seqs, low, low_seq, np.fmin)
+        maxs, max_seqs = _running_extreme(values, seqs, high, high_seq, np.fmax)
+        frame = pd.DataFrame(
+            {
+                "seq": seqs,
+                "month": key[0],
+                "running_sum": pd.array(running_sum).astype("Int64"),
+                "running_count": counts.astype(np.int64),
+                "running_min": pd.array(mins).astype("Int64"),
+                "min_by_seq": pd.array(min_seqs).astype("Int64"),
+                "max_by_seq": pd.array(max_seqs).astype("Int64"),
+            }
         )
+        frame["running_mean"] = np.where(counts > 0, sums / np.maximum(counts, 1), np.nan)
+        if len(seqs):
+
+            def last_of(a):
+                return None if np.isnan(a[-1]) else int(a[-1])
+
+            self.state.update(
+                (last_of(running_sum), int(counts[-1]), last_of(mins), last_of(min_seqs), last_of(maxs), last_of(max_seqs), int(seqs[-1]))
+            )
         yield frame
 
     def close(self) -> None:
         pass
 
 
+def _running_extreme(values, seqs, start, start_seq, pick):
+    """Running min or max (``pick`` is np.fmin / np.fmax) seeded with ``start``, and the seq
+    of the earliest row holding it."""
+    seed = np.nan if start is None else float(start)
+    extreme = pick.accumulate(np.concatenate([[seed], values]))
+    before, after = extreme[:-1], extreme[1:]
+    # A row takes over when it sets a new extreme (strictly better, or the first value).
+    takes = ~np.isnan(values) & (np.isnan(before) | (after != before))
+    holder = np.where(takes, seqs.astype("float64"), np.nan)
+    seeded = np.concatenate([[np.nan if start_seq is None else float(start_seq)], holder])
+    filled = pd.Series(seeded).ffill().to_numpy()[1:]
+    return after, filled
+
+
 class LargeMoves(StatefulProcessor):
     """Per stock, alert when a window's positive max moves more than ``threshold`` percent
     from the previous window that had one. State is that previous max."""
