@@ -1,6 +1,5 @@
 """Random inputs against plain row-by-row models of the order-sensitive operators."""
 
-import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st

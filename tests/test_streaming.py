@@ -5,7 +5,6 @@ import glob
 import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, spark_rows
