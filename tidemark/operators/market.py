@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import percent_change, percent_change_ieee
 from tidemark.operators.lateness import mark_late, ts_micros
 from tidemark.operators.scan import DEFAULT_BUCKET_WIDTH, Running, ordered_scan
+from tidemark.session import materialize
 
 MINUTE = 60 * 1_000_000
 FIVE_MINUTES = 5 * MINUTE
@@ -144,7 +145,9 @@ def large_moves_per_trade(
     running max starts at 0 in each window, so a trade before any positive price
     in its window reports a -100 % change with NULL time.
     """
-    kept = drop_late(trades, window_micros, bucket_width)
+    # The kept trades feed three branches; write them once rather than run the
+    # late rule three times.
+    kept = materialize(drop_late(trades, window_micros, bucket_width), "kept_trades")
     kept = kept.withColumn("_tm_ws", F.window("ts", _interval(window_micros)).start)
     positive = F.when(F.col("price") > 0, F.col("price"))
     saved = kept.groupBy("stock", "_tm_ws").agg(F.max(positive).alias("_tm_wmax"))

@@ -111,7 +111,7 @@ def session_totals(
     )
     # The scans below read the cells four times; write them once instead of
     # aggregating every row four times.
-    cells = materialize(cells)
+    cells = materialize(cells, "session_cells")
     cells = ordered_scan(
         cells, keys, "_tm_cell", [Running("_tm_prev_hi", "max", F.col("_tm_hi"))], inclusive=False, bucket_width=bucket_width
     )

@@ -90,14 +90,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+def materialize(df, name: str = "table"):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and continue from it.
 
-    For a small derived table read several times (the input of a prefix scan is
-    read twice, and scans nest), so the large input behind it is read only once.
+    For a derived table read several times (the input of a prefix scan is read
+    twice, and scans nest): the work behind it runs once, and the copy is columnar
+    and compressed, unlike a row checkpoint. A fresh folder is used for every call.
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = run_folder(spark, f"materialized/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
