@@ -207,7 +207,8 @@ class WindowChanges(StatefulProcessor):
     """Per stock, percent change of max price and max volume against the previous window.
 
     Finished windows arrive in time order across micro-batches; within one they are
-    sorted by start. State is the previous window's maxima.
+    sorted by start. State is the previous window's maxima. A NULL or zero divisor
+    gives NULL; the stock's first window gives 0.0.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -219,33 +220,33 @@ class WindowChanges(StatefulProcessor):
         import pandas as pd
 
         windows = pd.concat(list(rows), ignore_index=True).sort_values("window_start")
-        prev = self.previous.get() if self.previous.exists() else None
-        price_changes, volume_changes = [], []
-        for price, volume in zip(windows["max_price"], windows["max_volume"]):
-            volume = None if pd.isna(volume) else float(volume)
-            price = None if pd.isna(price) else float(price)
-            if prev is None:
-                price_changes.append(0.0)
-                volume_changes.append(0.0)
-            else:
-                price_changes.append(_change(price, prev[0]))
-                volume_changes.append(_change(volume, prev[1]))
-            prev = (price, volume)
-        windows["price_change"] = np.array(price_changes, dtype="float64")
-        windows["volume_change"] = np.array(volume_changes, dtype="float64")
-        self.previous.update(prev)
+        if not len(windows):
+            return
+        seen = self.previous.exists()
+        prev_price, prev_volume = self.previous.get() if seen else (None, None)
+        for column, start, out in (
+            ("max_price", prev_price, "price_change"),
+            ("max_volume", prev_volume, "volume_change"),
+        ):
+            current = windows[column].to_numpy(dtype="float64", na_value=np.nan)
+            previous = np.concatenate([[np.nan if start is None else start], current[:-1]])
+            with np.errstate(divide="ignore", invalid="ignore"):
+                change = np.where(previous != 0, (current - previous) / previous * 100.0, np.nan)
+            if not seen:
+                change[0] = 0.0
+            windows[out] = change
+
+        def last(column):
+            value = windows[column].iloc[-1]
+            return None if pd.isna(value) else float(value)
+
+        self.previous.update((last("max_price"), last("max_volume")))
         yield windows
 
     def close(self) -> None:
         pass
 
 
-def _change(current, previous):
-    if current is None or previous is None or previous == 0:
-        return None
-    return (current - previous) / previous * 100.0
-
-
 REPORT_COLUMNS = (
     "stock STRING, window_start TIMESTAMP, window_end TIMESTAMP, first_ts TIMESTAMP, last_ts TIMESTAMP, "
     "max_price DOUBLE, min_price DOUBLE, max_volume INT, min_volume INT, price_change DOUBLE, volume_change DOUBLE"

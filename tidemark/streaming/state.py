@@ -220,19 +220,21 @@ class LargeMoves(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         windows = pd.concat(list(rows), ignore_index=True).sort_values("window_start")
-        prev = self.previous.get()[0] if self.previous.exists() else None
-        alerts = []
-        for _, w in windows.iterrows():
-            cur = float(w["current_max"])
-            if prev is not None:
-                change = (cur - prev) / prev * 100.0
-                if abs(change) > self.threshold:
-                    alerts.append((w["stock"], w["window_start"], w["ts"], change, prev, cur))
-            prev = cur
-        if prev is not None:
-            self.previous.update((prev,))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["stock", "window_start", "ts", "change", "previous_max", "current_max"])
+        if not len(windows):
+            return
+        start = self.previous.get()[0] if self.previous.exists() else np.nan
+        current = windows["current_max"].to_numpy(dtype="float64")
+        previous = np.concatenate([[start], current[:-1]])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            change = (current - previous) / previous * 100.0
+        alert = ~np.isnan(previous) & (np.abs(change) > self.threshold)
+        self.previous.update((float(current[-1]),))
+        if alert.any():
+            out = windows.loc[alert, ["stock", "window_start", "ts"]].copy()
+            out["change"] = change[alert]
+            out["previous_max"] = previous[alert]
+            out["current_max"] = current[alert]
+            yield out
 
     def close(self) -> None:
         pass
