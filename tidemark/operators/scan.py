@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows per (key, bucket) window partition at most; bounded task memory at any scale.
 DEFAULT_BUCKET_WIDTH = 1 << 20
@@ -42,6 +43,19 @@ class Running:
         return _LOCAL[self.kind](self.value).over(window).alias(self.name)
 
 
+def _non_null(key: Column, data_type: T.DataType) -> Column:
+    """``key`` with NULL replaced by a value of the same type (paired with an is-NULL flag)."""
+    if isinstance(data_type, (T.NumericType, T.BooleanType, T.StringType, T.TimestampType, T.DateType)):
+        filler = {
+            T.BooleanType: F.lit(False),
+            T.StringType: F.lit(""),
+            T.TimestampType: F.timestamp_seconds(F.lit(0)),
+            T.DateType: F.to_date(F.lit("1970-01-01")),
+        }.get(type(data_type), F.lit(0).cast(data_type))
+        return F.coalesce(key, filler)
+    return F.coalesce(key.cast("string"), F.lit(""))
+
+
 def _combine(kind: str, prior: Column, local: Column) -> Column:
     if kind == "sum":
         return F.when(prior.isNull() & local.isNull(), F.lit(None)).otherwise(
@@ -83,7 +97,7 @@ def ordered_scan(
     part_keys: list[str] = []
     staged = df
     for i, k in enumerate(keys):
-        staged = staged.withColumn(f"{tag}k{i}", F.coalesce(F.col(k).cast("string"), F.lit(""))).withColumn(
+        staged = staged.withColumn(f"{tag}k{i}", _non_null(F.col(k), df.schema[k].dataType)).withColumn(
             f"{tag}n{i}", F.col(k).isNull()
         )
         part_keys += [f"{tag}k{i}", f"{tag}n{i}"]
