@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.id_planes import read_ids, write_ids
+from tidemark.llm.labels import labelled_sample
+from tidemark.llm.language import identify_languages, learn_languages
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.personal_data import find_personal_data
+from tidemark.llm.quality_rules import judge, learn_from
 from tidemark.llm.token_counts import count_tokens
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
@@ -19,6 +23,37 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def fold(parts: int) -> Column:
+    """The document's part of a division by a checksum of its id, from 0 to ``parts`` - 1."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(parts))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    return find_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(3) == 1
+    model = learn_languages(docs, usable=~held_out)
+    found = identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the learned rules keep it.
+
+    The rules are learned from about 20,000 labelled documents.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    sample = labelled_sample(docs, read_table(spark, data_dir, "labels"), "quality", most=20_000)
+    return judge(docs, learn_from(sample)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
 def token_id_planes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids as compressed planes and describe each from what is read back."""
     path = run_folder(spark, "token_ids")
