@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.decontamination import find_benchmark_questions
 from tidemark.llm.id_planes import read_ids, write_ids
 from tidemark.llm.labels import labelled_sample
 from tidemark.llm.language import identify_languages, learn_languages
+from tidemark.llm.near_duplicates import group_near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.personal_data import find_personal_data
 from tidemark.llm.quality_rules import judge, learn_from
@@ -72,3 +74,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of every document, and whether it exceeds 512."""
     return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(), limit=512)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, by shingles of four words."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), width=4)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark question, with the question."""
+    docs, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return find_benchmark_questions(docs, benchmark)
