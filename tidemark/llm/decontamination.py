@@ -21,7 +21,7 @@ from tidemark.llm.texts import Words, id_and_text, slices, span_hashes, window_h
 from tidemark.session import prepare
 
 WIDTH = 5
-LEAST_PLAIN = 3  # windows with fewer words of their own are compared without placeholders
+LEAST_PLAIN = 3  # windows with fewer words of their own are compared only as they stand
 BLOCK_BYTES = 64 << 20
 NUMBER, NAME, UNIT = 1, 2, 3
 
@@ -55,6 +55,9 @@ class Templates:
         words = Words(column)
         keep = _KEPT[words.data]
         data = words.data[keep]
+        accented = np.flatnonzero(data[:-1] == 0xC3) + 1  # capitals from A with grave to thorn
+        capitals = accented[(data[accented] >= 0x80) & (data[accented] < 0x9F) & (data[accented] != 0x97)]
+        data[capitals] += 32
         at = np.concatenate([[0], np.cumsum(keep)])
         starts, ends = at[words.starts], at[words.ends]
         real = ends > starts
@@ -70,11 +73,16 @@ class Templates:
         self.types[(digits[ends] > digits[starts]) | np.isin(self.words, _NUMBERS)] = NUMBER
         plain = np.concatenate([[0], np.cumsum(self.types == 0)])
         n = max(0, len(starts) - WIDTH + 1)
+        self.owner = np.repeat(np.arange(len(column)), np.diff(self.first))
+        whole = np.flatnonzero(self.owner[:n] == self.owner[WIDTH - 1 :][:n])
+        self.needed = np.bincount(self.owner[whole], minlength=len(column))
         literal = window_hashes(self.words, WIDTH)
         typed = window_hashes(np.where(self.types > 0, self.types.astype(np.uint64), self.words), WIDTH)
-        self.windows = np.where(plain[WIDTH : WIDTH + n] - plain[:n] >= LEAST_PLAIN, typed, literal)
-        self.owner = np.repeat(np.arange(len(column)), np.diff(self.first))
-        self.whole = np.flatnonzero(self.owner[:n] == self.owner[WIDTH - 1 :][:n])
+        own = (plain[WIDTH : WIDTH + n] - plain[:n])[whole]
+        mixed = whole[(own >= LEAST_PLAIN) & (own < WIDTH)]
+        # Every window as it stands, so that other capitals don't matter, and those with placeholders.
+        self.places = np.concatenate([whole, mixed])
+        self.windows = np.concatenate([literal[whole], typed[mixed]])
 
 
 @dataclass
@@ -92,10 +100,10 @@ class Questions:
     @classmethod
     def of(cls, ids: list, texts: list[str]) -> Questions:
         own = Templates(pa.array(texts, pa.string()))
-        windows = own.windows[own.whole]
-        order = np.argsort(windows, kind="stable")
-        needed = np.bincount(own.owner[own.whole], minlength=len(ids))
-        return cls(np.array(ids, object), needed, windows[order], own.whole[order], own.words, own.types, own.owner)
+        order = np.argsort(own.windows, kind="stable")
+        return cls(
+            np.array(ids, object), own.needed, own.windows[order], own.places[order], own.words, own.types, own.owner
+        )
 
     def maybe(self) -> np.ndarray:
         """A table by the last 20 bits of a hash: whether any window has them."""
@@ -106,10 +114,10 @@ class Questions:
     def found_in(self, column: pa.Array, maybe: np.ndarray, share: float) -> list[tuple]:
         """(row, question, windows found, windows it has, whether values differ) of each question found."""
         own = Templates(column)
-        at = own.whole[maybe[own.windows[own.whole] & np.uint64((1 << 20) - 1)]]
-        low = np.searchsorted(self.hashes, own.windows[at], "left")
-        times = np.searchsorted(self.hashes, own.windows[at], "right") - low
-        there, here = self.places[ranges(low, times)], np.repeat(at, times)
+        likely = np.flatnonzero(maybe[own.windows & np.uint64((1 << 20) - 1)])
+        low = np.searchsorted(self.hashes, own.windows[likely], "left")
+        times = np.searchsorted(self.hashes, own.windows[likely], "right") - low
+        there, here = self.places[ranges(low, times)], np.repeat(own.places[likely], times)
         pair = own.owner[here] * len(self.ids) + self.owner[there]
         order = np.argsort(pair, kind="stable")
         out = []

@@ -27,6 +27,8 @@ from tidemark.session import materialize, prepare
 BANDS, BAND_ROWS = 32, 5  # two documents of similarity 0.8 miss each other once in 300,000 times
 SLICE_BYTES = 1 << 20
 BROADCAST_IDS = 500_000
+BLOCK_MEMBERS, BLOCK_SHINGLES = 400, 400_000
+TABLE_COLUMNS = 4096
 _U = np.uint64
 
 
@@ -106,8 +108,8 @@ def only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets share at least ``percent`` of their union."""
+def _full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``doc_id`` and the whole shingle set of the documents in ``ids``."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SLICE_BYTES):
@@ -115,10 +117,11 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> D
             values = _lists(np.concatenate(sets).view(np.int64), [len(s) for s in sets])
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), values], ["doc_id", "shingles"])
 
-    named = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-    sets = materialize(
-        id_and_text(only(docs, named)).mapInArrow(full_sets, "doc_id BIGINT, shingles ARRAY<BIGINT>"), "shingles"
-    )
+    return id_and_text(only(docs, ids)).mapInArrow(full_sets, "doc_id BIGINT, shingles ARRAY<BIGINT>")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets share at least ``percent`` of their union."""
     of = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = pairs.join(of("a"), "a").join(of("b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -126,6 +129,69 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> D
     return both.where(100 * shared >= percent * union).select("a", "b")
 
 
+def links_between(sets: list[np.ndarray], groups: list[int], percent: int) -> list[tuple[int, int]]:
+    """Links that join different groups, as places in ``sets``; none that others make needless.
+
+    All intersections are counted at once, by products of membership tables of some shingles each.
+    """
+    sizes = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, column = row[times[column] > 1], column[times[column] > 1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], np.unique(column[order], return_inverse=True)[1]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    edges = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else -1) + 1 + TABLE_COLUMNS, TABLE_COLUMNS))
+    for low, high in zip(edges[:-1], edges[1:]):
+        table = np.zeros((len(sets), TABLE_COLUMNS), np.float32)
+        table[row[low:high], column[low:high] % TABLE_COLUMNS] = 1
+        shared += table @ table.T
+    union = sizes[:, None] + sizes[None] - shared
+    known = np.array(groups)
+    near = np.triu((100 * shared >= percent * union) & (known[:, None] != known[None]), 1)
+    parent = {g: g for g in groups}
+
+    def top(g: int) -> int:
+        while parent[g] != g:
+            parent[g] = g = parent[parent[g]]
+        return g
+
+    out = []
+    for a, b in zip(*(x.tolist() for x in np.nonzero(near))):
+        if (x := top(groups[a])) != (y := top(groups[b])):
+            parent[x] = y
+            out.append((a, b))
+    return out
+
+
+def _links_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members (``band``, ``first_id``, ``component``) of one bucket in different groups.
+
+    A bucket is dealt into blocks of bounded size, and each two blocks meet in one task. So work is
+    spread however large a bucket is, and only links leave the task.
+    """
+    sized = members.groupBy("band").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    )
+    own = F.pmod(F.xxhash64("first_id", "band"), F.col("blocks")).cast("int")
+    dealt = members.join(sized, "band").withColumn("own", own)
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select(
+        "band", "first_id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    )
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, values = block.column("first_id").to_pylist(), block.column("shingles").combine_chunks()
+        flat, at = values.values.to_numpy(), values.offsets.to_numpy()
+        each = [flat[a:b] for a, b in zip(at[:-1], at[1:])]
+        links = links_between(each, block.column("component").to_pylist(), percent)
+        columns = [pa.array([ids[pair[k]] for pair in links], pa.int64()) for k in (0, 1)]
+        return pa.Table.from_arrays(columns, ["a", "b"])
+
+    named = sets.withColumnRenamed("doc_id", "first_id")
+    return dealt.join(named, "first_id").groupBy("band", "low", "high").applyInArrow(compare, "a BIGINT, b BIGINT")
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """For each row ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -147,7 +213,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     shared = materialize(banded.join(buckets.drop("n"), "band"), "buckets")
 
     pairs = shared.where("first_id > hub").select(F.col("hub").alias("a"), F.col("first_id").alias("b")).distinct()
-    links = materialize(_confirmed(docs, materialize(pairs, "pairs"), width, percent), "links")
+    members = materialize(shared.select(F.col("first_id").alias("doc_id")).distinct(), "members")
+    sets = materialize(_full_sets(docs, members, width), "shingles")
+    links = materialize(_confirmed(pairs, sets, percent), "links")
     groups = materialize(components(links), "groups")
 
     # Members of one bucket that are still in different groups.
@@ -155,14 +223,10 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         "band", "first_id", "hub", "n_shingles", F.coalesce("component", "first_id").alias("component")
     )
     apart = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = materialize(grouped.where("first_id > hub").join(apart.select("band"), "band"), "open")
-    left, right = open_members.alias("l"), open_members.alias("r")
-    sizes = 100 * F.least("l.n_shingles", "r.n_shingles") >= percent * F.greatest("l.n_shingles", "r.n_shingles")
-    more = left.join(right, F.expr("l.band = r.band AND l.first_id < r.first_id AND l.component != r.component") & sizes)
-    more = materialize(more.select(F.col("l.first_id").alias("a"), F.col("r.first_id").alias("b")).distinct(), "pairs")
+    apart = materialize(grouped.where("first_id > hub").join(apart.select("band"), "band"), "apart")
+    more = materialize(_links_in_buckets(apart, sets, percent), "links")
     if not more.isEmpty():
-        links = links.union(_confirmed(docs, more, width, percent))
-        groups = materialize(components(links), "groups")
+        groups = materialize(components(links.union(more)), "groups")
 
     named = materialize(
         classes.select("one", "two", "n_shingles", "first_id")

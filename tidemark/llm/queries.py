@@ -16,6 +16,8 @@ from tidemark.llm.packing import pack_documents
 from tidemark.llm.personal_data import find_personal_data
 from tidemark.llm.quality_rules import judge, learn_from
 from tidemark.llm.token_counts import count_tokens
+from tidemark.llm.toxicity import learn_toxicity, score_toxicity
+from tidemark.llm.word_model import score_texts
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
@@ -30,6 +32,18 @@ def fold(parts: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(parts))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score of every document, learned from about 20,000 labelled ones outside the held-out fourth."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(4) == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = learn_toxicity(labelled_sample(docs, labels, "toxic", most=20_000))
+    scored = score_toxicity(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     return find_personal_data(read_table(spark, data_dir, "documents"))
@@ -44,6 +58,15 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model finds every document, learned from six sevenths of them."""
+    held_out = fold(7) == 2
+    scored = score_texts(read_table(spark, data_dir, "documents"), usable=~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the learned rules keep it.
 
