@@ -57,52 +57,50 @@ class ToxicityModel:
     shift: float = 0.0
 
     def __post_init__(self):
-        self._table = np.zeros((LETTERS**3, len(self.landmarks)), np.float32)
+        table = np.zeros((LETTERS**3, len(self.landmarks)))
         letters, word, room = _letters_of(pa.array(self.landmarks, pa.string()))
         for at, code, weight in _subsequences(letters, room):
-            np.add.at(self._table, (code, word[at]), weight)
-        self._table /= np.maximum(np.sqrt((self._table**2).sum(axis=0)), 1e-9)
-        self._most = self._table.max(axis=1, initial=0)
+            np.add.at(table, (code, word[at]), weight)
+        table /= np.maximum(np.sqrt((table**2).sum(axis=0)), 1e-9)
+        # Few landmarks have a given subsequence, so only those are listed with it.
+        code, self._landmark = np.nonzero(table)
+        self._value = table[code, self._landmark]
+        self._times = np.bincount(code, minlength=len(table))
+        self._first = np.cumsum(self._times) - self._times
 
     def closeness(self, words: pa.Array) -> np.ndarray:
         """The kernel of each word with each landmark."""
         letters, word, room = _letters_of(words)
-        out, norm = np.zeros((len(words), len(self.landmarks)), np.float32), np.zeros(len(words))
+        norm, pairs, parts = np.zeros(len(words)), [np.zeros(0, np.int64)], [np.zeros(0)]
         for at, code, weight in _subsequences(letters, room):
-            if len(at):
-                owner = word[at]
-                first = np.flatnonzero(np.diff(owner, prepend=-1))
-                out[owner[first]] += weight * np.add.reduceat(self._table[code], first, axis=0)
-                norm += np.bincount(owner, minlength=len(words)) * weight**2
-        return np.minimum(out / np.sqrt(np.maximum(norm, 1e-9))[:, None], 1) ** SHARPNESS
-
-    def _noted(self, words: pa.Array) -> np.ndarray:
-        """The words that may come close enough to some landmark to count, by an upper bound."""
-        letters, word, room = _letters_of(words)
-        bound, norm = np.zeros(len(words)), np.zeros(len(words))
-        for at, code, weight in _subsequences(letters, room):
-            bound += np.bincount(word[at], self._most[code], len(words)) * weight
             norm += np.bincount(word[at], minlength=len(words)) * weight**2
-        return np.flatnonzero(bound >= 0.999 * LEAST ** (1 / SHARPNESS) * np.sqrt(norm))
+            hit = np.flatnonzero(self._times[code])
+            times = self._times[code[hit]]
+            entry = ranges(self._first[code[hit]], times)
+            pairs.append(np.repeat(word[at[hit]], times) * len(self.landmarks) + self._landmark[entry])
+            parts.append(self._value[entry] * weight)
+        size = len(words) * len(self.landmarks)
+        out = np.bincount(np.concatenate(pairs), np.concatenate(parts), size).reshape(len(words), -1)
+        return np.minimum(out / np.sqrt(np.maximum(norm, 1e-9))[:, None], 1) ** SHARPNESS
 
     def features(self, column: pa.Array) -> np.ndarray:
         """For each text the closest that any of its words comes to each landmark."""
         found = Words(column)
         words = found.strings().dictionary_encode()
-        near = np.zeros((len(words.dictionary), len(self.landmarks)), np.float32)
-        noted = self._noted(words.dictionary)
-        for k in range(0, len(noted), 20_000):
-            some = noted[k : k + 20_000]
-            near[some] = self.closeness(words.dictionary.take(pa.array(some)))
-        near[near < LEAST] = 0
-        word, landmark = np.nonzero(near)
-        times = np.bincount(word, minlength=len(near))
+        times, landmark, value = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        for k in range(0, len(words.dictionary), 10_000):
+            near = self.closeness(words.dictionary[k : k + 10_000])
+            word, close = np.nonzero(near >= LEAST)
+            times.append(np.bincount(word, minlength=len(near)))
+            landmark.append(close)
+            value.append(near[word, close])
+        times, landmark, value = map(np.concatenate, (times, landmark, value))
         which = words.indices.to_numpy()
         some = np.flatnonzero(times[which])
         entry = ranges((np.cumsum(times) - times)[which[some]], times[which[some]])
         owner = np.repeat(np.repeat(np.arange(len(column)), np.diff(found.first))[some], times[which[some]])
         out = np.zeros((len(column), len(self.landmarks)), np.float32)
-        np.maximum.at(out.reshape(-1), owner * out.shape[1] + landmark[entry], near[word, landmark][entry])
+        np.maximum.at(out.reshape(-1), owner * out.shape[1] + landmark[entry], value[entry])
         return out
 
     def learn(self, features: np.ndarray, toxic: np.ndarray) -> None:
