@@ -19,12 +19,21 @@ from pyspark.sql import SparkSession
 from tidemark.session import prepare
 
 
+def _value(text: str) -> object:
+    """``true`` and ``false``, whole and decimal numbers by their type; anything else as text."""
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
+
+
 def _params(pairs: list[str]) -> dict[str, object]:
-    out: dict[str, object] = {}
-    for p in pairs:
-        name, _, value = p.partition("=")
-        out[name] = int(value) if value.lstrip("-").isdigit() else value
-    return out
+    split = (p.partition("=") for p in pairs)
+    return {name: _value(value) for name, _, value in split}
 
 
 def main(argv: list[str] | None = None) -> int:

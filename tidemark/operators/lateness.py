@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from tidemark.operators.scan import DEFAULT_BUCKET_WIDTH, Running, ordered_scan
 
 
+# Rows that one task of the scan without keys sorts; its second level keeps the number of buckets small.
+KEYLESS_BUCKET_WIDTH = 1 << 16
+
+
 def window_end_micros(event_micros: Column, window_micros: int) -> Column:
     """End of the epoch-aligned half-open window holding ``event_micros``."""
     return event_micros - F.pmod(event_micros, F.lit(window_micros)) + F.lit(window_micros)
@@ -44,7 +48,7 @@ def mark_late(
         order,
         [Running("_tm_prior_max", "max", F.col("_tm_event"))],
         inclusive=False,
-        bucket_width=bucket_width,
+        bucket_width=min(bucket_width, KEYLESS_BUCKET_WIDTH),
     )
     prior = F.col("_tm_prior_max") if earlier_max is None else F.greatest(F.col("_tm_prior_max"), earlier_max)
     late = F.coalesce(window_end_micros(F.col("_tm_event"), window_micros) <= prior, F.lit(False))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import percent_change, percent_change_ieee
 from tidemark.operators.lateness import mark_late, ts_micros
 from tidemark.operators.scan import DEFAULT_BUCKET_WIDTH, Running, ordered_scan
-from tidemark.session import materialize
 
 MINUTE = 60 * 1_000_000
 FIVE_MINUTES = 5 * MINUTE
@@ -145,9 +144,8 @@ def large_moves_per_trade(
     running max starts at 0 in each window, so a trade before any positive price
     in its window reports a -100 % change with NULL time.
     """
-    # The kept trades feed three branches; write them once rather than run the
-    # late rule three times.
-    kept = materialize(drop_late(trades, window_micros, bucket_width), "kept_trades")
+    # All branches below read the same few columns, so Spark runs the late rule's shuffle once.
+    kept = drop_late(trades.select("seq", "stock", "ts", "price"), window_micros, bucket_width)
     kept = kept.withColumn("_tm_ws", F.window("ts", _interval(window_micros)).start)
     positive = F.when(F.col("price") > 0, F.col("price"))
     saved = kept.groupBy("stock", "_tm_ws").agg(F.max(positive).alias("_tm_wmax"))
@@ -189,8 +187,9 @@ def dedupe(trades: DataFrame) -> DataFrame:
     struct minimum, i.e. the smallest ``seq``.
     """
     first = trades.groupBy("stock", "ts", "price", "volume").agg(
-        F.min(F.struct("seq", "arrival_ts")).alias("_tm_first")
+        F.min(F.struct("seq", "arrival_ts", F.col("price").alias("own_price"))).alias("_tm_first")
     )
+    # Grouping makes -0.0 and 0.0 one value, so the price comes from the row itself.
     return first.select(
-        F.col("_tm_first.seq").alias("seq"), "stock", "ts", "price", "volume", F.col("_tm_first.arrival_ts").alias("arrival_ts")
+        F.col("_tm_first.seq").alias("seq"), "stock", "ts", F.col("_tm_first.own_price").alias("price"), "volume", F.col("_tm_first.arrival_ts").alias("arrival_ts")
     )

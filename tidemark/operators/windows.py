@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import DEFAULT_BUCKET_WIDTH, Running, ordered_scan
-from tidemark.session import materialize
 
 
 def windowed_totals(
@@ -109,9 +108,6 @@ def session_totals(
         F.count(F.lit(1)).alias("_tm_rows"),
         F.sum(F.col(value).cast("bigint")).alias("_tm_sum"),
     )
-    # The scans below read the cells four times; write them once instead of
-    # aggregating every row four times.
-    cells = materialize(cells, "session_cells")
     cells = ordered_scan(
         cells, keys, "_tm_cell", [Running("_tm_prev_hi", "max", F.col("_tm_hi"))], inclusive=False, bucket_width=bucket_width
     )

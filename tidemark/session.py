@@ -10,12 +10,14 @@ import zipfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for date and window arithmetic, adaptive
-# execution for runtime broadcast choice, partition coalescing and skew splits.
+# execution for runtime broadcast choice, partition coalescing and skew splits,
+# and Arrow batches that stay small with long texts.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,7 +6,7 @@ micro-batch id), so a retried task or a replayed micro-batch never duplicates ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,15 +22,20 @@ def declare_csv_table(spark: SparkSession, name: str, schema_ddl: str, path: str
     """
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW {name} ({schema_ddl}) USING csv "
-        f"OPTIONS (path '{path}', header 'false', mode 'FAILFAST')"
+        f"OPTIONS (path '{path}', header 'false', mode 'FAILFAST', "
+        "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"
     )
 
 
 def insert_into_csv_table(spark: SparkSession, df: DataFrame, name: str, schema_ddl: str, path: str) -> None:
-    """Cast ``df`` to the table's columns and insert it into the declared CSV table at ``path``."""
+    """Cast ``df`` to the table's columns and store it as the declared CSV table at ``path``.
+
+    Blanks around values are kept, and a repeated run replaces the rows of the last one.
+    """
     schema = spark.createDataFrame([], schema_ddl).schema
     cast = df.select(*[F.col(df.columns[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
-    cast.write.mode("append").option("header", "false").csv(path)
+    keep_blanks = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    cast.write.mode("overwrite").options(header="false", **keep_blanks).csv(path)
     declare_csv_table(spark, name, schema_ddl, path)
 
 
@@ -57,14 +62,9 @@ def upsert_batch(batch: DataFrame, batch_id: int, path: str, label: str | None =
 def read_update_table(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The current rows of an update table: for each key, the row of the latest batch."""
     history = spark.read.parquet(path)
-    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
-    # Keys are whole result rows (a word, a stock window), so each window holds one
-    # key's few updates; the shuffle spreads keys over all tasks.
-    return (
-        history.withColumn("_tm_rank", F.row_number().over(latest))
-        .where(F.col("_tm_rank") == 1)
-        .drop("_tm_rank", BATCH_COL)
-    )
+    row = F.struct(*[c for c in history.columns if c != BATCH_COL])
+    latest = history.groupBy(*keys).agg(F.max_by(row, BATCH_COL).alias("_tm_row"))
+    return latest.select("_tm_row.*")
 
 
 def read_text_lines(spark: SparkSession, path: str, name: str = "line") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -72,6 +72,12 @@ def ingest_lines(
     return _run(writer, trigger, interval)
 
 
+def _whole(value: str) -> list[Column]:
+    """``value`` without nulls, and whether it is there: pandas turns whole numbers with nulls into doubles,
+    which are not exact beyond 2^53."""
+    return [F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias("value"), F.col(value).isNotNull().alias("present")]
+
+
 def count_batches_stream(
     spark: SparkSession,
     source: str,
@@ -91,7 +97,7 @@ def count_batches_stream(
     checkpoint, so a stop in the middle of a batch loses and repeats nothing.
     """
     use_rocksdb_state(spark)
-    pairs = read_stream(spark, source, "number_pairs", files_per_trigger).select("seq", "key", "value")
+    pairs = read_stream(spark, source, "number_pairs", files_per_trigger).select("seq", "key", *_whole("value"))
     batches = pairs.groupBy("key").transformWithStateInPandas(
         statefulProcessor=CountBatches(size, members),
         outputStructType=MEMBERS_OUTPUT if members else BATCH_OUTPUT,
@@ -123,7 +129,7 @@ def count_trigger_stream(
     (``table="purchases", key="month", value="amount"``).
     """
     use_rocksdb_state(spark)
-    rows = read_stream(spark, source, table).select("seq", F.col(key).alias("key"), F.col(value).alias("value"))
+    rows = read_stream(spark, source, table).select("seq", F.col(key).alias("key"), *_whole(value))
     key_type = rows.schema["key"].dataType.simpleString()
     fired = rows.groupBy("key").transformWithStateInPandas(
         statefulProcessor=CountTrigger(every),
@@ -508,7 +514,7 @@ def window_join_stream(
 
 
 def raw_count_batches_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, size: int = 10, trigger: str = "available", **kw
+    spark: SparkSession, source: str, output: str, checkpoint: str, size: int = 10, trigger: str = "available"
 ) -> StreamingQuery:
     """Landing lines to batch-sum text lines: strict parse of the pairs feed (bad lines to
     ``output/quarantine``), then count batches over the parsed stream."""
@@ -521,7 +527,7 @@ def raw_count_batches_stream(
 
 
 def raw_minute_report_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available", **kw
+    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available"
 ) -> StreamingQuery:
     """Landing lines to the one-minute report and alerts: strict parse of the trades feed
     (bad lines to ``output/quarantine``), then the exact-lateness report and alert
@@ -592,7 +598,7 @@ def late_split_stream(
 
 
 def exact_minute_report_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available", **kw
+    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available"
 ) -> StreamingQuery:
     """The one-minute report stream with the exact late-trade rule: late trades go to
     ``output/late``; the report (table and lines) over the kept trades to ``output/report``."""
@@ -601,12 +607,14 @@ def exact_minute_report_stream(
 
 
 def exact_large_moves_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available", **kw
+    spark: SparkSession, source: str, output: str, checkpoint: str, threshold: float = 5.0, trigger: str = "available"
 ) -> StreamingQuery:
     """Large-move alerts with the exact late rule on five-minute windows: late trades to
     ``output/late``, alerts (table and lines) over the kept trades to ``output/alerts``."""
     late_split_stream(spark, source, output, f"{checkpoint}/late", window_micros=5 * MINUTE, trigger=trigger)
-    return large_moves_stream(spark, f"{output}/kept", f"{output}/alerts", f"{checkpoint}/alerts", trigger=trigger)
+    return large_moves_stream(
+        spark, f"{output}/kept", f"{output}/alerts", f"{checkpoint}/alerts", threshold=threshold, trigger=trigger
+    )
 
 
 def latest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:

@@ -28,14 +28,14 @@ class OutOfOrderError(ValueError):
 
 def _in_order(rows: pd.DataFrame, last_seq, key) -> pd.DataFrame:
     """Sort this micro-batch's rows by seq, check they follow the key's last seen seq,
-    record the new last seq and drop NULL values."""
+    record the new last seq and drop rows without a value."""
     rows = rows.sort_values("seq")
     if len(rows):
         first, last = int(rows["seq"].iloc[0]), int(rows["seq"].iloc[-1])
         if last_seq.exists() and first <= last_seq.get()[0]:
             raise OutOfOrderError(f"key {key[0]}: seq {first} arrived after seq {last_seq.get()[0]}")
         last_seq.update((last,))
-    return rows[rows["value"].notna()]
+    return rows[rows["present"]]
 
 
 class CountBatches(StatefulProcessor):
