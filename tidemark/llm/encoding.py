@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tidemark.llm.pretokens import Pieces
 from tidemark.llm.texts import slices
 
-CACHED_PIECES = 300_000
+CACHED_PIECES = 100_000
 CACHED_BYTES = 64
 
 

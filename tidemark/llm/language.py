@@ -164,24 +164,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         return kept.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
 
-    @F.arrow_udf("lang STRING, score DOUBLE")
-    def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = np.array(model.languages, object)
-        for column in texts:
-            best, share = [], []
-            for part in slices([pa.RecordBatch.from_arrays([column.fill_null("")], ["text"])]):
-                bits = model.code_lengths(part.column("text"))
-                first = bits.argmin(axis=0)
-                best.append(names[first])
-                share.append(1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0))
-            columns = [pa.array(np.concatenate(best), pa.string()), pa.array(np.concatenate(share))]
-            yield pa.StructArray.from_arrays(columns, ["lang", "score"])
+    names = kept.columns
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema] + ["lang_pred STRING", "lang_score DOUBLE"]
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages = np.array(model.languages, object)
+        for part in slices(batches):
+            bits = model.code_lengths(part.column("text").fill_null(""))
+            letters = part.column("_letter").to_numpy(zero_copy_only=False)
+            best = np.where(letters, languages[bits.argmin(axis=0)], UNDETERMINED)
+            share = 1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0)
+            columns = [part.column(c) for c in names] + [pa.array(best, pa.string()), pa.array(np.where(letters, share, 0.0))]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "lang_pred", "lang_score"])
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = kept.withColumn("_found", identify("text"))
-    return found.withColumns(
-        {
-            "lang_pred": F.when(has_letter, F.col("_found.lang")).otherwise(UNDETERMINED),
-            "lang_score": F.when(has_letter, F.col("_found.score")).otherwise(0.0),
-        }
-    ).drop("_found")
+    return kept.withColumn("_letter", has_letter).mapInArrow(identify, ", ".join(fields))

@@ -84,12 +84,12 @@ def _look_alikes() -> dict[str, str]:
 LOOK_ALIKES = _look_alikes()
 _DIGITS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789"))
 _WORD = f"(?:{'|'.join(_DIGITS)})"
-_ODD = re.compile(f"[{re.escape(''.join(LOOK_ALIKES))}]")
+_BEYOND_LATIN = re.compile("[\u0370-\U0010ffff]")
 # Digits are read from words only where at least seven follow each other.
-_SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_WORD}(?:[ -]+{_WORD}){{6,}}\b", re.IGNORECASE)
+_SPELLED = re.compile(rf"(?:\bplus[ -]+)?\b{_WORD}(?:[ -]+{_WORD}){{6,}}\b", re.IGNORECASE)
+_TWO_SPELLED = re.compile(rf"[eorxn][ -]+{_WORD}[ -]+{_WORD}\b", re.IGNORECASE)
 _SPELLED_PART = re.compile(rf"plus[ -]+|{_WORD}(?:[ -]+(?={_WORD}))?", re.IGNORECASE)
-_AT = re.compile(r"[ \t]*[\[({<][ \t]*at[ \t]*[\])}>][ \t]*", re.IGNORECASE)
-_DOT = re.compile(r"[ \t]*[\[({<][ \t]*dot[ \t]*[\])}>][ \t]*", re.IGNORECASE)
+_BRACKETED = re.compile(r"[\[({<][ \t]*(at|dot)[ \t]*[\])}>][ \t]*", re.IGNORECASE)
 # Without brackets, "at" counts only in "name at host dot end".
 _BARE = re.compile(r"(?<=[A-Za-z0-9_%+-]) at (?=[A-Za-z0-9-]+(?: dot [A-Za-z0-9-]+)+\b)", re.IGNORECASE)
 _BARE_DOT = re.compile(r" dot (?=[A-Za-z0-9])", re.IGNORECASE)
@@ -98,15 +98,18 @@ _BARE_DOT = re.compile(r" dot (?=[A-Za-z0-9])", re.IGNORECASE)
 def _rewrites(text: str) -> list[tuple[int, int, str]]:
     """What the transducer replaces: start, end and the new character, in order and apart."""
     found = []
-    if not text.isascii():
-        found += [(m.start(), m.end(), LOOK_ALIKES[m[0]]) for m in _ODD.finditer(text)]
-    for run in _SPELLED.finditer(text):
+    if not text.isascii() and _BEYOND_LATIN.search(text) and (odd := LOOK_ALIKES.keys() & set(text)):
+        found += [(i, i + 1, LOOK_ALIKES[c]) for i, c in enumerate(text) if c in odd]
+    for run in _SPELLED.finditer(text) if _TWO_SPELLED.search(text) else ():
         for m in _SPELLED_PART.finditer(text, run.start(), run.end()):
             word = m[0].strip(" -").lower()
             found.append((m.start(), m.end(), _DIGITS.get(word, "+")))
-    found += [(m.start(), m.end(), "@") for m in _AT.finditer(text)]
-    found += [(m.start(), m.end(), ".") for m in _DOT.finditer(text)]
-    if bare := [(m.start(), m.end(), "@") for m in _BARE.finditer(text)]:
+    for m in _BRACKETED.finditer(text):
+        start = m.start()
+        while start and text[start - 1] in " \t":
+            start -= 1
+        found.append((start, m.end(), "@" if m[1].lower() == "at" else "."))
+    if _BARE_DOT.search(text) and (bare := [(m.start(), m.end(), "@") for m in _BARE.finditer(text)]):
         found += bare + [(m.start(), m.end(), ".") for m in _BARE_DOT.finditer(text)]
     found.sort()
     apart: list[tuple[int, int, str]] = []

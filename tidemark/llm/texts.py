@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # The six ASCII characters that separate words.
 _SEPARATORS = [9, 10, 11, 12, 13, 32]
@@ -27,7 +27,10 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds at most ``limit`` bytes of text, or one row."""
+    """Cut record batches so that each holds at most ``limit`` bytes of text, or one row.
+
+    After the last one, Arrow's spare memory goes back to the system, since Python workers live on.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -38,6 +41,7 @@ def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             last = max(first + 1, int(np.searchsorted(total, before + limit, "right")))
             yield batch.slice(first, last - first)
             first = last
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
