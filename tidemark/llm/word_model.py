@@ -56,8 +56,9 @@ def _spelled(words: pa.Array, symbol_of: np.ndarray, bits: int = 6) -> tuple[np.
 
 @dataclass
 class Spelling:
-    """The bits that a character costs after three others (``seen`` codes), or by shorter contexts."""
+    """What a character costs after those before it. Counts of the longest contexts are listed for the ``seen`` codes only."""
 
+    seen: np.ndarray
     symbol_of: np.ndarray
     own_bits: np.ndarray  # what a byte costs beyond its symbol
     weights: np.ndarray  # by context frequency: of no context at all, of none, one, two and three characters
@@ -67,10 +68,14 @@ class Spelling:
     def chances(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What each order gives for the codes, and the frequency bucket of their contexts."""
         each = [np.full(len(codes), 1 / SYMBOLS)]
-        for order in range(ORDERS + 1):
-            size = SYMBOLS ** (order + 1)
-            part = codes % size
+        for order in range(ORDERS):
+            part = codes % SYMBOLS ** (order + 1)
             each.append(self.counts[order][part] / np.maximum(self.totals[order][part // SYMBOLS], 1))
+        times = np.zeros(len(codes))
+        if len(self.seen):
+            place = np.minimum(np.searchsorted(self.seen, codes), len(self.seen) - 1)
+            times = np.where(self.seen[place] == codes, self.counts[ORDERS][place], 0)
+        each.append(times / np.maximum(self.totals[ORDERS][codes // SYMBOLS], 1))
         bucket = np.log2(self.totals[ORDERS][codes // SYMBOLS] + 1).astype(np.int64)
         return np.stack(each), np.minimum(bucket, BUCKETS - 1)
 
@@ -119,11 +124,15 @@ def _learn_spelling(words: DataFrame) -> Spelling:
     own_bits = np.where(symbol_of == SYMBOLS - 1, np.log2((symbol_of == SYMBOLS - 1).sum()), 0.0)
     codes = sum(symbol_of[(raw >> 8 * back) & 255] << 6 * back for back in range(ORDERS + 1))
 
+    seen, which = np.unique(codes, return_inverse=True)
+
     def tables(of: np.ndarray) -> tuple[list, list]:
-        counts = [np.bincount(codes % SYMBOLS ** (k + 1), of, SYMBOLS ** (k + 1)) for k in range(ORDERS + 1)]
-        return counts, [c.reshape(-1, SYMBOLS).sum(axis=1) for c in counts]
+        counts = [np.bincount(codes % SYMBOLS ** (k + 1), of, SYMBOLS ** (k + 1)) for k in range(ORDERS)]
+        totals = [c.reshape(-1, SYMBOLS).sum(axis=1) for c in counts]
+        longest = np.bincount(which, of, len(seen))
+        return [*counts, longest], [*totals, np.bincount(seen // SYMBOLS, longest, SYMBOLS**ORDERS)]
 
-    model = Spelling(symbol_of, own_bits, np.zeros((BUCKETS, ORDERS + 2)), *tables(n - held))
+    model = Spelling(seen, symbol_of, own_bits, np.zeros((BUCKETS, ORDERS + 2)), *tables(n - held))
     each, bucket = model.chances(codes)
     for b in range(BUCKETS):
         model.weights[b] = mixture_weights(each[:, bucket == b], held[bucket == b])
