@@ -1,12 +1,13 @@
-"""Score texts by a language model of words and their spelling, smoothed by deleted interpolation.
+"""Score texts by a language model of words after words, smoothed by deleted interpolation.
 
-A word's probability mixes how often it occurs with how it is spelled. Spelling is a model of
-character n-grams: relative frequencies after zero to three characters are mixed, with weights that
-depend on how often the longest context was seen. All weights are learned by expectation-maximisation
-on counts of documents that the frequencies leave out; afterwards all training documents count.
+A word's chance mixes how often it follows the word before it, how often it occurs at all, and an equal
+share for each known word and one for an unknown word. How much the word before counts depends on how
+frequent it is. All weights are learned by expectation-maximisation on counts of documents that the
+frequencies leave out; afterwards all training documents count.
 
-Counts are kept for every word. The commonest words, at most ``COMMON`` by construction, are sent to all
-executors; the others are joined with the documents that use them.
+Single words are all counted. The commonest ones, at most ``COMMON`` by construction, are sent to all
+executors, and so are the pairs of them that are as common; the other words are joined with the
+documents that use them. What rarer pairs take of a word's followers is given to single frequencies.
 """
 
 from __future__ import annotations
@@ -22,69 +23,36 @@ from pyspark.sql import functions as F
 from tidemark.llm.texts import Words, id_and_text, slices
 from tidemark.session import materialize, prepare
 
-SYMBOLS = 64
-ORDERS = 3
-BUCKETS = 24  # of context frequency, by powers of two
 COMMON = 1 << 20
+END = 1  # stands for the end of a text among the hashes of words
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 
-
-def _distinct_words(column: pa.Array) -> tuple[Words, np.ndarray, pa.Array, np.ndarray]:
-    """The texts' words, the number of each among the distinct ones, those in lower case, and their hashes."""
+def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' words in lower case, an end after each text, and where each text begins."""
     words = Words(column)
-    words.data = _LOWER[words.data]
-    coded = words.strings().dictionary_encode()
-    which = coded.indices.to_numpy()
-    hashes = np.zeros(len(coded.dictionary), np.uint64)
-    hashes[which] = words.hashes()
-    return words, which, coded.dictionary, hashes.view(np.int64)
-
-
-def _spelled(words: pa.Array, symbol_of: np.ndarray, bits: int = 6) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' bytes with a blank after each; each of them with the three before it in its word, as a
-    number of ``bits`` bits a symbol; and the word that it belongs to."""
-    data = np.frombuffer("".join(f"{w} " for w in words.to_pylist()).encode(), np.uint8)
-    symbols = symbol_of[data].astype(np.int64)
-    word = np.repeat(np.arange(len(words)), np.diff(np.flatnonzero(data == 32), prepend=-1))
-    codes = symbols.copy()
-    for back in range(1, ORDERS + 1):
-        codes[back:] += np.where(word[back:] == word[:-back], symbols[:-back], 0) << bits * back
-    return data, codes, word
+    at = words.first + np.arange(len(words.first))
+    tokens, is_word = np.full(at[-1], END, np.int64), np.ones(at[-1], bool)
+    is_word[at[1:] - 1] = False
+    tokens[is_word] = words.hashes(fold=True).view(np.int64)
+    return tokens, at
 
 
-@dataclass
-class Spelling:
-    """What a character costs after those before it. Counts of the longest contexts are listed for the ``seen`` codes only."""
-
-    seen: np.ndarray
-    symbol_of: np.ndarray
-    own_bits: np.ndarray  # what a byte costs beyond its symbol
-    weights: np.ndarray  # by context frequency: of no context at all, of none, one, two and three characters
-    counts: list[np.ndarray]  # by order, of contexts and the symbol after them
-    totals: list[np.ndarray]
-
-    def chances(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What each order gives for the codes, and the frequency bucket of their contexts."""
-        each = [np.full(len(codes), 1 / SYMBOLS)]
-        for order in range(ORDERS):
-            part = codes % SYMBOLS ** (order + 1)
-            each.append(self.counts[order][part] / np.maximum(self.totals[order][part // SYMBOLS], 1))
-        times = np.zeros(len(codes))
-        if len(self.seen):
-            place = np.minimum(np.searchsorted(self.seen, codes), len(self.seen) - 1)
-            times = np.where(self.seen[place] == codes, self.counts[ORDERS][place], 0)
-        each.append(times / np.maximum(self.totals[ORDERS][codes // SYMBOLS], 1))
-        bucket = np.log2(self.totals[ORDERS][codes // SYMBOLS] + 1).astype(np.int64)
-        return np.stack(each), np.minimum(bucket, BUCKETS - 1)
-
-    def word_bits(self, words: pa.Array) -> np.ndarray:
-        data, codes, word = _spelled(words, self.symbol_of)
-        distinct, which = np.unique(codes, return_inverse=True)
-        each, bucket = self.chances(distinct)
-        bits = -np.log2((self.weights[bucket].T * each).sum(axis=0))
-        return np.bincount(word, bits[which] + self.own_bits[data], len(words))
+def _places(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each value stands in a sorted list, or -1."""
+    if not len(known):
+        return np.full(len(values), -1)
+    place = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return np.where(known[place] == values, place, -1)
+
+
+def _pairs(tokens: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's place among the known words, that of the one before it, and the number of such a pair or -1.
+
+    An end stands before the first word of a text.
+    """
+    own = _places(tokens, known)
+    before = np.roll(own, 1)
+    return own, before, np.where((own >= 0) & (before >= 0), before * COMMON + own, -1)
 
 
 def mixture_weights(chances: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -96,48 +64,42 @@ def mixture_weights(chances: np.ndarray, counts: np.ndarray, rounds: int = 50) -
     return 0.999 * weights + 0.001 / len(weights)
 
 
-def _learn_spelling(words: DataFrame) -> Spelling:
-    """From ``word``, ``n`` and ``held`` (the part of ``n`` in documents that are left out at first).
+@dataclass
+class Followers:
+    """What the word before changes: ``after[h]`` is added to the logarithm of any word after h, ``more`` to those of common pairs."""
+
+    pairs: np.ndarray
+    more: np.ndarray
+    after: np.ndarray
+
 
-    Each word counts once, since spelling matters for new words, not for frequent ones; those that occur
-    only in documents left out are the ones to predict.
+def learn_followers(pairs: np.ndarray, n: np.ndarray, held: np.ndarray, words: np.ndarray, words_held: np.ndarray, single) -> Followers:
+    """From sorted common pairs and common words, each with all counts and those of the documents left out at first.
+
+    ``single`` gives the chance of a word by itself from its count.
     """
-    ending = np.arange(256)
-    ending[32] = 0  # a blank ends a word, and nothing stands before it
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, codes, word = _spelled(batch.column("word"), ending, bits=8)
-            distinct, which = np.unique(codes, return_inverse=True)
-            sums = [np.bincount(which, batch.column(c).to_numpy()[word], len(distinct)).astype(np.int64) for c in ("n", "held")]
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), *map(pa.array, sums)], ["code", "n", "held"])
-
-    once = words.select("word", F.lit(1).cast("long").alias("n"), (F.col("n") == F.col("held")).cast("long").alias("held"))
-    counted = once.mapInArrow(count, "code BIGINT, n BIGINT, held BIGINT")
-    table = counted.groupBy("code").agg(F.sum("n").alias("n"), F.sum("held").alias("held")).toPandas()
-    raw, n, held = (table[c].to_numpy(np.int64) for c in ("code", "n", "held"))
-    often = np.bincount(raw & 255, n, 256)
-    order = [b for b in np.argsort(-often, kind="stable") if b]
-    symbol_of = np.full(256, SYMBOLS - 1)
-    symbol_of[order[: SYMBOLS - 2]] = np.arange(1, SYMBOLS - 1)
-    symbol_of[[0, 32]] = 0
-    own_bits = np.where(symbol_of == SYMBOLS - 1, np.log2((symbol_of == SYMBOLS - 1).sum()), 0.0)
-    codes = sum(symbol_of[(raw >> 8 * back) & 255] << 6 * back for back in range(ORDERS + 1))
-
-    seen, which = np.unique(codes, return_inverse=True)
-
-    def tables(of: np.ndarray) -> tuple[list, list]:
-        counts = [np.bincount(codes % SYMBOLS ** (k + 1), of, SYMBOLS ** (k + 1)) for k in range(ORDERS)]
-        totals = [c.reshape(-1, SYMBOLS).sum(axis=1) for c in counts]
-        longest = np.bincount(which, of, len(seen))
-        return [*counts, longest], [*totals, np.bincount(seen // SYMBOLS, longest, SYMBOLS**ORDERS)]
-
-    model = Spelling(seen, symbol_of, own_bits, np.zeros((BUCKETS, ORDERS + 2)), *tables(n - held))
-    each, bucket = model.chances(codes)
-    for b in range(BUCKETS):
-        model.weights[b] = mixture_weights(each[:, bucket == b], held[bucket == b])
-    model.counts, model.totals = tables(n)
-    return model
+    before, after = np.divmod(pairs, COMMON)
+    size = len(words)
+
+    def shares(of_pairs: np.ndarray, of_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of all that follows a word: the pairs' shares, and what is left for pairs that aren't listed."""
+        share = of_pairs / np.maximum(of_words[before], 1)
+        return share, np.maximum(1 - np.bincount(before, share, size), 0)
+
+    bucket = np.log2(np.maximum(words, 1)).astype(np.int64)
+    share, left = shares(n - held, words - words_held)
+    alone = single(words)[after]
+    unlisted = np.maximum(words_held - np.bincount(before, held, size), 0)
+    chances = np.stack([np.concatenate([share + left[before] * alone, left]), np.concatenate([alone, np.ones(size)])])
+    counts, of = np.concatenate([held, unlisted]), np.concatenate([bucket[before], bucket])
+    weights = np.zeros(bucket.max(initial=0) + 1)
+    for b in np.unique(bucket):
+        weights[b] = mixture_weights(chances[:, of == b], counts[of == b])[0]
+
+    share, left = shares(n, words)
+    back = 1 - weights[bucket] * (1 - left)
+    more = np.log10(1 + weights[bucket[before]] * share / (back[before] * alone))
+    return Followers(pairs, more, np.log10(back))
 
 
 def score_texts(docs: DataFrame, usable: Column) -> DataFrame:
@@ -146,75 +108,76 @@ def score_texts(docs: DataFrame, usable: Column) -> DataFrame:
     Tokens are a text's words in lower case (A-Z only) and one end. ``base_score`` sums the logarithms (base 10) of add-one
     word frequencies, ``score`` those of the model; ``n_known`` counts tokens that training texts have, and
     ``train_tokens`` all of these texts' tokens. A null or empty text has only its end. Repeated rows
-    and rows without an id each get their row. Without usable rows every word is spelled by chance.
+    and rows without an id each get their row. Without usable rows all scores are 0.
     """
     prepare(docs.sparkSession)
+    broadcast = docs.sparkSession.sparkContext.broadcast
     rows = id_and_text(docs, usable.alias("usable")).withColumn("row", F.monotonically_increasing_id())
+    training = rows.where("usable").select("text", (F.pmod(F.xxhash64("doc_id", "text"), F.lit(10)) == 0).alias("held"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            for held in (False, True):
-                own = part.filter(pa.array(part.column("held").to_numpy(zero_copy_only=False) == held))
-                _, which, words, hashes = _distinct_words(own.column("text"))
-                n = np.bincount(which, minlength=len(words))
-                columns = [pa.array(hashes), words.cast(pa.string()), pa.array(n), pa.array(n * held)]
-                yield pa.RecordBatch.from_arrays(columns, ["hash", "word", "n", "held"])
+    def counted(keys_of, name: str) -> DataFrame:
+        """How often training texts have each key, and how often those have it that are left out at first."""
 
-    training = rows.where("usable").select("text", (F.pmod(F.xxhash64("doc_id", "text"), F.lit(10)) == 0).alias("held"))
-    counted = training.mapInArrow(count, "hash BIGINT, word STRING, n BIGINT, held BIGINT")
-    words = counted.groupBy("hash").agg(F.any_value("word").alias("word"), F.sum("n").alias("n"), F.sum("held").alias("held"))
-    words = materialize(words, "words")
-    ends = training.count()
-    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total, kinds = n_words + ends, distinct + (ends > 0)
-    spelling = _learn_spelling(words)
-    share = _word_share(words, spelling, total)
-
-    # No more than COMMON words can each make up this share of all tokens.
-    least = total / COMMON
-    table = words.where(F.col("n") > least).select("hash", "n").toPandas().sort_values("hash")
-    shared = docs.sparkSession.sparkContext.broadcast((table["hash"].to_numpy(), table["n"].to_numpy(), spelling))
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches):
+                tokens, at = _tokens(part.column("text"))
+                keys, held = keys_of(tokens), np.repeat(part.column("held").to_numpy(zero_copy_only=False), np.diff(at))
+                distinct, which = np.unique(keys, return_inverse=True)
+                n, n_held = np.bincount(which, minlength=len(distinct)), np.bincount(which[held], minlength=len(distinct))
+                yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n), pa.array(n_held)], [name, "n", "held"])
+
+        each = training.mapInArrow(count, f"{name} BIGINT, n BIGINT, held BIGINT")
+        return each.groupBy(name).agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
 
-    def logs(n, bits):
-        """Base and model logarithms of words seen n times that take so many bits to spell."""
-        return np.log10((n + 1) / (total + kinds + 1)), np.log10(share * n / max(total, 1) + (1 - share) * np.exp2(-bits))
+    words = materialize(counted(lambda tokens: tokens, "hash"), "words")
+    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    share = _word_share(words, total, kinds)
 
-    end_logs = logs(ends, -np.log2(max(ends, 1) / max(total, 1)))
+    # No more than COMMON words or pairs can each make up this share of all tokens.
+    least = total / COMMON
+    table = words.where(F.col("n") > least).toPandas().sort_values("hash")
+    known, times, held = (table[c].to_numpy(np.int64) for c in ("hash", "n", "held"))
+    sent = broadcast(known)
+    pairs = counted(lambda tokens: _pairs(tokens, sent.value)[2], "pair").where((F.col("n") > least) & (F.col("pair") >= 0))
+    table = pairs.toPandas().sort_values("pair")
+    single = lambda n: share * n / max(total, 1) + (1 - share) / (kinds + 1)
+    followers = learn_followers(*(table[c].to_numpy(np.int64) for c in ("pair", "n", "held")), times, held, single)
+    model = broadcast((np.log10((times + 1) / (total + kinds + 1)), np.log10(single(times)), followers))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times, spell = shared.value
+        base, alone, follow = model.value
         for part in slices(batches):
-            found, which, words, hashes = _distinct_words(part.column("text"))
-            place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            common = known[place] == hashes if len(known) else np.zeros(len(hashes), bool)
-            n = np.where(common, times[place] if len(known) else 0, 0)
-            bits = np.minimum(spell.word_bits(words), 1000)
-            base, model = logs(n, bits)
-            at, is_common = found.first, common[which]
-            add = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[at])
-            rare = np.flatnonzero(~is_common)
-            lists = pa.array(np.concatenate([[0], np.cumsum(~is_common)])[at].astype(np.int32))
+            tokens, at = _tokens(part.column("text"))
+            own, before, pair = _pairs(tokens, sent.value)
+            listed = _places(pair, follow.pairs)
+
+            def add(values: np.ndarray, place: np.ndarray) -> np.ndarray:
+                """Each text's sum of the values at the tokens' places."""
+                some = np.flatnonzero(place >= 0)
+                each = np.zeros(len(place))
+                each[some] = values[place[some]]
+                return np.add.reduceat(each, at[:-1])
+
+            rare = own < 0
+            before_rare = np.concatenate([[0], np.cumsum(rare)])[at].astype(np.int32)
             columns = [
-                part.column("row"), part.column("doc_id"), pa.array(np.diff(at) + 1), pa.array(add(is_common) + int(ends > 0)),
-                pa.array(add(np.where(is_common, base[which], 0)) + end_logs[0]),
-                pa.array(add(np.where(is_common, model[which], 0)) + end_logs[1]),
-                pa.ListArray.from_arrays(lists, pa.array(hashes[which[rare]])),
-                pa.ListArray.from_arrays(lists, pa.array(bits[which[rare]].astype(np.float32))),
+                part.column("row"), part.column("doc_id"), pa.array(np.diff(at)), pa.array(np.diff(at) - np.diff(before_rare)),
+                pa.array(add(base, own)), pa.array(add(alone, own) + add(follow.after, before) + add(follow.more, listed)),
+                pa.ListArray.from_arrays(before_rare, pa.array(tokens[rare])),
             ]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "bits"]
+    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"]
     looked = rows.select("row", "doc_id", "text").mapInArrow(
-        look_up, "row BIGINT, doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, rare ARRAY<BIGINT>, bits ARRAY<FLOAT>"
+        look_up, "row BIGINT, doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, rare ARRAY<BIGINT>"
     )
     looked = materialize(looked, "looked_up")
-    each = looked.select("row", F.explode(F.arrays_zip("rare", "bits")).alias("w")).select("row", F.col("w.rare").alias("hash"), "w.bits")
+    each = looked.select("row", F.explode("rare").alias("hash"))
     each = each.join(words.where(F.col("n") <= least).select("hash", "n"), "hash", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    model = share * F.col("n") / max(total, 1) + (1 - share) * F.pow(F.lit(2.0), -F.col("bits").cast("double"))
     sums = each.groupBy("row").agg(
         F.count_if(F.col("n") > 0).alias("more_known"),
         F.sum(F.log10((F.col("n") + 1) / F.lit(float(total + kinds + 1)))).alias("more_base"),
-        F.sum(F.log10(model)).alias("more_score"),
+        F.sum(F.log10(single(F.col("n")))).alias("more_score"),
     )
     more = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0))).alias(a)
     return looked.join(sums, "row", "left").select(
@@ -223,21 +186,15 @@ def score_texts(docs: DataFrame, usable: Column) -> DataFrame:
     )
 
 
-def _word_share(words: DataFrame, spelling: Spelling, total: int) -> float:
-    """How much a word's own frequency weighs against its spelling, learned from the counts left out.
+def _word_share(words: DataFrame, total: int, kinds: int) -> float:
+    """How much a word's own frequency weighs against an equal share for all, learned from the counts left out.
 
-    Words enter by the ratio of the two probabilities, in steps of an eighth of a bit, so what reaches
-    the driver has a fixed size.
+    Counts enter in steps of an eighth of a bit, so what reaches the driver has a fixed size.
     """
-
-    def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, held = (batch.column(c).to_numpy() for c in ("n", "held"))
-            own = np.log2(np.maximum(n - held, 1e-9) / max(total, 1))
-            step = np.clip((own + spelling.word_bits(batch.column("word"))) * 8, -2000, 2000).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(step), pa.array(held)], ["step", "held"])
-
-    steps = words.where("held > 0").select("word", "n", "held").mapInArrow(ratios, "step BIGINT, held BIGINT")
-    table = steps.groupBy("step").agg(F.sum("held").alias("held")).toPandas()
-    ratio = np.exp2(table["step"].to_numpy(float) / 8)
-    return float(mixture_weights(np.stack([ratio, np.ones(len(ratio))]), table["held"].to_numpy(float))[0])
+    if not total:
+        return 0.0
+    rest = F.col("n") - F.col("held")
+    steps = words.where("held > 0").groupBy(F.when(rest > 0, F.round(F.log2(rest) * 8)).alias("step"))
+    table = steps.agg(F.sum("held").alias("held")).toPandas()
+    own = np.nan_to_num(np.exp2(table["step"].to_numpy(float) / 8)) / total
+    return float(mixture_weights(np.stack([own, np.full(len(own), 1 / (kinds + 1))]), table["held"].to_numpy(float))[0])
