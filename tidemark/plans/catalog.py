@@ -32,6 +32,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stock_report_lines": market.stock_report_lines,
     "alert_lines": market.alert_lines,
     "dedupe_trades": market.dedupe_trades,
+    "daily_price_bars": market.daily_price_bars,
+    "late_trade_corrections": market.late_trade_corrections,
+    "feed_quality_report": landing.feed_quality_report,
     "stock_running_volume": market.stock_running_volume,
     "stock_running_peak": market.stock_running_peak,
     "trade_volume_tumbling": market.trade_volume_tumbling,

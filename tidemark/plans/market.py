@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import joined_double_text, plain_text, timestamp_text
 from tidemark.operators import market
 from tidemark.operators.approx import quantiles
-from tidemark.operators.lateness import ts_micros
+from tidemark.operators.lateness import mark_late, ts_micros, window_end_micros
 from tidemark.operators.running import running_count_and_sum, running_peak
 from tidemark.operators.windows import session_totals, windowed_totals
 from tidemark.sources.tables import read_table
@@ -96,6 +96,43 @@ def dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.dedupe(trades(spark, data_dir))
 
 
+def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock and day: open, high, low, close, volume and volume-weighted price of distinct priced trades.
+
+    Late trades count. ``close_change`` is the percent change against the stock's previous day with a trade.
+    """
+    priced = dedupe_trades(spark, data_dir).where("price > 0")
+    order = F.struct("ts", "seq")
+    value = F.sum(F.col("price") * F.col("volume"))
+    bars = priced.groupBy("stock", F.to_date("ts").alias("day")).agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.try_divide(value, F.sum("volume")).alias("vwap"),
+    )
+    before = F.lag("close").over(Window.partitionBy("stock").orderBy("day"))
+    change = (F.col("close") - before) / before * 100
+    return bars.withColumn("close_change", F.coalesce(change, F.lit(0.0)))
+
+
+def late_trade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock-minutes whose price or volume range changes once late trades count, with old and new figures."""
+    marked = mark_late(trades(spark, data_dir).select("seq", "stock", "ts", "price", "volume"), ts_micros("ts"), market.MINUTE)
+    start = F.timestamp_micros(window_end_micros(ts_micros("ts"), market.MINUTE) - market.MINUTE)
+    figures = [(f"{name}_{of}", pick, of) for of in ("price", "volume") for name, pick in (("max", F.max), ("min", F.min))]
+    reported = [pick(F.when(~F.col("late"), F.col(of))).alias(f"reported_{name}") for name, pick, of in figures]
+    corrected = [pick(of).alias(f"corrected_{name}") for name, pick, of in figures]
+    ranges = marked.groupBy("stock", start.alias("window_start")).agg(
+        F.count_if("late").alias("late_trades"), *reported, *corrected
+    )
+    same = F.lit(True)
+    for name, _, _ in figures:
+        same &= F.col(f"reported_{name}").eqNullSafe(F.col(f"corrected_{name}"))
+    return ranges.where((F.col("late_trades") > 0) & ~same)
+
+
 def stock_running_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running trade count and traded volume per stock after every trade."""
     t = trades(spark, data_dir).select("seq", "stock", "volume")
@@ -241,6 +278,35 @@ SELECT seq, stock, ts, price, volume, arrival_ts FROM (
 ) WHERE rn = 1
 """
 
+DAILY_PRICE_BARS_SQL = f"""
+WITH kept AS (SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM ({DEDUPE_TRADES_SQL}) WHERE price > 0),
+bars AS (
+  SELECT stock, day, first(price ORDER BY ts, seq) AS open, max(price) AS high, min(price) AS low,
+         last(price ORDER BY ts, seq) AS close, CAST(sum(volume) AS BIGINT) AS volume,
+         sum(price * volume) / nullif(sum(volume), 0) AS vwap
+  FROM kept GROUP BY ALL
+)
+SELECT *, coalesce((close - lag(close) OVER w) / lag(close) OVER w * 100, 0.0) AS close_change
+FROM bars WINDOW w AS (PARTITION BY stock ORDER BY day)
+"""
+
+LATE_TRADE_CORRECTIONS_SQL = f"""
+WITH late AS (SELECT DISTINCT seq FROM ({LATE_TRADES_SQL})),
+marked AS (
+  SELECT stock, price, volume, epoch_us(ts) - epoch_us(ts) % 60000000 AS ws, seq IN (SELECT seq FROM late) AS late FROM trades
+), ranges AS (
+  SELECT stock, make_timestamp(ws) AT TIME ZONE 'UTC' AS window_start, count(*) FILTER (late) AS late_trades,
+         max(price) FILTER (NOT late) AS reported_max_price, min(price) FILTER (NOT late) AS reported_min_price,
+         max(volume) FILTER (NOT late) AS reported_max_volume, min(volume) FILTER (NOT late) AS reported_min_volume,
+         max(price) AS corrected_max_price, min(price) AS corrected_min_price, max(volume) AS corrected_max_volume, min(volume) AS corrected_min_volume
+  FROM marked GROUP BY ALL
+)
+SELECT * FROM ranges WHERE late_trades > 0 AND (
+  reported_max_price IS DISTINCT FROM corrected_max_price OR reported_min_price IS DISTINCT FROM corrected_min_price
+  OR reported_max_volume IS DISTINCT FROM corrected_max_volume OR reported_min_volume IS DISTINCT FROM corrected_min_volume
+)
+"""
+
 STOCK_RUNNING_VOLUME_SQL = """
 SELECT seq, stock,
        count(*) OVER r AS running_trades,
