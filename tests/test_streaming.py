@@ -5,6 +5,7 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, spark_rows
@@ -53,7 +54,7 @@ def test_count_trigger_stream_equals_batch(spark, tmp_path):
     for lo, hi in [(1, 101), (101, 233)]:
         _land(_pairs(spark, lo, hi), landing, 2)
         jobs.count_trigger_stream(spark, landing, out, ck, every=5)
-    got = spark_rows(spark.read.parquet(out))
+    got = spark_rows(jobs.latest_rows(spark, out, ["key", "rows"]).drop("mean"))
     want = spark_rows(count_trigger(_pairs(spark, 1, 233), "key", "value"))
     assert_same_rows(got, want)
 
@@ -182,6 +183,30 @@ def test_ordered_exclusion_stream_equals_batch(spark, tmp_path):
     assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(want))
 
 
+def test_late_exclusion_stops_the_stream(spark, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    from tidemark.sources.tables import STAFF
+
+    staff_dir, res_dir, out, ck = (str(tmp_path / x) for x in ("staff", "res", "out", "ck"))
+    # Made-up feeds for the test: a resignation lands when a later staff row has already been passed on.
+    spark.createDataFrame([(10, "A", "n", "d", "x", "D")], STAFF).write.parquet(staff_dir)
+    spark.createDataFrame([], STAFF).write.parquet(res_dir)
+    jobs.exclude_ordered_stream(spark, staff_dir, out, ck, exclusions=res_dir)
+    spark.createDataFrame([(5, "A", "n", "d", "x", "D")], STAFF).write.mode("append").parquet(res_dir)
+    with pytest.raises(StreamingQueryException):
+        jobs.exclude_ordered_stream(spark, staff_dir, out, ck, exclusions=res_dir)
+
+
+def test_rows_out_of_order_stop_count_batches(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / x) for x in ("in", "out", "ck"))
+    _pairs(spark, 50, 60).coalesce(1).write.parquet(landing)
+    jobs.count_batches_stream(spark, landing, out, ck)
+    _pairs(spark, 1, 9).coalesce(1).write.mode("append").parquet(landing)
+    with pytest.raises(Exception, match="arrived after"):
+        jobs.count_batches_stream(spark, landing, out, ck)
+
+
 def test_month_running_stream_equals_batch(spark, tmp_path):
     from tidemark.operators.running import running_extremes
     from tidemark.sources.tables import PURCHASES
@@ -273,9 +298,10 @@ def test_month_count_trigger_stream_equals_batch(spark, tmp_path):
     from tidemark.plans import purchases
 
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    jobs.count_trigger_stream(spark, _table_source("purchases"), out, ck, table="purchases", key="month", value="amount")
-    want = purchases.month_count_trigger(spark, f"{data_root()}/sf0.001").drop("mean")
-    assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(want))
+    jobs.count_trigger_stream(spark, _table_source("purchases"), out, ck, feed="purchases", key="month", value="amount")
+    want = purchases.month_count_trigger(spark, f"{data_root()}/sf0.001")
+    got = jobs.latest_rows(spark, out, ["month", "rows"])
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
 
 
 def test_exact_late_rule_across_micro_batches(spark, tmp_path):

@@ -27,20 +27,29 @@ def count_batches(
     With ``members`` a text column lists the values in order, each after one space.
     """
     kept = df.where(F.col(value).isNotNull()).select(key, value, order)
-    numbered = row_numbers(kept, [key], order, "_tm_rn", bucket_width=bucket_width)
-    batched = numbered.withColumn("batch", F.floor((F.col("_tm_rn") - 1) / size).cast("bigint") + 1)
-    aggs = [F.count(F.lit(1)).alias("_tm_n"), reducer(F.col(value)).alias("total")]
-    if members:
-        # At most ``size`` entries per group by construction.
-        aggs.append(F.collect_list(F.struct(F.col(order), F.col(value))).alias("_tm_members"))
-    out = batched.groupBy(key, "batch").agg(*aggs).where(F.col("_tm_n") == size)
-    cols = [key, "batch"]
-    if members:
-        ordered = F.array_sort(F.col("_tm_members"))
-        text = F.array_join(F.transform(ordered, lambda m: F.concat(F.lit(" "), m[value].cast("string"))), "")
-        cols.append(text.alias("members"))
-    cols.append(F.col("total"))
-    return out.select(*cols)
+    numbered = row_numbers(kept, [key], order, "n", bucket_width=bucket_width)
+    return complete_batches(started_batches(numbered, key, value, order, size, reducer, members), key, value, size, members)
+
+
+def started_batches(
+    numbered: DataFrame, key: str, value: str, order: str, size: int, reducer: Callable[[Column], Column], rows: bool
+) -> DataFrame:
+    """Every batch with its ``total`` and count of ``values``, complete or not, from rows numbered ``n`` per key.
+
+    With ``rows`` it also lists them in order, at most ``size`` for each batch.
+    """
+    batch = F.floor((F.col("n") - 1) / size).cast("bigint") + 1
+    aggs = [F.count(F.lit(1)).alias("values"), reducer(F.col(value)).alias("total")]
+    if rows:
+        aggs.append(F.array_sort(F.collect_list(F.struct(order, value, "n"))).alias("rows"))
+    return numbered.groupBy(key, batch.alias("batch")).agg(*aggs)
+
+
+def complete_batches(started: DataFrame, key: str, value: str, size: int, members: bool) -> DataFrame:
+    """The batches that have all ``size`` values."""
+    text = F.array_join(F.transform("rows", lambda m: F.concat(F.lit(" "), m[value].cast("string"))), "")
+    listed = [text.alias("members")] if members else []
+    return started.where(F.col("values") == size).select(key, "batch", *listed, "total")
 
 
 def count_trigger(
@@ -50,10 +59,14 @@ def count_trigger(
     order: str = "seq",
     every: int = 5,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    scan: Callable[..., DataFrame] = ordered_scan,
 ) -> DataFrame:
-    """On every ``every``-th non-null value of a key: ``rows`` so far and their ``total``, never reset."""
+    """On every ``every``-th non-null value of a key: ``rows`` so far and their ``total``, never reset.
+
+    ``scan`` may be one that continues from earlier rows.
+    """
     kept = df.where(F.col(value).isNotNull()).select(key, value, order)
-    scanned = ordered_scan(
+    scanned = scan(
         kept,
         [key],
         order,

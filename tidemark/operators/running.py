@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,21 +11,28 @@ from tidemark.functions.numeric import ieee_divide
 from tidemark.operators.scan import DEFAULT_BUCKET_WIDTH, Running, ordered_scan
 
 
-def running_extremes(
-    df: DataFrame, key: str, value: str, order: str = "seq", bucket_width: int = DEFAULT_BUCKET_WIDTH
+def running_figures(
+    df: DataFrame,
+    key: str,
+    value: str,
+    order: str = "seq",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    scan: Callable[..., DataFrame] = ordered_scan,
 ) -> DataFrame:
-    """Running sum, minimum, min-by and max-by of ``value`` per key (NULL values skipped).
+    """Running sum, count, mean, minimum and maximum of ``value`` per key, and the earliest rows
+    that hold the minimum and maximum (NULL values skipped).
 
-    ``min_by_seq`` / ``max_by_seq`` are the earliest rows holding the minimum / maximum:
-    the structs compare the value first, then the (negated for max) order column.
+    The structs compare the value first, then the (negated for max) order column. ``scan`` may be one
+    that continues from earlier rows.
     """
     v, o = F.col(value), F.col(order)
-    scanned = ordered_scan(
+    scanned = scan(
         df,
         [key],
         order,
         [
             Running("running_sum", "sum", v.cast("bigint")),
+            Running("running_count", "count", v),
             Running("_tm_min", "min", F.when(v.isNotNull(), F.struct(v.alias("v"), o.alias("o")))),
             Running("_tm_max", "max", F.when(v.isNotNull(), F.struct(v.alias("v"), (-o).alias("o")))),
         ],
@@ -33,12 +42,23 @@ def running_extremes(
         order,
         key,
         "running_sum",
+        "running_count",
+        F.when(F.col("running_count") > 0, F.col("running_sum").cast("double") / F.col("running_count")).alias("running_mean"),
         F.col("_tm_min.v").alias("running_min"),
         F.col("_tm_min.o").alias("min_by_seq"),
+        F.col("_tm_max.v").alias("running_max"),
         (-F.col("_tm_max.o")).alias("max_by_seq"),
     )
 
 
+def running_extremes(
+    df: DataFrame, key: str, value: str, order: str = "seq", bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """Running sum, minimum, min-by and max-by of ``value`` per key (NULL values skipped)."""
+    figures = running_figures(df, key, value, order, bucket_width)
+    return figures.select(order, key, "running_sum", "running_min", "min_by_seq", "max_by_seq")
+
+
 def running_extremes_of_constant(
     df: DataFrame, key: str, order: str = "seq", bucket_width: int = DEFAULT_BUCKET_WIDTH
 ) -> DataFrame:

@@ -56,7 +56,8 @@ def _non_null(key: Column, data_type: T.DataType) -> Column:
     return F.coalesce(key.cast("string"), F.lit(""))
 
 
-def _combine(kind: str, prior: Column, local: Column) -> Column:
+def combine(kind: str, prior: Column, local: Column) -> Column:
+    """A running aggregate of ``kind`` from its value over earlier rows and over these."""
     if kind == "sum":
         return F.when(prior.isNull() & local.isNull(), F.lit(None)).otherwise(
             F.coalesce(prior, F.lit(0)) + F.coalesce(local, F.lit(0))
@@ -133,7 +134,7 @@ def ordered_scan(
     return joined.select(
         *df.columns,
         *[
-            _combine(a.kind, F.col(f"{tag}p{i}"), F.col(f"{tag}l{i}")).alias(a.name)
+            combine(a.kind, F.col(f"{tag}p{i}"), F.col(f"{tag}l{i}")).alias(a.name)
             for i, a in enumerate(aggregates)
         ],
     )

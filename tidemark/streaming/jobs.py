@@ -16,23 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tidemark.operators.counts import complete_batches, count_trigger, started_batches
 from tidemark.operators.lateness import mark_late
 from tidemark.operators.market import MINUTE, window_stats
+from tidemark.operators.running import running_figures
+from tidemark.operators.scan import Running
 from tidemark.plans.market import alert_text, report_lines
 from tidemark.sources.landing import PARSERS
 from tidemark.operators.text import word_counts
 from tidemark.session import prepare, use_rocksdb_state
 from tidemark.sources import sinks
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming.state import (
-    BATCH_OUTPUT,
-    MEMBERS_OUTPUT,
-    CountBatches,
-    CountTrigger,
-    ExcludeAfterExclusion,
-    LargeMoves,
-    RunningExtremes,
-)
+from tidemark.streaming.carried import Carried
+from tidemark.streaming.state import ExcludeAfterExclusion, LargeMoves
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -72,12 +68,6 @@ def ingest_lines(
     return _run(writer, trigger, interval)
 
 
-def _whole(value: str) -> list[Column]:
-    """``value`` without nulls, and whether it is there: pandas turns whole numbers with nulls into doubles,
-    which are not exact beyond 2^53."""
-    return [F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias("value"), F.col(value).isNotNull().alias("present")]
-
-
 def count_batches_stream(
     spark: SparkSession,
     source: str,
@@ -87,58 +77,68 @@ def count_batches_stream(
     members: bool = False,
     files_per_trigger: int | None = None,
     as_lines: bool = False,
+    reducer: Callable[[Column], Column] = F.sum,
     trigger: str = "available",
     interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Per key, each complete batch of ``size`` values, written once to ``output``:
+    """Per key, each complete batch of ``size`` values folded by ``reducer``, written once to ``output``:
     Parquet rows, or with ``as_lines`` comma-separated text lines.
 
-    The open batch of each key lives in the RocksDB state store inside the
+    The open batch of each key is carried from one micro-batch to the next inside the
     checkpoint, so a stop in the middle of a batch loses and repeats nothing.
     """
-    use_rocksdb_state(spark)
-    pairs = read_stream(spark, source, "number_pairs", files_per_trigger).select("seq", "key", *_whole("value"))
-    batches = pairs.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=CountBatches(size, members),
-        outputStructType=MEMBERS_OUTPUT if members else BATCH_OUTPUT,
-        outputMode="Append",
-        timeMode="None",
-    )
-    if as_lines:
-        batches = batches.select(F.concat_ws(",", *[F.col(c).cast("string") for c in batches.columns]).alias("value"))
-    fmt = "text" if as_lines else "parquet"
-    writer = batches.writeStream.format(fmt).option("path", output).option("checkpointLocation", checkpoint)
+    pairs = read_stream(spark, source, "number_pairs", files_per_trigger).select("seq", "key", "value")
+    state = Carried(f"{checkpoint}/carried")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("value").isNotNull()).persist()
+        numbered = state.at(batch_id).scan(rows, ["key"], "seq", [Running("n", "count", F.lit(1))])
+        waiting = state.read(batch.sparkSession, "open", numbered.schema)
+        started = started_batches(waiting.unionByName(numbered), "key", "value", "seq", size, reducer, rows=True).persist()
+        done = complete_batches(started, "key", "value", size, members)
+        if as_lines:
+            line = F.concat_ws(",", *[F.col(c).cast("string") for c in done.columns])
+            sinks.write_text_lines(done.select(line.alias("line")), f"{output}/batch_id={batch_id}")
+        else:
+            done.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        still_open = started.where(F.col("values") < size).select("key", F.inline("rows"))
+        state.write(still_open.select(numbered.columns), "open")
+        started.unpersist()
+        rows.unpersist()
+
+    writer = pairs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, interval)
 
 
 def count_trigger_stream(
     spark: SparkSession,
     source: str,
-    output: str,
+    table: str,
     checkpoint: str,
     every: int = 5,
-    table: str = "number_pairs",
+    feed: str = "number_pairs",
     key: str = "key",
     value: str = "value",
+    files_per_trigger: int | None = None,
     trigger: str = "available",
     interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Per key, on every ``every``-th non-null value, the count and sum since the start.
+    """Per key, on every ``every``-th non-null value, the count, sum and mean since the start, each
+    written to an update table keyed by ``key`` and ``rows``.
 
     Works on any feed with a ``seq`` column: number pairs by key, purchases by month
-    (``table="purchases", key="month", value="amount"``).
+    (``feed="purchases", key="month", value="amount"``).
     """
-    use_rocksdb_state(spark)
-    rows = read_stream(spark, source, table).select("seq", F.col(key).alias("key"), *_whole(value))
-    key_type = rows.schema["key"].dataType.simpleString()
-    fired = rows.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=CountTrigger(every),
-        outputStructType=f"key {key_type}, rows BIGINT, total BIGINT",
-        outputMode="Append",
-        timeMode="None",
-    )
-    out = fired.withColumnRenamed("key", key)
-    writer = out.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    rows = read_stream(spark, source, feed, files_per_trigger).select("seq", key, value)
+    state = Carried(f"{checkpoint}/carried")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        fired = count_trigger(batch, key, value, every=every, scan=state.at(batch_id).scan)
+        sinks.upsert_batch(fired.withColumn("mean", F.col("total") / F.col("rows")), batch_id, table)
+        batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, interval)
 
 
@@ -364,34 +364,27 @@ def exclude_ordered_stream(
     return _run(writer, trigger, interval)
 
 
-RUNNING_COLUMNS = (
-    "seq BIGINT, month STRING, running_sum BIGINT, running_count BIGINT, running_min BIGINT, "
-    "min_by_seq BIGINT, max_by_seq BIGINT, running_mean DOUBLE"
-)
-
-
 def month_running_stream(
     spark: SparkSession,
     source: str,
     table: str,
     checkpoint: str,
     label: str = "running",
+    files_per_trigger: int | None = None,
     trigger: str = "available",
     interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """After every purchase, the month's running sum, count, mean, min, min-by and max-by,
-    each update written with its label to an update table keyed by seq."""
-    use_rocksdb_state(spark)
-    buys = read_stream(spark, source, "purchases").select("seq", "month", "amount")
-    running = buys.groupBy("month").transformWithStateInPandas(
-        statefulProcessor=RunningExtremes(), outputStructType=RUNNING_COLUMNS, outputMode="Append", timeMode="None"
-    )
-    out = running.withColumn("running_min", F.col("running_min").cast("int"))
+    """After every purchase, the month's running sum, count, mean, minimum and maximum and the rows that
+    hold them, each update written with its label to an update table keyed by seq."""
+    buys = read_stream(spark, source, "purchases", files_per_trigger).select("seq", "month", "amount")
+    state = Carried(f"{checkpoint}/carried")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_batch(batch, batch_id, table, label)
+        batch = batch.persist()
+        sinks.upsert_batch(running_figures(batch, "month", "amount", scan=state.at(batch_id).scan), batch_id, table, label)
+        batch.unpersist()
 
-    writer = out.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = buys.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, interval)
 
 

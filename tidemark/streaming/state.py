@@ -1,4 +1,4 @@
-"""Stateful processors for count windows whose state must survive restarts."""
+"""Stateful processors of streams whose keys each bring few rows."""
 
 from __future__ import annotations
 
@@ -7,115 +7,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
-
-BATCH_OUTPUT = StructType(
-    [StructField("key", LongType()), StructField("batch", LongType()), StructField("total", LongType())]
-)
-MEMBERS_OUTPUT = StructType(
-    [
-        StructField("key", LongType()),
-        StructField("batch", LongType()),
-        StructField("members", StringType()),
-        StructField("total", LongType()),
-    ]
-)
-
-
-class OutOfOrderError(ValueError):
-    """A key received a row older than one already processed in an earlier micro-batch."""
-
-
-def _in_order(rows: pd.DataFrame, last_seq, key) -> pd.DataFrame:
-    """Sort this micro-batch's rows by seq, check they follow the key's last seen seq,
-    record the new last seq and drop rows without a value."""
-    rows = rows.sort_values("seq")
-    if len(rows):
-        first, last = int(rows["seq"].iloc[0]), int(rows["seq"].iloc[-1])
-        if last_seq.exists() and first <= last_seq.get()[0]:
-            raise OutOfOrderError(f"key {key[0]}: seq {first} arrived after seq {last_seq.get()[0]}")
-        last_seq.update((last,))
-    return rows[rows["present"]]
-
-
-class CountBatches(StatefulProcessor):
-    """Per key, emit each complete batch of ``size`` values in ``seq`` order.
-
-    State per key is the open batch's values (fewer than ``size``) and the number
-    of batches already emitted, so it never grows with the feed. Each micro-batch's
-    rows for a key are sorted by ``seq``; later micro-batches must carry larger
-    ``seq`` values per key, as a feed landed in arrival order does.
-    """
-
-    def __init__(self, size: int = 10, members: bool = False):
-        self.size = size
-        self.members = members
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.open_values = handle.getListState("open_values", StructType([StructField("value", LongType())]))
-        self.emitted = handle.getValueState("emitted", StructType([StructField("batches", LongType())]))
-        self.last_seq = handle.getValueState("last_seq", StructType([StructField("seq", LongType())]))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        fresh = _in_order(pd.concat(list(rows), ignore_index=True), self.last_seq, key)
-        held = [int(v[0]) for v in self.open_values.get()] if self.open_values.exists() else []
-        values = np.concatenate([np.asarray(held, dtype=np.int64), fresh["value"].to_numpy(dtype=np.int64)])
-        done = self.emitted.get()[0] if self.emitted.exists() else 0
-        complete = len(values) // self.size
-        if complete:
-            blocks = values[: complete * self.size].reshape(complete, self.size)
-            out = {
-                "key": np.full(complete, int(key[0]), dtype=np.int64),
-                "batch": np.arange(done + 1, done + complete + 1, dtype=np.int64),
-            }
-            if self.members:
-                out["members"] = ["".join(f" {v}" for v in block) for block in blocks]
-            out["total"] = blocks.sum(axis=1)
-            yield pd.DataFrame(out)
-            self.emitted.update((done + complete,))
-        rest = values[complete * self.size :]
-        self.open_values.clear()
-        if len(rest):
-            self.open_values.put([(int(v),) for v in rest])
-
-    def close(self) -> None:
-        pass
-
-
-class CountTrigger(StatefulProcessor):
-    """Per key, on every ``every``-th value, emit the count and sum since the start; never resets."""
-
-    def __init__(self, every: int = 5):
-        self.every = every
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        schema = StructType([StructField("rows", LongType()), StructField("total", LongType())])
-        self.so_far = handle.getValueState("so_far", schema)
-        self.last_seq = handle.getValueState("last_seq", StructType([StructField("seq", LongType())]))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        fresh = _in_order(pd.concat(list(rows), ignore_index=True), self.last_seq, key)
-        n0, s0 = self.so_far.get() if self.so_far.exists() else (0, 0)
-        values = fresh["value"].to_numpy(dtype=np.int64)
-        counts = n0 + np.arange(1, len(values) + 1, dtype=np.int64)
-        sums = s0 + np.cumsum(values)
-        fire = counts % self.every == 0
-        if fire.any():
-            yield pd.DataFrame(
-                {"key": [key[0]] * int(fire.sum()), "rows": counts[fire], "total": sums[fire]}
-            )
-        if len(values):
-            self.so_far.update((int(counts[-1]), int(sums[-1])))
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-    def close(self) -> None:
-        pass
+from tidemark.streaming.carried import OutOfOrderError
 
 
 class ExcludeAfterExclusion(StatefulProcessor):
     """Per id, pass staff rows until the id's first exclusion arrives; drop every later row.
 
     Input rows carry ``kind`` ('row' or 'exclusion') and ``seq`` in one arrival order.
-    The exclusion flag is kept for ever, as an exclusion is never withdrawn.
+    The exclusion flag is kept for ever, as an exclusion is never withdrawn. An exclusion that arrives when a
+    later row of its id has already been passed on raises :class:`OutOfOrderError`.
     """
 
     def __init__(self, columns: list[str]):
@@ -123,91 +25,30 @@ class ExcludeAfterExclusion(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.excluded = handle.getValueState("excluded", StructType([StructField("seq", LongType())]))
+        self.passed = handle.getValueState("passed", StructType([StructField("seq", LongType())]))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True).sort_values("seq")
         cut = self.excluded.get()[0] if self.excluded.exists() else None
         exclusions = batch.loc[batch["kind"] == "exclusion", "seq"]
-        if cut is None and len(exclusions):
+        if len(exclusions) and (cut is None or exclusions.iloc[0] < cut):
             cut = int(exclusions.iloc[0])
             self.excluded.update((cut,))
+        passed = self.passed.get()[0] if self.passed.exists() else None
+        if cut is not None and passed is not None and cut < passed:
+            raise OutOfOrderError(f"id {key[0]}: the exclusion with seq {cut} arrived after row {passed} was passed on")
         kept = batch[batch["kind"] == "row"]
         if cut is not None:
             kept = kept[kept["seq"] < cut]
         if len(kept):
+            last = int(kept["seq"].iloc[-1])
+            self.passed.update((last if passed is None else max(last, passed),))
             yield kept[self.columns]
 
     def close(self) -> None:
         pass
 
 
-class RunningExtremes(StatefulProcessor):
-    """Per key, after every row: running sum, count, mean, minimum, min-by and max-by of
-    ``amount`` (NULL amounts skipped). Ties go to the earliest row.
-
-    Each micro-batch is folded with numpy accumulations seeded from the state, which
-    holds seven numbers per key.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        fields = ["sum", "count", "min", "min_seq", "max", "max_seq", "last_seq"]
-        self.state = handle.getValueState("running", StructType([StructField(f, LongType()) for f in fields]))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq")
-        total, count, low, low_seq, high, high_seq, last = (
-            self.state.get() if self.state.exists() else (None, 0, None, None, None, None, None)
-        )
-        seqs = batch["seq"].to_numpy(dtype=np.int64)
-        if last is not None and len(seqs) and seqs[0] <= last:
-            raise OutOfOrderError(f"key {key[0]}: seq {int(seqs[0])} arrived after seq {last}")
-        values = batch["amount"].to_numpy(dtype="float64", na_value=np.nan)
-        present = ~np.isnan(values)
-        counts = count + np.cumsum(present)
-        sums = (0 if total is None else total) + np.cumsum(np.where(present, values, 0))
-        running_sum = np.where(counts > 0, sums, np.nan)
-        mins, min_seqs = _running_extreme(values, seqs, low, low_seq, np.fmin)
-        maxs, max_seqs = _running_extreme(values, seqs, high, high_seq, np.fmax)
-        frame = pd.DataFrame(
-            {
-                "seq": seqs,
-                "month": key[0],
-                "running_sum": pd.array(running_sum).astype("Int64"),
-                "running_count": counts.astype(np.int64),
-                "running_min": pd.array(mins).astype("Int64"),
-                "min_by_seq": pd.array(min_seqs).astype("Int64"),
-                "max_by_seq": pd.array(max_seqs).astype("Int64"),
-            }
-        )
-        frame["running_mean"] = np.where(counts > 0, sums / np.maximum(counts, 1), np.nan)
-        if len(seqs):
-
-            def last_of(a):
-                return None if np.isnan(a[-1]) else int(a[-1])
-
-            self.state.update(
-                (last_of(running_sum), int(counts[-1]), last_of(mins), last_of(min_seqs), last_of(maxs), last_of(max_seqs), int(seqs[-1]))
-            )
-        yield frame
-
-    def close(self) -> None:
-        pass
-
-
-def _running_extreme(values, seqs, start, start_seq, pick):
-    """Running min or max (``pick`` is np.fmin / np.fmax) seeded with ``start``, and the seq
-    of the earliest row holding it."""
-    seed = np.nan if start is None else float(start)
-    extreme = pick.accumulate(np.concatenate([[seed], values]))
-    before, after = extreme[:-1], extreme[1:]
-    # A row takes over when it sets a new extreme (strictly better, or the first value).
-    takes = ~np.isnan(values) & (np.isnan(before) | (after != before))
-    holder = np.where(takes, seqs.astype("float64"), np.nan)
-    seeded = np.concatenate([[np.nan if start_seq is None else float(start_seq)], holder])
-    filled = pd.Series(seeded).ffill().to_numpy()[1:]
-    return after, filled
-
-
 class LargeMoves(StatefulProcessor):
     """Per stock, alert when a window's positive max moves more than ``threshold`` percent
     from the previous window that had one. State is that previous max."""
