@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "trades", "purchases", "employees", "resignations", "persons", "locations",
-    "number_pairs", "landing_lines", "documents",
+    "number_pairs", "landing_lines", "live_lines", "documents",
 ]
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import landing, market, numbers, people, purchases, staff, streams, text
+from tidemark.plans import landing, live, market, numbers, people, purchases, staff, streams, text
 from tidemark.sources import sinks
 from tidemark.sources.landing import parse_feed
 
@@ -20,6 +20,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "raw_monthly_profit": landing.raw_monthly_profit,
     "raw_count_batch_sum": landing.raw_count_batch_sum,
     "raw_department_headcount": landing.raw_department_headcount,
+    "raw_large_move_alerts": live.raw_large_move_alerts,
+    "live_trade_analysis": live.live_trade_analysis,
+    "live_department_headcount": live.live_department_headcount,
+    "month_running_updates": streams.month_running_updates,
     "word_count": text.word_count,
     "tokenize_lines": text.tokenize_lines,
     "approx_word_count": text.approx_word_count,
@@ -116,6 +120,7 @@ WRITERS: dict[str, Callable[[SparkSession, DataFrame, str], None]] = {
     "stock_minute_report": _report,
     "raw_trade_minute_report": _report,
     "large_move_alerts": _alerts,
+    "raw_large_move_alerts": _alerts,
     "department_headcount": _headcount,
     "raw_department_headcount": _headcount,
     "parity_routing": _routed,

@@ -8,7 +8,9 @@ checkpoint and must add nothing, which is the restart guarantee.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.plans.purchases import MONTH_RUNNING_AGGREGATES_SQL
 from tidemark.session import run_folder
 from tidemark.sources.tables import table_path
 from tidemark.streaming import jobs
@@ -33,3 +35,40 @@ def buffered_sink(spark: SparkSession, data_dir: str, threshold: int = 10) -> Da
     for _ in range(2):
         jobs.buffered_sink_stream(spark, _source(data_dir, "number_pairs"), f"{run}/out", f"{run}/checkpoint", threshold)
     return spark.read.parquet(f"{run}/out").select("seq", "key", "value", "event_ms", "arrival_ts")
+
+
+def month_running_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four labelled updates of the month's figures after every purchase, from the stream's update table."""
+    run = run_folder(spark, "month_running_updates")
+    for _ in range(2):
+        jobs.month_running_stream(spark, _source(data_dir, "purchases"), f"{run}/table", f"{run}/checkpoint")
+    figures = {
+        "Sum": ("running_sum", None),
+        "Minimum": ("running_min", None),
+        "Min By": ("running_min", "min_by_seq"),
+        "Max By": ("running_max", "max_by_seq"),
+    }
+    updates = [
+        F.struct(
+            F.lit(label).alias("label"),
+            F.col(value).cast("bigint").alias("value"),
+            (F.col(holder) if holder else F.lit(None)).cast("bigint").alias("from_seq"),
+        )
+        for label, (value, holder) in figures.items()
+    ]
+    table = jobs.latest_rows(spark, f"{run}/table", ["seq"]).drop("label")
+    each = table.select("seq", "month", F.inline(F.array(*updates)))
+    return each.select("seq", "label", "month", "value", "from_seq")
+
+
+# Plain SQL (DuckDB dialect) stating what the stream's update table holds. Used by the tests.
+MONTH_RUNNING_UPDATES_SQL = f"""
+WITH figures AS (
+  SELECT r.*, p.amount AS running_max
+  FROM ({MONTH_RUNNING_AGGREGATES_SQL}) r LEFT JOIN purchases p ON p.seq = r.max_by_seq
+)
+SELECT seq, 'Sum' AS label, month, running_sum AS value, NULL AS from_seq FROM figures
+UNION ALL SELECT seq, 'Minimum', month, running_min, NULL FROM figures
+UNION ALL SELECT seq, 'Min By', month, running_min, min_by_seq FROM figures
+UNION ALL SELECT seq, 'Max By', month, running_max, max_by_seq FROM figures
+"""
