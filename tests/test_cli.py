@@ -1,9 +1,8 @@
 """The command line runs batch jobs, strict loads and streams by name."""
 
-import glob
-
-from tests.conftest import data_root
+from tests.conftest import assert_same_rows, data_root, spark_rows
 from tidemark.__main__ import main
+from tidemark.plans.numbers import count_batch_sum
 
 
 def test_run_writes_declared_csv_table(spark, tmp_path):
@@ -26,7 +25,8 @@ def test_stream_count_batches(spark, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     args = ["stream", "count_batches", "--source", source, "--output", out, "--checkpoint", ck, "--param", "size=10"]
     assert main(args) == 0
-    assert glob.glob(f"{out}/*.parquet")
+    got = spark.read.parquet(out).select("key", "batch", "total")
+    assert_same_rows(spark_rows(got), spark_rows(count_batch_sum(spark, f"{data_root()}/sf0.001")))
 
 
 def test_raw_job_writes_result_and_quarantine(spark, tmp_path):
