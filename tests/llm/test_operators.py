@@ -180,6 +180,15 @@ def test_base_scores_are_add_one_frequencies(docs):
             assert np.isfinite(r["score"]) and r["score"] < 0
 
 
+def test_rare_words_and_pairs_count_as_common_ones_do(spark):
+    table = spark.createDataFrame([(i, prose(i, 60)) for i in range(60)], "doc_id BIGINT, text STRING").repartition(3)
+    scored = lambda common: {r["doc_id"]: r for r in word_model.score_texts(table, F.col("doc_id") < 50, common).collect()}
+    all_sent, few_sent = scored(1 << 20), scored(40)
+    assert len(few_sent) == 60
+    for i, r in few_sent.items():
+        assert tuple(r) == pytest.approx(tuple(all_sent[i]))
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert near_duplicates.group_near_duplicates(none).count() == 0

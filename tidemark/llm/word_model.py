@@ -5,26 +5,26 @@ share for each known word and one for an unknown word. How much the word before
 frequent it is. All weights are learned by expectation-maximisation on counts of documents that the
 frequencies leave out; afterwards all training documents count.
 
-Single words are all counted. The commonest ones, at most ``COMMON`` by construction, are sent to all
-executors, and so are the pairs of them that are as common; the other words are joined with the
-documents that use them. What rarer pairs take of a word's followers is given to single frequencies.
+All words and all pairs of words are counted, and all counts are used. The commonest ones, at most
+``COMMON`` of each by construction, are sent to all executors; the others are joined with the documents
+that use them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import Words, id_and_text, slices
+from tidemark.llm.texts import Words, id_and_text, mix, slices
 from tidemark.session import materialize, prepare
 
 COMMON = 1 << 20
-END = 1  # stands for the end of a text among the hashes of words
+END = -1  # stands for the end of a text among the hashes of words
+_NEGATIVE = np.uint64(1 << 63)  # set in all hashes, so that none equals a place or the number of a pair of known words
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +33,7 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     at = words.first + np.arange(len(words.first))
     tokens, is_word = np.full(at[-1], END, np.int64), np.ones(at[-1], bool)
     is_word[at[1:] - 1] = False
-    tokens[is_word] = words.hashes(fold=True).view(np.int64)
+    tokens[is_word] = (words.hashes(fold=True) | _NEGATIVE).view(np.int64)
     return tokens, at
 
 
@@ -45,14 +45,18 @@ def _places(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[place] == values, place, -1)
 
 
-def _pairs(tokens: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's place among the known words, that of the one before it, and the number of such a pair or -1.
+def _pairs(tokens: np.ndarray, known: np.ndarray, common: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's place among the known words or -1, a number for it and the one before it, and both words.
 
-    An end stands before the first word of a text.
+    Known words are named by their places, others by their hashes. Pairs of known words have numbers from 0 on,
+    others negative ones. An end stands before the first word of a text.
     """
     own = _places(tokens, known)
-    before = np.roll(own, 1)
-    return own, before, np.where((own >= 0) & (before >= 0), before * COMMON + own, -1)
+    word = np.where(own >= 0, own, tokens)
+    before = np.roll(word, 1)
+    hashed = mix(before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64)) | _NEGATIVE
+    both = (own >= 0) & np.roll(own >= 0, 1)
+    return own, np.where(both, before * common + word, hashed.view(np.int64)), np.where(both, 0, before), np.where(both, 0, word)
 
 
 def mixture_weights(chances: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -64,126 +68,154 @@ def mixture_weights(chances: np.ndarray, counts: np.ndarray, rounds: int = 50) -
     return 0.999 * weights + 0.001 / len(weights)
 
 
-@dataclass
-class Followers:
-    """What the word before changes: ``after[h]`` is added to the logarithm of any word after h, ``more`` to those of common pairs."""
+def _size(n: np.ndarray) -> np.ndarray:
+    """The number of binary digits of each count."""
+    return np.frexp(n.astype(float))[1]
 
-    pairs: np.ndarray
-    more: np.ndarray
-    after: np.ndarray
 
+def pair_weights(sizes: np.ndarray, steps: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """How much the word before counts, by the binary digits of its own count.
 
-def learn_followers(pairs: np.ndarray, n: np.ndarray, held: np.ndarray, words: np.ndarray, words_held: np.ndarray, single) -> Followers:
-    """From sorted common pairs and common words, each with all counts and those of the documents left out at first.
-
-    ``single`` gives the chance of a word by itself from its count.
+    ``steps`` tell how many times likelier the word before makes a word than its own frequency does, in eighths
+    of a bit (NaN: it never stood there), and ``held`` how often that was so. A size without counts takes the next smaller one's weight.
     """
-    before, after = np.divmod(pairs, COMMON)
-    size = len(words)
-
-    def shares(of_pairs: np.ndarray, of_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of all that follows a word: the pairs' shares, and what is left for pairs that aren't listed."""
-        share = of_pairs / np.maximum(of_words[before], 1)
-        return share, np.maximum(1 - np.bincount(before, share, size), 0)
-
-    bucket = np.log2(np.maximum(words, 1)).astype(np.int64)
-    share, left = shares(n - held, words - words_held)
-    alone = single(words)[after]
-    unlisted = np.maximum(words_held - np.bincount(before, held, size), 0)
-    chances = np.stack([np.concatenate([share + left[before] * alone, left]), np.concatenate([alone, np.ones(size)])])
-    counts, of = np.concatenate([held, unlisted]), np.concatenate([bucket[before], bucket])
-    weights = np.zeros(bucket.max(initial=0) + 1)
-    for b in np.unique(bucket):
-        weights[b] = mixture_weights(chances[:, of == b], counts[of == b])[0]
-
-    share, left = shares(n, words)
-    back = 1 - weights[bucket] * (1 - left)
-    more = np.log10(1 + weights[bucket[before]] * share / (back[before] * alone))
-    return Followers(pairs, more, np.log10(back))
-
-
-def score_texts(docs: DataFrame, usable: Column) -> DataFrame:
+    weights = np.zeros(65)
+    for size in range(1, len(weights)):
+        of = sizes == size
+        gain = np.nan_to_num(np.exp2(steps[of] / 8))
+        weights[size] = mixture_weights(np.stack([gain, np.ones(len(gain))]), held[of])[0] if of.any() else weights[size - 1]
+    return weights
+
+
+def score_texts(docs: DataFrame, usable: Column, common: int = COMMON) -> DataFrame:
     """Learn from the rows that are ``usable`` and score every row.
 
     Tokens are a text's words in lower case (A-Z only) and one end. ``base_score`` sums the logarithms (base 10) of add-one
     word frequencies, ``score`` those of the model; ``n_known`` counts tokens that training texts have, and
     ``train_tokens`` all of these texts' tokens. A null or empty text has only its end. Repeated rows
-    and rows without an id each get their row. Without usable rows all scores are 0.
+    and rows without an id each get their row. Without usable rows all scores are 0. ``common`` bounds how many
+    words and pairs are sent to the executors; scores don't depend on it.
     """
     prepare(docs.sparkSession)
     broadcast = docs.sparkSession.sparkContext.broadcast
     rows = id_and_text(docs, usable.alias("usable")).withColumn("row", F.monotonically_increasing_id())
     training = rows.where("usable").select("text", (F.pmod(F.xxhash64("doc_id", "text"), F.lit(10)) == 0).alias("held"))
 
-    def counted(keys_of, name: str) -> DataFrame:
-        """How often training texts have each key, and how often those have it that are left out at first."""
+    def counted(keys_of, *names: str) -> DataFrame:
+        """How often training texts have each key, and how often those have it that are left out at first.
+
+        The first of the key's columns determines the others.
+        """
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches):
                 tokens, at = _tokens(part.column("text"))
                 keys, held = keys_of(tokens), np.repeat(part.column("held").to_numpy(zero_copy_only=False), np.diff(at))
-                distinct, which = np.unique(keys, return_inverse=True)
+                distinct, first, which = np.unique(keys[0], return_index=True, return_inverse=True)
                 n, n_held = np.bincount(which, minlength=len(distinct)), np.bincount(which[held], minlength=len(distinct))
-                yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n), pa.array(n_held)], [name, "n", "held"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*(k[first] for k in keys), n, n_held)], [*names, "n", "held"])
 
-        each = training.mapInArrow(count, f"{name} BIGINT, n BIGINT, held BIGINT")
-        return each.groupBy(name).agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+        each = training.mapInArrow(count, ", ".join(f"{c} BIGINT" for c in (*names, "n", "held")))
+        return each.groupBy(*names).agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
 
-    words = materialize(counted(lambda tokens: tokens, "hash"), "words")
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    words = materialize(counted(lambda tokens: [tokens], "hash"), "words")
+    total, kinds, left_out = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum("held"), F.lit(0))).first()
     share = _word_share(words, total, kinds)
+    single = lambda n, of=max(total, 1): share * n / of + (1 - share) / (kinds + 1)
 
-    # No more than COMMON words or pairs can each make up this share of all tokens.
-    least = total / COMMON
+    # No more than ``common`` words or pairs can each make up this share of all tokens.
+    least = total / common
     table = words.where(F.col("n") > least).toPandas().sort_values("hash")
     known, times, held = (table[c].to_numpy(np.int64) for c in ("hash", "n", "held"))
-    sent = broadcast(known)
-    pairs = counted(lambda tokens: _pairs(tokens, sent.value)[2], "pair").where((F.col("n") > least) & (F.col("pair") >= 0))
-    table = pairs.toPandas().sort_values("pair")
-    single = lambda n: share * n / max(total, 1) + (1 - share) / (kinds + 1)
-    followers = learn_followers(*(table[c].to_numpy(np.int64) for c in ("pair", "n", "held")), times, held, single)
-    model = broadcast((np.log10((times + 1) / (total + kinds + 1)), np.log10(single(times)), followers))
+    sent = broadcast((known, np.append(times, 0), np.append(held, 0)))
+    rare_words = words.where(F.col("n") <= least)
+    pairs = materialize(counted(lambda tokens: _pairs(tokens, sent.value[0], common)[1:], "pair", "before", "own"), "pairs")
+
+    # Counts of rare words come by joins; a known word gets the pair's number as key, which no word has.
+    with_rare = pairs.where("pair < 0")
+    for side in ("before", "own"):
+        key = F.when(F.col(side) >= 0, F.col("pair")).otherwise(F.col(side))
+        counts = rare_words.select(F.col("hash").alias("key"), F.col("n").alias(f"n_{side}"), F.col("held").alias(f"held_{side}"))
+        with_rare = with_rare.withColumn("key", key).join(counts, "key", "left").drop("key")
+    pairs = materialize(with_rare, "rare_pairs").unionByName(pairs.where("pair >= 0"), allowMissingColumns=True)
+
+    def counts_of(part: pa.RecordBatch) -> list[np.ndarray]:
+        """The pairs' numbers and counts, then those of the word before and of the word itself."""
+        column = lambda name: part.column(name).fill_null(0).to_numpy(zero_copy_only=False)
+        pair, out = column("pair"), [column("n"), column("held")]
+        for side, place in (("before", pair // common), ("own", pair % common)):
+            place = np.where(pair >= 0, place, column(side))
+            is_known = place >= 0
+            for name, values in zip(("n", "held"), sent.value[1:]):
+                out.append(np.where(is_known, values[np.where(is_known, place, -1)], column(f"{name}_{side}")))
+        return [pair, *out]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            _, n, held, n_before, held_before, n_own, held_own = counts_of(part)
+            rest = n_before - held_before
+            gain = (n - held) / np.maximum(rest, 1) / single(n_own - held_own, max(total - left_out, 1))
+            step = np.round(8 * np.log2(np.where(gain > 0, gain, 1)))
+            columns = [pa.array(_size(rest), pa.int64()), pa.array(step, mask=gain <= 0), pa.array(held)]
+            yield pa.RecordBatch.from_arrays(columns, ["size", "step", "held"])
+
+    steps = pairs.where("held > 0").mapInArrow(compare, "size BIGINT, step DOUBLE, held BIGINT").where("size > 0")
+    table = steps.groupBy("size", "step").agg(F.sum("held").alias("held")).toPandas()
+    weights = pair_weights(*(table[c].to_numpy(float) for c in ("size", "step", "held")))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            pair, n, _, n_before, _, n_own, _ = counts_of(part)
+            weight = weights[_size(n_before)]
+            more = np.log10(1 + weight / (1 - weight) * n / n_before / single(n_own))
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(more)], ["key", "more_score"])
+
+    weighed = lambda some: pairs.where(some).mapInArrow(weigh, "key BIGINT, more_score DOUBLE")
+    table = weighed(F.col("n") > least).toPandas().sort_values("key")
+    listed, more = table["key"].to_numpy(np.int64), table["more_score"].to_numpy(float)
+    unseen = -np.log10(total + kinds + 1), np.log10(single(0))
+    model = broadcast((np.log10(times + 1) + unseen[0], np.log10(single(times) * (1 - weights[_size(times)])), listed, more))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base, alone, follow = model.value
+        """A record with what is known of each row, and one for each rare word and pair in it."""
+        base, alone, listed, more = model.value
         for part in slices(batches):
             tokens, at = _tokens(part.column("text"))
-            own, before, pair = _pairs(tokens, sent.value)
-            listed = _places(pair, follow.pairs)
+            own, pair, _, _ = _pairs(tokens, sent.value[0], common)
+            place = _places(pair, listed)
 
-            def add(values: np.ndarray, place: np.ndarray) -> np.ndarray:
+            def add(values: np.ndarray, place: np.ndarray, otherwise: float) -> np.ndarray:
                 """Each text's sum of the values at the tokens' places."""
                 some = np.flatnonzero(place >= 0)
-                each = np.zeros(len(place))
+                each = np.full(len(place), float(otherwise))
                 each[some] = values[place[some]]
                 return np.add.reduceat(each, at[:-1])
 
-            rare = own < 0
-            before_rare = np.concatenate([[0], np.cumsum(rare)])[at].astype(np.int32)
-            columns = [
-                part.column("row"), part.column("doc_id"), pa.array(np.diff(at)), pa.array(np.diff(at) - np.diff(before_rare)),
-                pa.array(add(base, own)), pa.array(add(alone, own) + add(follow.after, before) + add(follow.more, listed)),
-                pa.ListArray.from_arrays(before_rare, pa.array(tokens[rare])),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"]
-    looked = rows.select("row", "doc_id", "text").mapInArrow(
-        look_up, "row BIGINT, doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, rare ARRAY<BIGINT>"
-    )
-    looked = materialize(looked, "looked_up")
-    each = looked.select("row", F.explode("rare").alias("hash"))
-    each = each.join(words.where(F.col("n") <= least).select("hash", "n"), "hash", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    sums = each.groupBy("row").agg(
-        F.count_if(F.col("n") > 0).alias("more_known"),
-        F.sum(F.log10((F.col("n") + 1) / F.lit(float(total + kinds + 1)))).alias("more_base"),
-        F.sum(F.log10(single(F.col("n")))).alias("more_score"),
-    )
-    more = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0))).alias(a)
-    return looked.join(sums, "row", "left").select(
-        "doc_id", "n_tokens", more("n_known", "more_known"), F.lit(total).cast("long").alias("train_tokens"),
-        more("base_score", "more_base"), more("score", "more_score"),
+            row = part.column("row").to_numpy()
+            owner = np.repeat(row, np.diff(at))
+            keys = np.concatenate([(mix(~row.view(np.uint64)) | _NEGATIVE).view(np.int64), tokens[own < 0], pair[place < 0]])
+            more_rows = len(keys) - len(row)
+            sums = [np.diff(at), np.add.reduceat((own >= 0).astype(np.int64), at[:-1]), add(base, own, unseen[0])]
+            sums.append(add(alone, own, unseen[1]) + add(more, place, 0))
+            columns = [keys, np.concatenate([row, owner[own < 0], owner[place < 0]])]
+            columns += [np.concatenate([c, np.zeros(more_rows, c.dtype)]) for c in sums]
+            ids = pa.concat_arrays([part.column("doc_id"), pa.nulls(more_rows, pa.int64())])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), ids], names)
+
+    names = ["key", "row", "n_tokens", "n_known", "base_score", "score", "doc_id"]
+    looked = rows.select("row", F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        look_up, "key BIGINT, row BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, doc_id BIGINT"
     )
+    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), F.length(F.bin("n")) + 1)
+    values = rare_words.select(
+        F.col("hash").alias("key"), F.log10(single(F.col("n")) * (1 - weight) / F.lit(float(single(0)))).alias("more_score"),
+        F.lit(1).alias("more_known"), F.log10(F.col("n") + 1).alias("more_base"),
+    ).unionByName(weighed(F.col("n") <= least), allowMissingColumns=True)
+    total_of = lambda a, b: F.sum(F.col(a) + F.coalesce(F.col(b), F.lit(0))).alias(a)
+    return looked.join(values, "key", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), total_of("n_known", "more_known"),
+        F.lit(total).cast("long").alias("train_tokens"), total_of("base_score", "more_base"), total_of("score", "more_score"),
+    ).drop("row")
 
 
 def _word_share(words: DataFrame, total: int, kinds: int) -> float:
