@@ -115,6 +115,19 @@ def test_questions_are_found_with_other_numbers_names_and_capitals(spark, docs):
     assert decontamination.find_benchmark_questions(docs, items.limit(0)).count() == 0
 
 
+def test_questions_with_many_values_are_found_with_others(spark):
+    train = "A train travels {} km in {} hours. How far does it travel in {} hours at the same speed?"
+    apples = "{0} has {2} apples and {1} has {3} apples. {0} gives {1} {4} apples. How many apples does {1} have now?"
+    texts = [
+        "It rained. " + train.format(90, 3, 7) + " Nobody knew.", apples.format("Ben", "Eva", 8, 9, 3),
+        "A train travels 90 km in 3 hours. It was late.", "Ben has 8 apples and Eva has 9 apples.",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    items = spark.createDataFrame([(1, train.format(60, 2, 5)), (2, apples.format("Tom", "Anna", 5, 7, 2))], "item_id BIGINT, text STRING")
+    found = {(r["doc_id"], r["item_id"], r["changed"]) for r in decontamination.find_benchmark_questions(table, items).collect()}
+    assert found == {(0, 1, True), (1, 2, True)}
+
+
 def test_plain_identifiers_equal_the_patterns():
     pick = random.Random(2)
     parts = ["a", "@", ".", ".com", "1", "25", "-", " ", "+4", "(", "_", "192.168.1.1", "é", "4111 1111 1111 1111"]

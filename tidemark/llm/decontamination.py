@@ -1,9 +1,10 @@
 """Find documents that contain benchmark questions, also with other numbers, names or units.
 
 Numbers, names and units are replaced by placeholders of their type, in questions and documents
-alike. Windows of five such words are joined by their hash. Where a document has most windows of a
-question, the values behind the placeholders are compared: a changed question uses the same new
-value wherever the old one stood, an accidental match doesn't.
+alike. Windows of five such words are joined by their hash. Where a document has a telling window of a
+question, the whole question is laid over the document at that place. If most of its windows fit, the
+values behind the placeholders are compared: a changed question uses the same new value wherever the
+old one stood, an accidental match doesn't.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from tidemark.llm.texts import Words, id_and_text, slices, span_hashes, window_h
 from tidemark.session import prepare
 
 WIDTH = 5
-LEAST_PLAIN = 3  # windows with fewer words of their own are compared only as they stand
+LEAST_PLAIN = 3  # windows with fewer words of their own don't lead to a question that has better ones
+ALIGNED = 1 << 21  # words that are compared at once
 BLOCK_BYTES = 64 << 20
 NUMBER, NAME, UNIT = 1, 2, 3
 
@@ -79,15 +81,17 @@ class Templates:
         literal = window_hashes(self.words, WIDTH)
         typed = window_hashes(np.where(self.types > 0, self.types.astype(np.uint64), self.words), WIDTH)
         own = (plain[WIDTH : WIDTH + n] - plain[:n])[whole]
-        mixed = whole[(own >= LEAST_PLAIN) & (own < WIDTH)]
+        some = (own > 0) & (own < WIDTH)
+        mixed = whole[some]
         # Every window as it stands, so that other capitals don't matter, and those with placeholders.
         self.places = np.concatenate([whole, mixed])
         self.windows = np.concatenate([literal[whole], typed[mixed]])
+        self.plain = np.concatenate([np.full(len(whole), WIDTH), own[some]])
 
 
 @dataclass
 class Questions:
-    """The windows of a block of questions, sorted by hash, and what is needed to compare values."""
+    """The telling windows of a block of questions, sorted by hash, and what is needed to compare all words."""
 
     ids: np.ndarray
     needed: np.ndarray  # windows of each question
@@ -96,13 +100,18 @@ class Questions:
     words: np.ndarray
     types: np.ndarray
     owner: np.ndarray
+    first: np.ndarray  # where each question begins in ``words``
 
     @classmethod
     def of(cls, ids: list, texts: list[str]) -> Questions:
         own = Templates(pa.array(texts, pa.string()))
-        order = np.argsort(own.windows, kind="stable")
+        most = np.zeros(len(ids), np.int64)
+        typed = own.plain < WIDTH
+        np.maximum.at(most, own.owner[own.places[typed]], own.plain[typed])
+        telling = np.flatnonzero(own.plain >= np.minimum(most, LEAST_PLAIN)[own.owner[own.places]])
+        order = telling[np.argsort(own.windows[telling], kind="stable")]
         return cls(
-            np.array(ids, object), own.needed, own.windows[order], own.places[order], own.words, own.types, own.owner
+            np.array(ids, object), own.needed, own.windows[order], own.places[order], own.words, own.types, own.owner, own.first
         )
 
     def maybe(self) -> np.ndarray:
@@ -118,12 +127,13 @@ class Questions:
         low = np.searchsorted(self.hashes, own.windows[likely], "left")
         times = np.searchsorted(self.hashes, own.windows[likely], "right") - low
         there, here = self.places[ranges(low, times)], np.repeat(own.places[likely], times)
+        here, there = self._aligned(own, here, there)
         pair = own.owner[here] * len(self.ids) + self.owner[there]
         order = np.argsort(pair, kind="stable")
         out = []
         for part in np.split(order, np.flatnonzero(np.diff(pair[order])) + 1) if len(order) else []:
             question = self.owner[there[part[0]]]
-            if len(part) < share * self.needed[question]:
+            if len(part) < share * self.needed[question] or len(np.unique(there[part])) < share * self.needed[question]:
                 continue
             good, changed = self._consistent(own, here[part], there[part])
             n = len(np.unique(there[part][good]))
@@ -131,6 +141,25 @@ class Questions:
                 out.append((own.owner[here[part[0]]], self.ids[question], n, self.needed[question], changed))
         return out
 
+    def _aligned(self, own: Templates, here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All windows that fit, in word or type, where questions are laid over documents at the given windows."""
+        laid = np.unique(np.stack([own.owner[here], self.owner[there], here - there], axis=1), axis=0)
+        length = np.diff(self.first)[laid[:, 1]]
+        block = np.cumsum(length) // ALIGNED
+        found = [(here[:0], there[:0])]
+        for part in np.split(np.arange(len(laid)), np.flatnonzero(np.diff(block)) + 1):
+            row, question, shift = (np.repeat(c, length[part]) for c in laid[part].T)
+            old = ranges(self.first[laid[part, 1]], length[part])
+            new = old + shift
+            inside = (new >= own.first[row]) & (new < own.first[row + 1])
+            new = np.where(inside, new, 0)
+            same_type = (self.types[old] > 0) & (self.types[old] == own.types[new])
+            fits = np.concatenate([[0], np.cumsum(inside & (same_type | (self.words[old] == own.words[new])))])
+            at = np.flatnonzero(fits[WIDTH:] - fits[:-WIDTH] == WIDTH)
+            at = at[old[at] + WIDTH <= self.first[question[at] + 1]]
+            found.append((new[at], old[at]))
+        return tuple(np.concatenate(c) for c in zip(*found))
+
     def _consistent(self, own: Templates, here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, bool]:
         """Which windows use for every value of the question the one that mostly stands for it."""
         new = own.words[here[:, None] + np.arange(WIDTH)]
