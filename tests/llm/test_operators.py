@@ -145,6 +145,17 @@ def test_disguised_identifiers_are_found_where_they_stand():
     assert personal_data.redacted("at the dot one two") == "at the dot one two"
 
 
+def test_mixed_disguises_are_found():
+    # Made-up addresses and numbers.
+    for text, kind in [
+        ("john (at) example dot com", "EMAIL"), ("john@example dot com", "EMAIL"), ("john at example [dot] com", "EMAIL"),
+        ("192 dot 168 dot 0 dot 1", "IP"), ("one nine two dot 168 dot zero [dot] one", "IP"),
+        ("+44 20 seven nine four six 0958", "PHONE"),
+    ]:
+        assert personal_data.redacted(f"see {text} now") == f"see <{kind}> now"
+    assert personal_data.redacted("3 one liter jars. One dot two.") == "3 one liter jars. One dot two."
+
+
 def test_text_counts_equal_plain_ones(docs):
     for row in quality_rules.describe(docs).collect():
         text = TEXTS[6 if row["doc_id"] is None else row["doc_id"]] or ""

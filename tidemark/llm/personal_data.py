@@ -85,14 +85,18 @@ LOOK_ALIKES = _look_alikes()
 _DIGITS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789"))
 _WORD = f"(?:{'|'.join(_DIGITS)})"
 _BEYOND_LATIN = re.compile("[\u0370-\U0010ffff]")
-# Digits are read from words only where at least seven follow each other.
-_SPELLED = re.compile(rf"(?:\bplus[ -]+)?\b{_WORD}(?:[ -]+{_WORD}){{6,}}\b", re.IGNORECASE)
+_DOT = r"(?: dot |[ \t]*[\[({<][ \t]*dot[ \t]*[\])}>][ \t]*)"
+# Digits are read from words where at least seven follow each other, or where they touch a digit, a plus or a dot.
+_SPELLED = re.compile(rf"(?:\bplus[ -]+)?\b{_WORD}(?:[ ().-]{{1,3}}{_WORD})*\b", re.IGNORECASE)
 _TWO_SPELLED = re.compile(rf"[eorxn][ -]+{_WORD}[ -]+{_WORD}\b", re.IGNORECASE)
+_TOUCHING = re.compile(rf"(?:[\d+][ ().-]*|dot[ \t\])}}>]+){_WORD}\b|\b{_WORD}(?:[ ().-]*\d|{_DOT})", re.IGNORECASE)
+_BEFORE = re.compile(rf"(?:[\d+][ ().-]*|{_DOT})$", re.IGNORECASE)
+_AFTER = re.compile(rf"[ ().-]*\d|{_DOT}", re.IGNORECASE)
 _SPELLED_PART = re.compile(rf"plus[ -]+|{_WORD}(?:[ -]+(?={_WORD}))?", re.IGNORECASE)
 _BRACKETED = re.compile(r"[\[({<][ \t]*(at|dot)[ \t]*[\])}>][ \t]*", re.IGNORECASE)
 # Without brackets, "at" counts only in "name at host dot end".
-_BARE = re.compile(r"(?<=[A-Za-z0-9_%+-]) at (?=[A-Za-z0-9-]+(?: dot [A-Za-z0-9-]+)+\b)", re.IGNORECASE)
-_BARE_DOT = re.compile(r" dot (?=[A-Za-z0-9])", re.IGNORECASE)
+_BARE = re.compile(rf"(?<=[A-Za-z0-9_%+-]) at (?=[A-Za-z0-9.-]+(?:{_DOT}[A-Za-z0-9.-]+)+\b)", re.IGNORECASE)
+_BARE_DOT = re.compile(r" dot (?=\w)", re.IGNORECASE)
 
 
 def _rewrites(text: str) -> list[tuple[int, int, str]]:
@@ -100,8 +104,10 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
     found = []
     if not text.isascii() and _BEYOND_LATIN.search(text) and (odd := LOOK_ALIKES.keys() & set(text)):
         found += [(i, i + 1, LOOK_ALIKES[c]) for i, c in enumerate(text) if c in odd]
-    for run in _SPELLED.finditer(text) if _TWO_SPELLED.search(text) else ():
-        for m in _SPELLED_PART.finditer(text, run.start(), run.end()):
+    for run in _SPELLED.finditer(text) if _TWO_SPELLED.search(text) or _TOUCHING.search(text) else ():
+        words = list(_SPELLED_PART.finditer(text, run.start(), run.end()))
+        touches = _BEFORE.search(text, max(0, run.start() - 12), run.start()) or _AFTER.match(text, run.end())
+        for m in words if touches or len(words) >= 7 else ():
             word = m[0].strip(" -").lower()
             found.append((m.start(), m.end(), _DIGITS.get(word, "+")))
     for m in _BRACKETED.finditer(text):
@@ -109,8 +115,9 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
         while start and text[start - 1] in " \t":
             start -= 1
         found.append((start, m.end(), "@" if m[1].lower() == "at" else "."))
-    if _BARE_DOT.search(text) and (bare := [(m.start(), m.end(), "@") for m in _BARE.finditer(text)]):
-        found += bare + [(m.start(), m.end(), ".") for m in _BARE_DOT.finditer(text)]
+    dots = [(m.start(), m.end(), ".") for m in _BARE_DOT.finditer(text)]
+    if found or dots:
+        found += dots + [(m.start(), m.end(), "@") for m in _BARE.finditer(text)]
     found.sort()
     apart: list[tuple[int, int, str]] = []
     for one in found:
