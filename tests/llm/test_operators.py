@@ -191,6 +191,12 @@ def test_insults_are_found_with_characters_between(spark):
     assert high > 0.5 and high >= gapped > low and empty < 0.3
 
 
+def test_insults_with_a_character_between_all_letters_equal_plain_ones():
+    model = toxicity.ToxicityModel(["idiot", "stupid"])
+    got = model.features(pa.array(["i.d.i.o.t", "you i*d*i*o*t", "you i d i o t!", "s.t.u.p.i.d", "a b", ""]))
+    assert got.round(2).tolist() == [[1, 0], [1, 0], [1, 0], [0, 1], [0, 0], [0, 0]]
+
+
 def test_base_scores_are_add_one_frequencies(docs):
     rows = word_model.score_texts(docs, F.col("doc_id") != 6).collect()
     tokens = lambda t: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None]

@@ -1,7 +1,8 @@
 """Score texts for toxicity with a support vector machine over a string kernel.
 
 The kernel compares two words by the subsequences of three letters that they share; letters further
-apart count less. So "idi-ot" or "idxiot" stays close to "idiot". Landmarks are words that labelled
+apart count less. So "idxiot" stays close to "idiot". Words are also compared without what isn't a letter,
+and letters that stand alone are joined, so "i.d.i.o.t" and "i d i o t" equal "idiot". Landmarks are words that labelled
 texts show to matter. A text is described by how close its words come to each landmark, turned by the
 Nyström method into coordinates in which a linear machine works like one with the full kernel.
 """
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,15 @@ def _letters_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return _LETTER[joined.data[inside]], word, length[word] - place
 
 
+def _joined_letters(letters: pa.Array, which: np.ndarray, owner: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """What three or more words of one letter in a row spell, and the text of each."""
+    single = (pc.utf8_length(letters).to_numpy(zero_copy_only=False) == 1)[which]
+    at = np.flatnonzero(single)
+    runs = np.split(at, np.flatnonzero((np.diff(at) > 1) | (np.diff(owner[at]) > 0)) + 1)
+    runs = [r for r in runs if len(r) >= 3]
+    return ["".join(letters.take(pa.array(which[r])).to_pylist()) for r in runs], np.array([owner[r[0]] for r in runs], np.int64)
+
+
 @dataclass
 class ToxicityModel:
     landmarks: list[str]
@@ -87,18 +98,25 @@ class ToxicityModel:
         """For each text the closest that any of its words comes to each landmark."""
         found = Words(column)
         words = found.strings().dictionary_encode()
+        which, owner = words.indices.to_numpy(), np.repeat(np.arange(len(column)), np.diff(found.first))
+        letters = pc.replace_substring_regex(words.dictionary, r"[^\p{L}]+", "")
+        joined, of = _joined_letters(letters, which, owner)
+        which, owner = np.concatenate([which, len(letters) + np.arange(len(joined))]), np.concatenate([owner, of])
+        known, letters = (pa.concat_arrays([w, pa.array(joined, w.type)]) for w in (words.dictionary, letters))
+        gapped = pc.match_substring_regex(known, r"\p{L}[^\p{L}]+\p{L}").to_numpy(zero_copy_only=False)
         times, landmark, value = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-        for k in range(0, len(words.dictionary), 10_000):
-            near = self.closeness(words.dictionary[k : k + 10_000])
+        for k in range(0, len(known), 10_000):
+            near = self.closeness(known[k : k + 10_000])
+            if len(some := np.flatnonzero(gapped[k : k + 10_000])):
+                near[some] = np.maximum(near[some], self.closeness(letters.take(pa.array(some + k))))
             word, close = np.nonzero(near >= LEAST)
             times.append(np.bincount(word, minlength=len(near)))
             landmark.append(close)
             value.append(near[word, close])
         times, landmark, value = map(np.concatenate, (times, landmark, value))
-        which = words.indices.to_numpy()
         some = np.flatnonzero(times[which])
         entry = ranges((np.cumsum(times) - times)[which[some]], times[which[some]])
-        owner = np.repeat(np.repeat(np.arange(len(column)), np.diff(found.first))[some], times[which[some]])
+        owner = np.repeat(owner[some], times[which[some]])
         out = np.zeros((len(column), len(self.landmarks)), np.float32)
         np.maximum.at(out.reshape(-1), owner * out.shape[1] + landmark[entry], value[entry])
         return out
