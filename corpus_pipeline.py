@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import find_benchmark_questions
 from tidemark.llm.language import UNDETERMINED, identify_languages, learn_languages
-from tidemark.llm.near_duplicates import keep_one_of_each, only
+from tidemark.llm.near_duplicates import ROW, keep_one_of_each, numbered, only
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.personal_data import redact_personal_data
 from tidemark.llm.queries import tokenizer_path
@@ -33,9 +33,10 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a question of the ``benchmark`` table."""
-    found = find_benchmark_questions(docs, read_table(spark, data_dir, "benchmark"))
-    leaks = materialize(found.select("doc_id").distinct(), "leaks")
-    return only(docs, leaks, "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = find_benchmark_questions(rows.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    leaks = materialize(found.select(F.col("doc_id").alias(ROW)).distinct(), "leaks")
+    return only(rows, leaks, "left_anti", ROW).select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

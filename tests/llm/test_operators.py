@@ -233,4 +233,13 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, docs, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, str(tmp_path))
         assert kept.columns == docs.columns
-    assert {3, 4, 7, 9} <= {r["doc_id"] for r in kept.collect()} <= {3, 4, 7, 9, None}
+    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 7, 9]
+
+
+def test_repeated_rows_and_rows_without_id_are_dropped_too(spark, tmp_path):
+    rows = [(5, prose(1, 80)), (4, prose(1, 80)), (4, prose(1, 80)), (None, prose(2, 80)), (None, prose(2, 80)), (None, prose(3, 80))]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(3)
+    kept = near_duplicates.keep_one_of_each(table)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[3], rows[5]], key=str)
+    spark.createDataFrame([(1, prose(2, 80))], "item_id BIGINT, text STRING").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert {r["text"] for r in corpus_pipeline.without_benchmark(spark, kept, str(tmp_path)).collect()} == {rows[1][1], rows[5][1]}

@@ -29,6 +29,7 @@ SLICE_BYTES = 1 << 20
 BROADCAST_IDS = 500_000
 BLOCK_MEMBERS, BLOCK_SHINGLES = 400, 400_000
 TABLE_COLUMNS = 4096
+ROW = "_row_number"
 _U = np.uint64
 
 
@@ -100,12 +101,12 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids`` (or isn't, with "left_anti").
+def only(docs: DataFrame, ids: DataFrame, how: str = "left_semi", key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in ``ids`` (or isn't, with "left_anti").
 
     Texts stay where they are if the ids are few enough to be sent to every executor.
     """
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, how)
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -241,7 +242,21 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """A written copy of ``docs`` with a number for each row in the column ``ROW``."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that ``group_near_duplicates`` doesn't keep."""
-    groups = group_near_duplicates(docs, width, percent)
-    return only(docs, materialize(groups.where("NOT kept").select("doc_id"), "dropped"), "left_anti")
+    """One row of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Repeated rows and rows without an id are rows like any others. Null and empty texts are all kept.
+    """
+    rows = numbered(docs)
+    groups = group_near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), width, percent)
+    groups = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    groups = materialize(groups, "grouped")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    dropped = materialize(groups.select(ROW).join(kept, ROW, "left_anti"), "dropped")
+    return only(rows, dropped, "left_anti", ROW).drop(ROW)
