@@ -15,6 +15,7 @@ from tidemark.llm.near_duplicates import group_near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.personal_data import find_personal_data
 from tidemark.llm.quality_rules import judge, learn_from
+from tidemark.llm.token_alignment import align_tokenizers
 from tidemark.llm.token_counts import count_tokens
 from tidemark.llm.toxicity import learn_toxicity, score_toxicity
 from tidemark.llm.word_model import score_texts
@@ -22,9 +23,9 @@ from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
 
-def tokenizer_path() -> str:
-    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer in the folder that ``TOKENIZER_DIR`` names, the byte-level one by default."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(parts: int) -> Column:
@@ -108,3 +109,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark question, with the question."""
     docs, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     return find_benchmark_questions(docs, benchmark)
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece-based tokenizer fit together in every document."""
+    return align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
