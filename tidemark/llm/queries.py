@@ -15,6 +15,7 @@ from tidemark.llm.near_duplicates import group_near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.personal_data import find_personal_data
 from tidemark.llm.quality_rules import judge, learn_from
+from tidemark.llm.repeated_passages import remove_repeated_passages
 from tidemark.llm.token_alignment import align_tokenizers
 from tidemark.llm.token_counts import count_tokens
 from tidemark.llm.toxicity import learn_toxicity, score_toxicity
@@ -114,3 +115,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece-based tokenizer fit together in every document."""
     return align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    kept = remove_repeated_passages(read_table(spark, data_dir, "documents"), width=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
