@@ -174,10 +174,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     usable = texts.where("doc_id IS NOT NULL")
     every = materialize(_node_rows(usable, width, node), "nodes")
 
+    # Aggregates are written before they are joined: Spark can then split the rows of a hot node or window over several tasks.
     alone = lambda edge: (F.min(edge) == F.max(edge)) & (F.min(edge) != 0)
     repeated = every.groupBy("node").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), alone("after").alias("onward"), alone("before").alias("back")
     ).where("low < high")
+    repeated = materialize(repeated, "repeated")
     entry = F.struct("place", "low", "high", "onward", "back")
     lists = every.select("doc_id", "digest", "place", "node").join(repeated, "node")
     lists = materialize(lists.groupBy("doc_id", "digest").agg(F.sort_array(F.collect_set(entry)).alias("nodes")), "repeated_nodes")
@@ -185,7 +187,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     windows = materialize(_windows(usable.join(_sized(lists, "nodes"), ["doc_id", "digest"]), width, node), "windows")
     single = windows.where("length = 0")
     first = single.groupBy("one", "two").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    later = single.join(first.drop("high"), ["one", "two"]).where("doc_id > low").withColumn("length", F.lit(1))
+    later = single.join(materialize(first.drop("high"), "first_windows"), ["one", "two"]).where("doc_id > low").withColumn("length", F.lit(1))
     run = F.struct("start", "length")
     gone = windows.where("length > 0").select("doc_id", "digest", run.alias("run")).union(later.select("doc_id", "digest", run))
     gone = materialize(gone.groupBy("doc_id", "digest").agg(F.collect_set("run").alias("runs")), "repeated_windows")
