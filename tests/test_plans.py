@@ -1,13 +1,18 @@
 """Plan checks: batch jobs stay in built-in expressions and never run an unpartitioned
 window over raw rows, and scans read only the columns a job needs."""
 
+import re
+
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tidemark.plans import catalog
 
 STREAM_BACKED = {"line_ingest", "buffered_sink"}
-RENDERING = {"stock_report_lines", "alert_lines"}
+# A window's partition columns come first; without any, its order does. Only the totals of an ordered scan's buckets may do that.
+UNPARTITIONED = re.compile(r"windowspecdefinition\((?!_tm1_b#)[^,]* (ASC|DESC) ")
 
 
 def _plan(df) -> str:
@@ -17,12 +22,14 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", sorted(set(catalog.JOBS) - STREAM_BACKED))
 def test_batch_plan(spark, name):
     plan = _plan(catalog.JOBS[name](spark, f"{data_root()}/sf0.01"))
-    if name not in RENDERING:
-        assert "EvalPython" not in plan
-    for line in plan.splitlines():
-        if "Window [" in line:
-            # Window [functions], [partition spec], [order spec]
-            assert "], [], [" not in line, line
+    assert "EvalPython" not in plan
+    assert not UNPARTITIONED.search(plan)
+
+
+def test_unpartitioned_windows_are_noticed(spark):
+    number = lambda w: F.row_number().over(w.orderBy("id"))
+    assert UNPARTITIONED.search(_plan(spark.range(3).select(number(Window))))
+    assert not UNPARTITIONED.search(_plan(spark.range(3).select(number(Window.partitionBy("id")))))
 
 
 def test_scans_are_pruned_and_filtered(spark):

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import double_text, double_text_py, timestamp_text
+from tidemark.functions.text import double_text, timestamp_text
 from tidemark.operators import market
 from tidemark.operators.counts import count_batches, count_trigger
 from tidemark.operators.joins import exclude, exclude_ordered
@@ -156,14 +156,14 @@ def test_ordered_exclusion_keeps_rows_before_resignation(spark):
     assert sorted(r.seq for r in exclude(staff, resigned).collect()) == [4]
 
 
-def test_double_text():
-    assert double_text_py(104.0) == "104.0"
-    assert double_text_py(-1.9230769230769231) == "-1.9230769230769231"
-    assert double_text_py(1.0e7) == "1.0E7"
-    assert double_text_py(0.00099) == "9.9E-4"
-    assert double_text_py(1e23) == "1.0E23"
-    assert double_text_py(float("inf")) == "Infinity"
-    assert double_text_py(float("nan")) == "NaN"
+def test_double_text_layouts(spark):
+    cases = {
+        104.0: "104.0", -1.9230769230769231: "-1.9230769230769231", 1.0e7: "1.0E7", 9999999.999999998: "9999999.999999998",
+        0.001: "0.001", 0.00099: "9.9E-4", 1e23: "1.0E23", -0.0: "-0.0", 1.7976931348623157e308: "1.7976931348623157E308",
+        float("inf"): "Infinity", float("-inf"): "-Infinity", float("nan"): "NaN", None: "null",
+    }
+    rows = spark.createDataFrame([(v,) for v in cases], "v DOUBLE").select(double_text(F.col("v"))).collect()
+    assert [r[0] for r in rows] == list(cases.values())
 
 
 def test_timestamp_text(spark):

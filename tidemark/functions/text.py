@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # A word is a run of ASCII letters, ASCII digits and underscores; everything else separates.
 WORD = r"[A-Za-z0-9_]+"
@@ -24,78 +19,37 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
-def double_text_py(value: float | None) -> str:
-    """Shortest decimal that reads back to ``value``, laid out as Java prints doubles.
-
-    Plain notation with at least one fractional digit for 1e-3 <= |v| < 1e7,
-    otherwise ``d.dddE[-]n``; ``Infinity``, ``-Infinity``, ``NaN``; None gives "null".
-    """
-    if value is None:
-        return "null"
-    v = float(value)
-    if v != v:
-        return "NaN"
-    if v in (float("inf"), float("-inf")):
-        return "Infinity" if v > 0 else "-Infinity"
-    if v == 0.0:
-        return "-0.0" if math.copysign(1.0, v) < 0 else "0.0"
-    if 1e-3 <= abs(v) < 1e7:
-        # Python's shortest repr uses plain notation with a fractional digit in this range.
-        return repr(v)
-    sign, digits, exp = Decimal(repr(v)).as_tuple()
-    text = "".join(map(str, digits)).rstrip("0") or "0"
-    exp += len("".join(map(str, digits))) - len(text)
-    sci = len(text) + exp - 1  # exponent of the leading digit
-    prefix = "-" if sign else ""
-    if 1e-3 <= abs(v) < 1e7:
-        if exp >= 0:
-            return f"{prefix}{text}{'0' * exp}.0"
-        point = len(text) + exp
-        if point > 0:
-            return f"{prefix}{text[:point]}.{text[point:]}"
-        return f"{prefix}0.{'0' * (-point)}{text}"
-    return f"{prefix}{text[0]}.{text[1:] or '0'}E{sci}"
-
-
-@F.pandas_udf(StringType())
-def _double_text_udf(values: pd.Series) -> pd.Series:
-    # Arrow hands NULL doubles over as NaN; the caller maps real NULLs to "null" itself.
-    return values.map(double_text_py)
-
-
 def double_text(value: Column) -> Column:
-    """Render a double column as shortest round-trip Java-style text; NULL gives "null".
+    """Render a double as the shortest decimal that reads back to it, laid out as Java prints doubles.
 
-    The JVM's own double-to-string conversion is not always the shortest form on
-    every Java version, so this runs as an Arrow-batched function over report rows.
+    Plain notation with at least one fractional digit for 1e-3 <= |v| < 1e7, otherwise ``d.dddE[-]n``;
+    ``Infinity``, ``-Infinity``, ``NaN``; NULL gives "null". The JVM's own text isn't always the shortest, so
+    15, 16 and 17 significant digits are tried.
     """
     v = value.cast("double")
-    return F.when(v.isNull(), F.lit("null")).otherwise(_double_text_udf(v))
-
-
-@F.pandas_udf(StringType())
-def _joined_double_text_udf(values: pd.DataFrame) -> pd.Series:
-    # Fields alternate: value, then whether it is NULL (Arrow turns NULL doubles into NaN).
-    names = list(values.columns)
-    sep = values[names[-1]]
-    parts = []
-    for v, is_null in zip(names[:-1:2], names[1:-1:2]):
-        rendered = values[v].map(double_text_py)
-        parts.append(rendered.where(~values[is_null].astype(bool), "null"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out + sep + part
-    return out
+    tried = F.filter(F.array(*[F.format_string(f"%.{n}e", v) for n in (14, 15, 16)]), lambda text: text.cast("double") == v)
+
+    def lay_out(text: Column) -> Column:
+        sign = F.when(text.startswith("-"), "-").otherwise("")
+        digits = F.regexp_replace(F.regexp_extract(text, r"(\d\.\d+)e", 1), r"\.|0+$", "")
+        digits = F.when(digits == "", "0").otherwise(digits)
+        exponent = F.regexp_extract(text, r"e\+?(-?\d+)", 1).cast("int")
+        after = lambda place: F.when(F.length(digits) >= place, F.substring(digits, place, F.lit(20))).otherwise("0")
+        large = F.concat(F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0")), F.lit("."), after(exponent + 2))
+        small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+        scientific = F.concat(F.substring(digits, 1, 1), F.lit("."), after(F.lit(2)), F.lit("E"), exponent.cast("string"))
+        plain = (digits == "0") | exponent.between(-3, 6)
+        return F.concat(sign, F.when(~plain, scientific).when(exponent < 0, small).otherwise(large))
+
+    special = F.isnan(v) | (F.abs(v) == float("inf"))
+    # A list of one binds the text, so that its expression isn't repeated.
+    laid_out = F.transform(F.slice(tried, 1, 1), lay_out)
+    return F.when(v.isNull(), "null").when(special, v.cast("string")).otherwise(F.element_at(laid_out, 1))
 
 
 def joined_double_text(values: list[Column], sep: str) -> Column:
-    """Render several double columns as :func:`double_text` does, joined by ``sep``,
-    in one vectorized call per row batch."""
-    fields = []
-    for i, v in enumerate(values):
-        d = v.cast("double")
-        fields += [d.alias(f"v{i}"), d.isNull().alias(f"n{i}")]
-    return _joined_double_text_udf(F.struct(*fields, F.lit(sep).alias("sep")))
+    """Several double columns as :func:`double_text` renders them, joined by ``sep``."""
+    return F.concat_ws(sep, *[double_text(v) for v in values])
 
 
 def timestamp_text(ts: Column) -> Column:

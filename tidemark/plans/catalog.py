@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import landing, live, market, numbers, people, purchases, staff, streams, text
 from tidemark.sources import sinks
-from tidemark.sources.landing import parse_feed
+from tidemark.sources.landing import split_lines
+from tidemark.sources.tables import read_table
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_trades": landing.load_trades,
@@ -134,12 +135,13 @@ WRITERS: dict[str, Callable[[SparkSession, DataFrame, str], None]] = {
 }
 
 
-# Jobs that start from raw lines set the bad lines of their feed aside.
+# Jobs that start from raw lines set the bad lines of their feed aside: its table and name.
 RAW_FEEDS = {
-    "raw_trade_minute_report": "trades",
-    "raw_monthly_profit": "purchases",
-    "raw_count_batch_sum": "pairs",
-    "raw_department_headcount": "employees",
+    "raw_trade_minute_report": ("landing_lines", "trades"),
+    "raw_monthly_profit": ("landing_lines", "purchases"),
+    "raw_count_batch_sum": ("landing_lines", "pairs"),
+    "raw_department_headcount": ("landing_lines", "employees"),
+    "raw_large_move_alerts": ("live_lines", "trades"),
 }
 
 
@@ -152,11 +154,8 @@ def write_result(spark: SparkSession, name: str, df: DataFrame, out: str, data_d
     writer = WRITERS.get(name, _parquet)
     if name in RAW_FEEDS and data_dir is not None:
         writer(spark, df, f"{out}/result")
-        feed = RAW_FEEDS[name]
-        lines = landing.lines(spark, data_dir).where(F.col("feed") == feed)
-        bad = parse_feed(lines, feed).where(~F.col("ok")).select("seq")
-        lines.join(bad, "seq", "left_semi").select("seq", "feed", "line").write.mode("overwrite").parquet(
-            f"{out}/quarantine"
-        )
+        table, feed = RAW_FEEDS[name]
+        _, bad = split_lines(read_table(spark, data_dir, table), feed)
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
         return
     writer(spark, df, out)
