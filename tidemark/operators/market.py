@@ -118,13 +118,21 @@ def large_moves(
     peaks = kept.groupBy("stock", w.alias("_tm_w")).agg(
         F.max(F.struct(F.col("price").alias("p"), (-F.col("seq")).alias("o"), F.col("ts").alias("t"))).alias("_tm_pk")
     )
+    return moves_between(
+        peaks.select(
+            "stock",
+            F.col("_tm_w.start").alias("window_start"),
+            F.col("_tm_pk.t").alias("ts"),
+            F.col("_tm_pk.p").alias("current_max"),
+        ),
+        threshold,
+    )
+
+
+def moves_between(peaks: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """The peaks (stock, window_start, ts, current_max) that differ by more than ``threshold`` percent from their stock's previous one."""
     by_stock = Window.partitionBy("stock").orderBy("window_start")
-    peaks = peaks.select(
-        "stock",
-        F.col("_tm_w.start").alias("window_start"),
-        F.col("_tm_pk.t").alias("ts"),
-        F.col("_tm_pk.p").alias("current_max"),
-    ).withColumn("previous_max", F.lag("current_max").over(by_stock))
+    peaks = peaks.withColumn("previous_max", F.lag("current_max").over(by_stock))
     change = (F.col("current_max") - F.col("previous_max")) / F.col("previous_max") * 100.0
     return peaks.where(F.col("previous_max").isNotNull() & (F.abs(change) > threshold)).select(
         "stock", "window_start", "ts", change.alias("change"), "previous_max", "current_max"

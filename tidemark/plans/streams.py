@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans.market import alert_text, report_lines
 from tidemark.plans.purchases import MONTH_RUNNING_AGGREGATES_SQL
 from tidemark.session import run_folder
 from tidemark.sources.tables import table_path
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, trades
+from tidemark.streaming.outputs import read_parts
 
 
 def _source(data_dir: str, table: str) -> str:
@@ -61,6 +63,34 @@ def month_running_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return each.select("seq", "label", "month", "value", "from_seq")
 
 
+def minute_report_updates(spark: SparkSession, data_dir: str, batch_size: int = 5000) -> DataFrame:
+    """The one-minute report of streamed trades, whose lateness is judged ``batch_size`` trades at a time."""
+    run = run_folder(spark, "minute_report_updates")
+    for _ in range(2):
+        trades.minute_report_stream(spark, _source(data_dir, "trades"), f"{run}/out", f"{run}/checkpoint", batch_size)
+    return read_parts(spark, f"{run}/out/report/table")
+
+
+def live_trade_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report lines and alert lines that the trade analysis writes about the live feed's raw lines."""
+    run = run_folder(spark, "live_trade_lines")
+    for _ in range(2):
+        trades.trade_analysis_stream(spark, _source(data_dir, "live_lines"), f"{run}/out", f"{run}/checkpoint")
+    report, alert = (
+        render(read_parts(spark, f"{run}/out/{name}/table")).select(F.lit(name).alias("output"), "window_start", "line")
+        for name, render in (("report", report_lines), ("alert", alert_text))
+    )
+    return report.unionByName(alert)
+
+
+def live_large_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large-move alerts of the live feed's raw trade lines, from the stream that writes their sentences."""
+    run = run_folder(spark, "live_large_moves")
+    for _ in range(2):
+        trades.trade_analysis_stream(spark, _source(data_dir, "live_lines"), f"{run}/out", f"{run}/checkpoint", outputs="alert")
+    return read_parts(spark, f"{run}/out/alert/table")
+
+
 # Plain SQL (DuckDB dialect) stating what the stream's update table holds. Used by the tests.
 MONTH_RUNNING_UPDATES_SQL = f"""
 WITH figures AS (

@@ -37,6 +37,22 @@ class Carried:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(f"{self.path}/{name}/{self.batch_id - 1}")
 
+    def written(self, spark: SparkSession, name: str, batch_id: int | None = None) -> DataFrame:
+        """Table ``name`` as this micro-batch, or the given one, has written it."""
+        return spark.read.parquet(f"{self.path}/{name}/{self.batch_id if batch_id is None else batch_id}")
+
+    def after_last(self, spark: SparkSession, name: str) -> Carried:
+        """This state as the micro-batch after the last finished one will see it: the one that wrote ``name`` last."""
+        context = spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        files = path.getFileSystem(context._jsc.hadoopConfiguration())
+        done = [-1]
+        if files.exists(path):
+            for folder in files.listStatus(path):
+                if files.exists(context._jvm.org.apache.hadoop.fs.Path(folder.getPath(), "_SUCCESS")):
+                    done.append(int(folder.getPath().getName()))
+        return self.at(max(done) + 1)
+
     def write(self, table: DataFrame, name: str) -> None:
         """Leave ``table`` for the next micro-batch; of what this run wrote, the last two are kept."""
         folder = f"{self.path}/{name}"
