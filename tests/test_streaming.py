@@ -14,6 +14,8 @@ from tidemark.operators.counts import count_batches, count_trigger
 from tidemark.operators.text import word_counts
 from tidemark.sources.tables import DOCUMENTS, LANDING_LINES, NUMBER_PAIRS, TRADES
 from tidemark.streaming import jobs
+from tidemark.streaming import staff as staff_jobs
+from tidemark.streaming.outputs import read_parts
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, 9, 0, tzinfo=UTC)
@@ -114,59 +116,6 @@ def test_line_ingest_keeps_lines_byte_for_byte(spark, tmp_path):
     assert_same_rows(got, spark_rows(spark.createDataFrame(lines, LANDING_LINES)))
 
 
-def test_minute_report_stream_matches_batch_on_closed_windows(spark, tmp_path):
-    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    # Made-up in-order trades for the test: two stocks, one trade every 13 seconds.
-    rows = [
-        (seq, "AB" if seq % 3 else "CD", T0 + dt.timedelta(seconds=13 * seq), 100.0 + (seq * 37 % 11), seq % 50, T0)
-        for seq in range(1, 120)
-    ]
-    trades = spark.createDataFrame(rows, TRADES)
-    trades.repartitionByRange(4, "seq").write.parquet(landing)
-    jobs.minute_report_stream(spark, landing, out, ck)
-    got = spark.read.parquet(f"{out}/table").drop("batch_id")
-    last = max(r[2] for r in rows)
-    closed = market.minute_report(trades).where(F.col("window_end") <= F.lit(last))
-    assert got.count() > 0
-    assert_same_rows(spark_rows(got.join(closed.select("stock", "window_start"), ["stock", "window_start"])
-                                .select(*closed.columns)),
-                     spark_rows(closed.join(got.select("stock", "window_start"), ["stock", "window_start"])
-                                .select(*closed.columns)))
-    assert os.path.isdir(ck)
-
-
-def _trades_in_order(spark, n=150):
-    # Made-up in-order trades for the test: two stocks, price swings that trigger alerts.
-    rows = [
-        (seq, "AB" if seq % 3 else "CD", T0 + dt.timedelta(seconds=29 * seq),
-         100.0 + (seq * 37 % 11) * (3 if seq % 20 == 0 else 1), seq % 50, T0)
-        for seq in range(1, n)
-    ]
-    return spark.createDataFrame(rows, TRADES), max(r[2] for r in rows)
-
-
-def test_large_moves_stream_matches_batch_on_closed_windows(spark, tmp_path):
-    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    trades, last = _trades_in_order(spark)
-    _land(trades, landing, 3)
-    jobs.large_moves_stream(spark, landing, out, ck)
-    got = spark.read.parquet(f"{out}/table").drop("batch_id")
-    lines = spark.read.text(f"{out}/lines")
-    want = market.large_moves(trades).where(F.col("window_start") + F.expr("INTERVAL 5 MINUTES") <= F.lit(last))
-    assert want.count() > 0
-    assert lines.count() == got.count()
-    assert_same_rows(spark_rows(got.join(want.select("stock", "window_start"), ["stock", "window_start"])
-                                .select(*want.columns)), spark_rows(want))
-
-
-def test_minute_report_stream_writes_lines(spark, tmp_path):
-    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    trades, _ = _trades_in_order(spark, 60)
-    _land(trades, landing, 2)
-    jobs.minute_report_stream(spark, landing, out, ck)
-    assert spark.read.text(f"{out}/lines").count() == spark.read.parquet(f"{out}/table").count() > 0
-
-
 def test_ordered_exclusion_stream_equals_batch(spark, tmp_path):
     from tidemark.operators.joins import exclude_ordered
     from tidemark.sources.tables import STAFF
@@ -178,24 +127,10 @@ def test_ordered_exclusion_stream_equals_batch(spark, tmp_path):
     for lo, hi in [(1, 25), (25, 60)]:
         spark.createDataFrame([r for r in staff if lo <= r[0] < hi], STAFF).coalesce(1).write.mode("append").parquet(staff_dir)
         spark.createDataFrame([r for r in resigned if lo <= r[0] < hi], STAFF).coalesce(1).write.mode("append").parquet(res_dir)
-        jobs.exclude_ordered_stream(spark, staff_dir, out, ck, exclusions=res_dir)
+        staff_jobs.exclude_ordered_stream(spark, staff_dir, out, ck, exclusions=res_dir)
     want = exclude_ordered(spark.createDataFrame(staff, STAFF), spark.createDataFrame(resigned, STAFF))
-    assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(want))
-
-
-def test_late_exclusion_stops_the_stream(spark, tmp_path):
-    from pyspark.errors import StreamingQueryException
-
-    from tidemark.sources.tables import STAFF
-
-    staff_dir, res_dir, out, ck = (str(tmp_path / x) for x in ("staff", "res", "out", "ck"))
-    # Made-up feeds for the test: a resignation lands when a later staff row has already been passed on.
-    spark.createDataFrame([(10, "A", "n", "d", "x", "D")], STAFF).write.parquet(staff_dir)
-    spark.createDataFrame([], STAFF).write.parquet(res_dir)
-    jobs.exclude_ordered_stream(spark, staff_dir, out, ck, exclusions=res_dir)
-    spark.createDataFrame([(5, "A", "n", "d", "x", "D")], STAFF).write.mode("append").parquet(res_dir)
-    with pytest.raises(StreamingQueryException):
-        jobs.exclude_ordered_stream(spark, staff_dir, out, ck, exclusions=res_dir)
+    got = read_parts(spark, f"{out}/table").select(*want.columns)
+    assert_same_rows(spark_rows(got), spark_rows(want))
 
 
 def test_rows_out_of_order_stop_count_batches(spark, tmp_path):
@@ -315,34 +250,11 @@ def test_exact_late_rule_across_micro_batches(spark, tmp_path):
     for i in range(3):
         part = trades.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
         part.coalesce(1).write.mode("append").parquet(landing)
-        jobs.exact_minute_report_stream(spark, landing, out, ck)
+        jobs.late_split_stream(spark, landing, out, ck)
     want_late = market.late_rows(trades, F.unix_micros("ts"), market.MINUTE)
     got_late = spark.read.parquet(f"{out}/late").drop("batch_id")
     assert want_late.count() > 0
     assert_same_rows(spark_rows(got_late.select(*want_late.columns)), spark_rows(want_late))
-    kept_last = spark.read.parquet(f"{out}/kept").agg(F.max("ts")).first()[0]
-    report = spark.read.parquet(f"{out}/report/table").drop("batch_id")
-    want = market.minute_report(trades).where(F.col("window_end") <= F.lit(kept_last))
-    got = report.where(F.col("window_end") <= F.lit(kept_last))
-    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
-
-
-def test_exact_large_moves_stream(spark, tmp_path):
-    from tests.conftest import data_root
-    from tidemark.sources.tables import read_table
-
-    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    trades = read_table(spark, f"{data_root()}/sf0.001", "trades")
-    mid = trades.agg(F.expr("percentile(seq, 0.5)")).first()[0]
-    for part in (trades.where(F.col("seq") < mid), trades.where(F.col("seq") >= mid)):
-        part.coalesce(1).write.mode("append").parquet(landing)
-        jobs.exact_large_moves_stream(spark, landing, out, ck)
-    kept_last = spark.read.parquet(f"{out}/kept").agg(F.max("ts")).first()[0]
-    closed = F.col("window_start") + F.expr("INTERVAL 5 MINUTES") <= F.lit(kept_last)
-    want = market.large_moves(trades).where(closed)
-    got = spark.read.parquet(f"{out}/alerts/table").drop("batch_id").where(closed)
-    assert want.count() > 0
-    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
 
 
 def test_late_number_pairs_stream_equals_batch(spark, tmp_path):

@@ -40,7 +40,11 @@ def live_trade_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each staff line whose id has not resigned before it, the headcount of its department so far."""
-    lines = read_table(spark, data_dir, "live_lines")
+    return headcounts(read_table(spark, data_dir, "live_lines"))
+
+
+def headcounts(lines: DataFrame) -> DataFrame:
+    """The running headcounts of raw staff and resignation lines."""
     staff, resigned = (
         parse_employees(feed_lines(lines, feed)).where("ok").select("seq", "id", "department_id")
         for feed in ("employees", "resignations")

@@ -14,7 +14,7 @@ from tidemark.plans.market import alert_text, report_lines
 from tidemark.plans.purchases import MONTH_RUNNING_AGGREGATES_SQL
 from tidemark.session import run_folder
 from tidemark.sources.tables import table_path
-from tidemark.streaming import jobs, trades
+from tidemark.streaming import jobs, staff, trades
 from tidemark.streaming.outputs import read_parts
 
 
@@ -91,6 +91,23 @@ def live_large_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parts(spark, f"{run}/out/alert/table")
 
 
+def live_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running headcounts of the live feed's raw staff lines, from the stream that keeps the department table."""
+    run = run_folder(spark, "live_headcounts")
+    for _ in range(2):
+        staff.live_headcount_stream(spark, _source(data_dir, "live_lines"), f"{run}/out", f"{run}/checkpoint")
+    return read_parts(spark, f"{run}/out/rows").select("seq", "department_id", "headcount", "line")
+
+
+def ordered_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount per department from two streamed feeds, where a resignation removes only later staff rows."""
+    run = run_folder(spark, "ordered_headcounts")
+    sources = [_source(data_dir, table) for table in ("employees", "resignations")]
+    for _ in range(2):
+        staff.exclude_ordered_stream(spark, sources[0], f"{run}/out", f"{run}/checkpoint", exclusions=sources[1])
+    return read_parts(spark, f"{run}/out/table").groupBy("department_id").agg(F.count(F.lit(1)).alias("headcount"))
+
+
 # Plain SQL (DuckDB dialect) stating what the stream's update table holds. Used by the tests.
 MONTH_RUNNING_UPDATES_SQL = f"""
 WITH figures AS (

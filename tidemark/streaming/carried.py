@@ -25,6 +25,13 @@ class Carried:
         self.path = path
         self.batch_id = 0
         self._made: set[str] = set()
+        self._frozen = False
+
+    def frozen(self) -> Carried:
+        """The same state, but what is written to it is left out: for results that later rows can still change."""
+        copy = Carried(self.path).at(self.batch_id)
+        copy._frozen = True
+        return copy
 
     def at(self, batch_id: int) -> Carried:
         """This state as micro-batch ``batch_id`` sees it."""
@@ -55,6 +62,8 @@ class Carried:
 
     def write(self, table: DataFrame, name: str) -> None:
         """Leave ``table`` for the next micro-batch; of what this run wrote, the last two are kept."""
+        if self._frozen:
+            return
         folder = f"{self.path}/{name}"
         table.write.mode("overwrite").parquet(f"{folder}/{self.batch_id}")
         self._made.add(f"{folder}/{self.batch_id}")

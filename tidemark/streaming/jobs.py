@@ -13,22 +13,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidemark.operators.counts import complete_batches, count_trigger, started_batches
 from tidemark.operators.lateness import mark_late
-from tidemark.operators.market import MINUTE, window_stats
+from tidemark.operators.market import MINUTE
 from tidemark.operators.running import running_figures
 from tidemark.operators.scan import Running
-from tidemark.plans.market import alert_text, report_lines
-from tidemark.sources.landing import PARSERS
+from tidemark.sources.landing import split_lines
 from tidemark.operators.text import word_counts
-from tidemark.session import prepare, use_rocksdb_state
+from tidemark.session import prepare
 from tidemark.sources import sinks
 from tidemark.sources.tables import SCHEMAS
+from tidemark.streaming import staff, trades
 from tidemark.streaming.carried import Carried
-from tidemark.streaming.state import ExcludeAfterExclusion, LargeMoves
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -209,161 +206,6 @@ def buffered_sink_stream(
     return _run(writer, trigger, interval)
 
 
-class WindowChanges(StatefulProcessor):
-    """Per stock, percent change of max price and max volume against the previous window.
-
-    Finished windows arrive in time order across micro-batches; within one they are
-    sorted by start. State is the previous window's maxima. A NULL or zero divisor
-    gives NULL; the stock's first window gives 0.0.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        schema = StructType([StructField("price", DoubleType()), StructField("volume", DoubleType())])
-        self.previous = handle.getValueState("previous", schema)
-
-    def handleInputRows(self, key, rows, timerValues):
-        import numpy as np
-        import pandas as pd
-
-        windows = pd.concat(list(rows), ignore_index=True).sort_values("window_start")
-        if not len(windows):
-            return
-        seen = self.previous.exists()
-        prev_price, prev_volume = self.previous.get() if seen else (None, None)
-        for column, start, out in (
-            ("max_price", prev_price, "price_change"),
-            ("max_volume", prev_volume, "volume_change"),
-        ):
-            current = windows[column].to_numpy(dtype="float64", na_value=np.nan)
-            previous = np.concatenate([[np.nan if start is None else start], current[:-1]])
-            with np.errstate(divide="ignore", invalid="ignore"):
-                change = np.where(previous != 0, (current - previous) / previous * 100.0, np.nan)
-            if not seen:
-                change[0] = 0.0
-            windows[out] = change
-
-        def last(column):
-            value = windows[column].iloc[-1]
-            return None if pd.isna(value) else float(value)
-
-        self.previous.update((last("max_price"), last("max_volume")))
-        yield windows
-
-    def close(self) -> None:
-        pass
-
-
-REPORT_COLUMNS = (
-    "stock STRING, window_start TIMESTAMP, window_end TIMESTAMP, first_ts TIMESTAMP, last_ts TIMESTAMP, "
-    "max_price DOUBLE, min_price DOUBLE, max_volume INT, min_volume INT, price_change DOUBLE, volume_change DOUBLE"
-)
-
-
-def minute_report_stream(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    delay: str = "0 seconds",
-    window_micros: int = MINUTE,
-    trigger: str = "available",
-    interval: str = "10 seconds",
-) -> StreamingQuery:
-    """Per-stock window report from a trade stream with an event-time watermark.
-
-    Windows are emitted once the watermark passes their end (late trades are
-    dropped by the watermark); a stateful step adds the change against the
-    previous window. Rows go to ``output/table`` and report lines to ``output/lines``.
-    """
-    use_rocksdb_state(spark)
-    trades = read_stream(spark, source, "trades").withWatermark("ts", delay)
-    stats = window_stats(trades, window_micros)
-    report = stats.groupBy("stock").transformWithStateInPandas(
-        statefulProcessor=WindowChanges(), outputStructType=REPORT_COLUMNS, outputMode="Append", timeMode="None"
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Rows and their text lines land under the batch id; a replayed batch replaces itself.
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{output}/table/batch_id={batch_id}")
-        sinks.write_text_lines(report_lines(batch), f"{output}/lines/batch_id={batch_id}")
-        batch.unpersist()
-
-    writer = report.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger, interval)
-
-
-ALERT_COLUMNS = (
-    "stock STRING, window_start TIMESTAMP, ts TIMESTAMP, change DOUBLE, previous_max DOUBLE, current_max DOUBLE"
-)
-
-
-def large_moves_stream(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    delay: str = "0 seconds",
-    window: str = "5 minutes",
-    threshold: float = 5.0,
-    trigger: str = "available",
-    interval: str = "10 seconds",
-) -> StreamingQuery:
-    """One alert per stock and finished window whose positive max price moved more than
-    ``threshold`` percent from the previous window that had one; table and alert lines."""
-    use_rocksdb_state(spark)
-    trades = read_stream(spark, source, "trades").withWatermark("ts", delay).where(F.col("price") > 0)
-    peaks = trades.groupBy("stock", F.window("ts", window).alias("w")).agg(
-        F.max(F.struct(F.col("price").alias("p"), (-F.col("seq")).alias("o"), F.col("ts").alias("t"))).alias("pk")
-    )
-    flat = peaks.select(
-        "stock", F.col("w.start").alias("window_start"), F.col("pk.t").alias("ts"), F.col("pk.p").alias("current_max")
-    )
-    alerts = flat.groupBy("stock").transformWithStateInPandas(
-        statefulProcessor=LargeMoves(threshold), outputStructType=ALERT_COLUMNS, outputMode="Append", timeMode="None"
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{output}/table/batch_id={batch_id}")
-        sinks.write_text_lines(alert_text(batch), f"{output}/lines/batch_id={batch_id}")
-        batch.unpersist()
-
-    writer = alerts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger, interval)
-
-
-STAFF_COLUMNS = ["seq", "id", "name", "designation", "department", "department_id"]
-
-
-def exclude_ordered_stream(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    exclusions: str = "",
-    trigger: str = "available",
-    interval: str = "10 seconds",
-) -> StreamingQuery:
-    """Staff rows not preceded by a resignation of their id, from two feeds in one arrival order.
-
-    Both feeds are unioned and keyed by id; a resignation is remembered for ever.
-    Kept rows are written once to Parquet; headcounts are a plain aggregate over them.
-    """
-    use_rocksdb_state(spark)
-    staff = read_stream(spark, source, "employees").withColumn("kind", F.lit("row"))
-    resigned = read_stream(spark, exclusions, "resignations").withColumn("kind", F.lit("exclusion"))
-    both = staff.unionByName(resigned).where(F.col("id").isNotNull())
-    kept = both.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=ExcludeAfterExclusion(STAFF_COLUMNS),
-        outputStructType=SCHEMAS["employees"],
-        outputMode="Append",
-        timeMode="None",
-    )
-    writer = kept.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger, interval)
-
-
 def month_running_stream(
     spark: SparkSession,
     source: str,
@@ -457,11 +299,9 @@ def parse_lines_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        parsed = PARSERS[feed](batch.select("seq", "line"))
-        good = parsed.where(F.col("ok")).drop("ok")
+        good, bad = split_lines(batch, feed)
         good.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-        bad = batch.join(parsed.where(~F.col("ok")).select("seq"), "seq", "left_semi")
-        bad.select("seq", "feed", "line").write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -519,26 +359,6 @@ def raw_count_batches_stream(
     )
 
 
-def raw_minute_report_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available"
-) -> StreamingQuery:
-    """Landing lines to the one-minute report and alerts: strict parse of the trades feed
-    (bad lines to ``output/quarantine``), then the exact-lateness report and alert
-    streams (rows and text lines under ``output/minute`` and ``output/five_minute``)."""
-    parse_lines_stream(
-        spark, source, f"{output}/trades", f"{checkpoint}/parse", feed="trades", quarantine=f"{output}/quarantine", trigger=trigger
-    )
-    exact_large_moves_stream(spark, f"{output}/trades", f"{output}/five_minute", f"{checkpoint}/five_minute", trigger=trigger)
-    return exact_minute_report_stream(spark, f"{output}/trades", f"{output}/minute", f"{checkpoint}/minute", trigger=trigger)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def late_split_stream(
     spark: SparkSession,
     source: str,
@@ -555,34 +375,24 @@ def late_split_stream(
 
     A row is late when its window ended at or before the largest event time of all
     rows that arrived before it. Within a micro-batch that is the bucketed ordered
-    scan; the largest event time of earlier batches comes from a one-row-per-batch
-    log in the checkpoint folder. Each batch writes under its id, so a replay
-    replaces itself. Files must land in ``seq`` order. Rows kept here are never
-    dropped by a later zero-delay watermark, so a window stream over ``output/kept``
-    is exact for every window it closes. ``time_col`` is a timestamp, or epoch
+    scan; the largest event time of earlier batches is carried in the checkpoint
+    folder. Each batch writes under its id, so a replay replaces itself. Files must
+    land in ``seq`` order. ``time_col`` is a timestamp, or epoch
     milliseconds when the table is ``number_pairs``.
     """
     rows = read_stream(spark, source, table)
-    log = f"{checkpoint}/event_time_log"
-
-    def event_micros():
-        if table == "number_pairs":
-            return F.col(time_col) * F.lit(1000)
-        return F.unix_micros(F.col(time_col))
+    state = Carried(f"{checkpoint}/event_time")
+    event = F.col(time_col) * F.lit(1000) if table == "number_pairs" else F.unix_micros(F.col(time_col))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        earlier = None
-        if _exists(session, log):
-            earlier = session.read.parquet(log).where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
         batch = batch.persist()
-        marked = mark_late(batch, event_micros(), window_micros, earlier_max=F.lit(earlier).cast("bigint"))
-        marked = marked.persist()
+        latest = batch.select(event.alias("latest")).agg(F.max("latest").alias("latest"))
+        before = state.at(batch_id).read(batch.sparkSession, "latest", latest.schema)
+        earlier = before.agg(F.max("latest")).first()[0]
+        marked = mark_late(batch, event, window_micros, earlier_max=F.lit(earlier).cast("bigint")).persist()
         marked.where(~F.col("late")).drop("late").write.mode("overwrite").parquet(f"{output}/kept/batch_id={batch_id}")
         marked.where(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{output}/late/batch_id={batch_id}")
-        batch.select(event_micros().alias("e")).agg(F.max("e").alias("max_event")).write.mode("overwrite").parquet(
-            f"{log}/batch_id={batch_id}"
-        )
+        state.write(before.unionByName(latest).agg(F.max("latest").alias("latest")), "latest")
         marked.unpersist()
         batch.unpersist()
 
@@ -590,26 +400,6 @@ def late_split_stream(
     return _run(writer, trigger, interval)
 
 
-def exact_minute_report_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: str = "available"
-) -> StreamingQuery:
-    """The one-minute report stream with the exact late-trade rule: late trades go to
-    ``output/late``; the report (table and lines) over the kept trades to ``output/report``."""
-    late_split_stream(spark, source, output, f"{checkpoint}/late", trigger=trigger)
-    return minute_report_stream(spark, f"{output}/kept", f"{output}/report", f"{checkpoint}/report", trigger=trigger)
-
-
-def exact_large_moves_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, threshold: float = 5.0, trigger: str = "available"
-) -> StreamingQuery:
-    """Large-move alerts with the exact late rule on five-minute windows: late trades to
-    ``output/late``, alerts (table and lines) over the kept trades to ``output/alerts``."""
-    late_split_stream(spark, source, output, f"{checkpoint}/late", window_micros=5 * MINUTE, trigger=trigger)
-    return large_moves_stream(
-        spark, f"{output}/kept", f"{output}/alerts", f"{checkpoint}/alerts", threshold=threshold, trigger=trigger
-    )
-
-
 def latest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """Current content of an update table written by these jobs."""
     return sinks.read_update_table(spark, table, keys)
@@ -623,17 +413,16 @@ JOBS: dict[str, Callable[..., StreamingQuery]] = {
     "pair_totals": pair_totals_stream,
     "windowed_sum": windowed_sum_stream,
     "buffered_sink": buffered_sink_stream,
-    "minute_report": minute_report_stream,
-    "large_moves": large_moves_stream,
     "month_running": month_running_stream,
     "month_windows": month_windows_stream,
     "month_sessions": month_sessions_stream,
-    "exclude_ordered": exclude_ordered_stream,
     "parse_lines": parse_lines_stream,
     "window_join": window_join_stream,
     "raw_count_batches": raw_count_batches_stream,
-    "raw_minute_report": raw_minute_report_stream,
     "late_split": late_split_stream,
-    "exact_minute_report": exact_minute_report_stream,
-    "exact_large_moves": exact_large_moves_stream,
+    "minute_report": trades.minute_report_stream,
+    "large_moves": trades.large_moves_stream,
+    "trade_analysis": trades.trade_analysis_stream,
+    "exclude_ordered": staff.exclude_ordered_stream,
+    "live_headcount": staff.live_headcount_stream,
 }
