@@ -193,7 +193,7 @@ WITH marked AS (
 )
 """
 
-_REPORT_BODY = """
+REPORT_BODY = """
 , grouped AS (
   SELECT stock, t_us - (t_us % {w}) AS ws,
          arg_min(ts, seq) AS first_ts, arg_max(ts, seq) AS last_ts,
@@ -215,10 +215,10 @@ SELECT stock,
 FROM lagged
 """
 
-STOCK_MINUTE_REPORT_SQL = _KEPT_TRADES.format(source="trades", w=60_000_000) + _REPORT_BODY.format(w=60_000_000)
+STOCK_MINUTE_REPORT_SQL = _KEPT_TRADES.format(source="trades", w=60_000_000) + REPORT_BODY.format(w=60_000_000)
 
 STOCK_HOURLY_STATS_SQL = (
-    "WITH kept AS (SELECT *, epoch_us(ts) AS t_us FROM trades)" + _REPORT_BODY.format(w=3_600_000_000)
+    "WITH kept AS (SELECT *, epoch_us(ts) AS t_us FROM trades)" + REPORT_BODY.format(w=3_600_000_000)
 )
 
 LATE_TRADES_SQL = """

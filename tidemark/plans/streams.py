@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.market import alert_text, report_lines
+from tidemark.plans.market import REPORT_BODY, alert_text, report_lines
 from tidemark.plans.purchases import MONTH_RUNNING_AGGREGATES_SQL
 from tidemark.session import run_folder
 from tidemark.sources.tables import table_path
@@ -119,3 +119,15 @@ UNION ALL SELECT seq, 'Minimum', month, running_min, NULL FROM figures
 UNION ALL SELECT seq, 'Min By', month, running_min, min_by_seq FROM figures
 UNION ALL SELECT seq, 'Max By', month, running_max, max_by_seq FROM figures
 """
+
+# The one-minute report when lateness is judged by earlier batches of 5,000 trades.
+MINUTE_REPORT_UPDATES_SQL = """
+WITH numbered AS (
+  SELECT *, epoch_us(ts) AS t_us, (row_number() OVER (ORDER BY seq) - 1) // 5000 AS part FROM trades
+), parts AS (
+  SELECT part, max(max(t_us)) OVER (ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM numbered GROUP BY part
+), kept AS (
+  SELECT * FROM numbered JOIN parts USING (part) WHERE prior_max IS NULL OR t_us - (t_us % 60000000) + 60000000 > prior_max
+)
+""" + REPORT_BODY.format(w=60_000_000)
