@@ -48,3 +48,17 @@ def test_bounded_files(spark, tmp_path):
     sinks.write_bounded_files(df, str(tmp_path / "b"), threshold=10)
     counts = spark.read.parquet(str(tmp_path / "b")).groupBy(F.input_file_name()).count().collect()
     assert sorted(r["count"] for r in counts) == [5, 10, 10]
+
+
+def test_update_table_stays_small(spark, tmp_path):
+    path, rows = str(tmp_path / "t"), {}
+    table = sinks.UpdateTable(path, ["k"], merge_every=4)
+    for batch in range(14):
+        # Made-up updates of seven keys, one of them by a later object, as after a restart.
+        table = sinks.UpdateTable(path, ["k"], merge_every=4) if batch == 6 else table
+        new = {f"k{(batch * n) % 7}": batch for n in (1, 2)}
+        rows |= new
+        table.upsert(spark.createDataFrame(list(new.items()), "k STRING, n BIGINT"), batch)
+        assert dict(spark_rows(sinks.read_update_table(spark, path, ["k"]).select("k", "n"))) == rows
+    parts = sinks.written_parts(spark, path, "batch_id=")
+    assert [p for p in parts if p >= 6] == [8, 9, 10, 11, 12, 13] and sinks.written_parts(spark, f"{path}/_merged")[-2:] == [7, 11]

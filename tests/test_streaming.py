@@ -2,7 +2,6 @@
 
 import datetime as dt
 import glob
-import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -175,13 +174,23 @@ def test_month_windows_and_sessions_streams(spark, tmp_path):
     want = windowed_totals(df, ["month"], "arrival_ts", "2 seconds", "1 second", aggs=aggs)
     got = jobs.latest_rows(spark, str(tmp_path / "w"), ["month", "window_start"])
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
-    jobs.month_sessions_stream(spark, landing, str(tmp_path / "s"), str(tmp_path / "sck"))
-    last = max(r[6] for r in rows)
-    want_s = sessions(df, ["month"], "arrival_ts", 1_000_000, aggs).where(F.col("session_end") <= F.lit(last))
-    got_s = spark.read.parquet(str(tmp_path / "s"))
-    assert want_s.count() > 0
-    assert_same_rows(spark_rows(got_s.join(want_s.select("month", "session_start"), ["month", "session_start"])
-                                .select(*want_s.columns)), spark_rows(want_s))
+
+
+def test_sessions_grow_across_micro_batches(spark, tmp_path):
+    from tidemark.operators.windows import session_totals
+    from tidemark.sources.tables import PURCHASES
+
+    landing, table, ck = (str(tmp_path / n) for n in ("in", "table", "ck"))
+    # Made-up purchases for the test: bursts that the cuts between files go through, and a month without a name.
+    rows = [(s, dt.date(2026, 6, 1), ["June", "July", None][s % 3], "C", "P", s % 9,
+             T0 + dt.timedelta(milliseconds=300 * s + 1100 * (s // 17))) for s in range(1, 120)]
+    df = spark.createDataFrame(rows, PURCHASES)
+    for lo, hi in [(1, 40), (40, 75), (75, 120)]:
+        _land(df.where(F.col("seq").between(lo, hi - 1)), landing, 3)
+        jobs.month_sessions_stream(spark, landing, table, ck, files_per_trigger=1)
+        want = session_totals(df.where(F.col("seq") < hi), ["month"], "arrival_ts", 1_000_000, "amount", "purchases")
+        got = jobs.latest_rows(spark, table, ["month", "session_start"])
+        assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
 
 
 def test_parse_lines_stream_quarantines_bad_lines(spark, tmp_path):

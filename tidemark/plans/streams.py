@@ -108,6 +108,15 @@ def ordered_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parts(spark, f"{run}/out/table").groupBy("department_id").agg(F.count(F.lit(1)).alias("headcount"))
 
 
+def month_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases of each month in sessions of arrival time, from the stream's update table."""
+    run = run_folder(spark, "month_sessions")
+    for _ in range(2):
+        jobs.month_sessions_stream(spark, _source(data_dir, "purchases"), f"{run}/table", f"{run}/checkpoint")
+    table = jobs.latest_rows(spark, f"{run}/table", ["month", "session_start"])
+    return table.select("month", "session_start", "session_end", "total", "purchases", "mean")
+
+
 # Plain SQL (DuckDB dialect) stating what the stream's update table holds. Used by the tests.
 MONTH_RUNNING_UPDATES_SQL = f"""
 WITH figures AS (

@@ -46,9 +46,11 @@ def write_bounded_files(df: DataFrame, path: str, threshold: int = 10, mode: str
 
 # Update tables: each micro-batch's changed rows land under their batch id,
 # replacing anything an earlier attempt of that batch wrote. The current table
-# is the latest row per key across batches.
+# is the latest row per key across batches. A table that is written through
+# ``UpdateTable`` also has merged copies, each of which stands for all batches up to its own.
 
 BATCH_COL = "batch_id"
+MERGED = "_merged"
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, path: str, label: str | None = None) -> None:
@@ -59,12 +61,59 @@ def upsert_batch(batch: DataFrame, batch_id: int, path: str, label: str | None =
     out.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
 
 
+def written_parts(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    """The numbers of the finished parts below ``folder``, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(path(folder))] if files.exists(path(folder)) else []
+    numbered = [n for n in names if n.startswith(prefix) and n[len(prefix) :].isdigit()]
+    return sorted(int(n[len(prefix) :]) for n in numbered if files.exists(path(f"{folder}/{n}/_SUCCESS")))
+
+
+def _latest(spark: SparkSession, path: str, keys: list[str], until: int | None = None) -> DataFrame:
+    """For each key its latest row and the batch that wrote it, up to batch ``until``."""
+    merged = written_parts(spark, f"{path}/{MERGED}")
+    since = merged[-1] if merged else -1
+    batches = [b for b in written_parts(spark, path, f"{BATCH_COL}=") if b > since and (until is None or b <= until)]
+    history = spark.read.parquet(*[f"{path}/{BATCH_COL}={b}" for b in batches]) if batches or not merged else None
+    if merged:
+        base = spark.read.parquet(f"{path}/{MERGED}/{since}")
+        history = base if history is None else base.unionByName(history, allowMissingColumns=True)
+    row = F.struct(*history.columns)
+    return history.groupBy(*keys).agg(F.max_by(row, BATCH_COL).alias("_tm_row")).select("_tm_row.*")
+
+
 def read_update_table(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The current rows of an update table: for each key, the row of the latest batch."""
-    history = spark.read.parquet(path)
-    row = F.struct(*[c for c in history.columns if c != BATCH_COL])
-    latest = history.groupBy(*keys).agg(F.max_by(row, BATCH_COL).alias("_tm_row"))
-    return latest.select("_tm_row.*")
+    return _latest(spark, path, keys).drop(BATCH_COL)
+
+
+class UpdateTable:
+    """An update table of one row for each of ``keys``, which stays about as small as its content.
+
+    After every ``merge_every`` micro-batches the latest rows are merged into a new copy. It counts from the moment it is
+    complete, so readers see the old copy with its later changes or the new one. Parts that the copy before it
+    already stood for are deleted if this object wrote them.
+    """
+
+    def __init__(self, path: str, keys: list[str], merge_every: int = 16):
+        self.path, self.keys, self.merge_every = path, keys, merge_every
+        self._made: list[tuple[int, str]] = []
+
+    def upsert(self, batch: DataFrame, batch_id: int, label: str | None = None) -> None:
+        upsert_batch(batch, batch_id, self.path, label)
+        self._made.append((batch_id, f"{self.path}/{BATCH_COL}={batch_id}"))
+        if (batch_id + 1) % self.merge_every:
+            return
+        spark = batch.sparkSession
+        before = [m for m in written_parts(spark, f"{self.path}/{MERGED}") if m < batch_id]
+        copy = f"{self.path}/{MERGED}/{batch_id}"
+        _latest(spark, self.path, self.keys, batch_id).write.mode("overwrite").parquet(copy)
+        old = [part for part in self._made if before and part[0] <= before[-1] and part[1] != f"{self.path}/{MERGED}/{before[-1]}"]
+        self._made = [part for part in self._made if part not in old] + [(batch_id, copy)]
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for _, folder in old:
+            path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path(folder), True)
 
 
 def read_text_lines(spark: SparkSession, path: str, name: str = "line") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.sources.sinks import written_parts
 from tidemark.operators.scan import DEFAULT_BUCKET_WIDTH, Running, combine, ordered_scan
 
 
@@ -50,15 +51,7 @@ class Carried:
 
     def after_last(self, spark: SparkSession, name: str) -> Carried:
         """This state as the micro-batch after the last finished one will see it: the one that wrote ``name`` last."""
-        context = spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        files = path.getFileSystem(context._jsc.hadoopConfiguration())
-        done = [-1]
-        if files.exists(path):
-            for folder in files.listStatus(path):
-                if files.exists(context._jvm.org.apache.hadoop.fs.Path(folder.getPath(), "_SUCCESS")):
-                    done.append(int(folder.getPath().getName()))
-        return self.at(max(done) + 1)
+        return self.at(max(written_parts(spark, f"{self.path}/{name}"), default=-1) + 1)
 
     def write(self, table: DataFrame, name: str) -> None:
         """Leave ``table`` for the next micro-batch; of what this run wrote, the last two are kept."""

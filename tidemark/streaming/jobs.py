@@ -21,11 +21,12 @@ from tidemark.operators.running import running_figures
 from tidemark.operators.scan import Running
 from tidemark.sources.landing import split_lines
 from tidemark.operators.text import word_counts
+from tidemark.operators.windows import session_totals
 from tidemark.session import prepare
 from tidemark.sources import sinks
 from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming import staff, trades
-from tidemark.streaming.carried import Carried
+from tidemark.streaming.carried import Carried, OutOfOrderError
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -143,14 +144,16 @@ def update_table_stream(
     aggregated: DataFrame,
     table: str,
     checkpoint: str,
+    keys: list[str],
     label: str | None = None,
     trigger: str = "available",
     interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Upsert the rows an aggregation changed in each micro-batch into an update table."""
+    """Upsert the rows an aggregation changed in each micro-batch into an update table with one row for each of ``keys``."""
+    kept = sinks.UpdateTable(table, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_batch(batch, batch_id, table, label)
+        kept.upsert(batch, batch_id, label)
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, interval)
@@ -159,7 +162,7 @@ def update_table_stream(
 def word_count_stream(spark: SparkSession, source: str, table: str, checkpoint: str, **kw) -> StreamingQuery:
     """Word counts over streamed documents, kept current per word in an update table."""
     docs = read_stream(spark, source, "documents").select("text")
-    return update_table_stream(word_counts(docs), table, checkpoint, **kw)
+    return update_table_stream(word_counts(docs), table, checkpoint, ["word"], **kw)
 
 
 def pair_totals_stream(spark: SparkSession, source: str, table: str, checkpoint: str, **kw) -> StreamingQuery:
@@ -168,7 +171,7 @@ def pair_totals_stream(spark: SparkSession, source: str, table: str, checkpoint:
     totals = pairs.groupBy("key").agg(
         F.sum("value").cast("bigint").alias("total"), F.count("value").alias("rows"), F.max("seq").alias("last_seq")
     )
-    return update_table_stream(totals, table, checkpoint, **kw)
+    return update_table_stream(totals, table, checkpoint, ["key"], **kw)
 
 
 def windowed_sum_stream(
@@ -180,7 +183,7 @@ def windowed_sum_stream(
         F.count(F.lit(1)).alias("rows"), F.sum("value").cast("bigint").alias("total")
     )
     out = sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows", "total")
-    return update_table_stream(out, table, checkpoint, **kw)
+    return update_table_stream(out, table, checkpoint, ["window_start"], **kw)
 
 
 def buffered_sink_stream(
@@ -253,33 +256,50 @@ def month_windows_stream(
         "purchases",
         (F.col("total") / F.col("purchases")).alias("mean"),
     )
-    return update_table_stream(out, table, checkpoint, **kw)
+    return update_table_stream(out, table, checkpoint, ["month", "window_start"], **kw)
 
 
 def month_sessions_stream(
     spark: SparkSession,
     source: str,
-    output: str,
+    table: str,
     checkpoint: str,
-    gap: str = "1 second",
-    delay: str = "0 seconds",
+    gap_seconds: int = 1,
+    files_per_trigger: int | None = None,
     trigger: str = "available",
     interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Per month: arrival-time sessions closed by ``gap``, written once each session closes."""
-    buys = read_stream(spark, source, "purchases").where(F.col("amount").isNotNull()).withWatermark("arrival_ts", delay)
-    sessions = buys.groupBy("month", F.session_window("arrival_ts", gap).alias("s")).agg(
-        F.sum("amount").cast("bigint").alias("total"), F.count(F.lit(1)).alias("purchases")
-    )
-    out = sessions.select(
-        "month",
-        F.col("s.start").alias("session_start"),
-        F.col("s.end").alias("session_end"),
-        "total",
-        "purchases",
-        (F.col("total") / F.col("purchases")).alias("mean"),
-    )
-    writer = out.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    """Per month: sum, count and mean of amount in sessions of arrival time, in an update table by month and start.
+
+    A session is there from its first purchase on and grows until ``gap_seconds`` pass without one. Open sessions are carried from one
+    micro-batch to the next. Files have to land in the order of ``arrival_ts``.
+    """
+    buys = read_stream(spark, source, "purchases", files_per_trigger).select("month", "amount", "arrival_ts")
+    state, kept = Carried(f"{checkpoint}/sessions"), sinks.UpdateTable(table, ["month", "session_start"])
+    gap = gap_seconds * 1_000_000
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("amount").isNotNull()).persist()
+        new = session_totals(batch, ["month"], "arrival_ts", gap, "amount", "purchases")
+        before = state.at(batch_id).read(batch.sparkSession, "open", new.schema)
+        reached = F.timestamp_micros(F.unix_micros(F.max("session_end")) - gap)
+        (first,), (last,) = batch.agg(F.min("arrival_ts")).first(), before.agg(reached).first()
+        if first and last and first < last:
+            raise OutOfOrderError(f"a purchase of {first} arrived after one of {last}")
+        # Only a month's first new session can touch its open one.
+        open_one = before.select(F.col("month").alias("_tm_month"), F.col("session_start").alias("_tm_start"), F.col("session_end").alias("_tm_end"))
+        touches = new["month"].eqNullSafe(open_one["_tm_month"]) & (new["session_start"] <= open_one["_tm_end"])
+        start = F.coalesce("_tm_start", "session_start").alias("session_start")
+        grown = new.join(open_one, touches, "left").select("month", start, "session_end", "total", "purchases")
+        merged = before.unionByName(grown).groupBy("month", "session_start").agg(
+            F.max("session_end").alias("session_end"), F.sum("total").alias("total"), F.sum("purchases").alias("purchases")
+        )
+        kept.upsert(merged.withColumn("mean", F.col("total") / F.col("purchases")), batch_id)
+        latest = merged.groupBy("month").agg(F.max_by(F.struct(*merged.columns), "session_start").alias("last"))
+        state.write(latest.select("last.*"), "open")
+        batch.unpersist()
+
+    writer = buys.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/query")
     return _run(writer, trigger, interval)
 
 
