@@ -61,4 +61,4 @@ def test_first_copy_keeps_its_own_price(spark):
 def test_parameters_have_types_and_unknown_ones_are_refused(spark):
     assert _params(["a=false", "b=7.5", "c=7", "d=2 seconds"]) == {"a": False, "b": 7.5, "c": 7, "d": "2 seconds"}
     with pytest.raises(TypeError):
-        JOBS["exact_minute_report"](spark, "in", "out", "checkpoint", threshold=10)
+        JOBS["minute_report"](spark, "in", "out", "checkpoint", threshold=10)

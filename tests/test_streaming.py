@@ -50,6 +50,20 @@ def test_count_batches_stream_equals_batch_across_restarts(spark, tmp_path):
     assert_same_rows(got, want)
 
 
+def test_micro_batch_rewrites_only_its_own_keys_state(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    # Made-up keyed numbers for the test: 500 keys, then two keys alone, then all again.
+    keys = [range(500), [7, 8], [7], [8], range(500)]
+    rows = [(1000 * i + k, k, k + i, 0, T0) for i, some in enumerate(keys) for k in some]
+    df = spark.createDataFrame(rows, NUMBER_PAIRS)
+    for i in range(len(keys)):
+        _land(df.where(F.floor(F.col("seq") / 1000) == i), landing, 1)
+        jobs.count_batches_stream(spark, landing, out, ck, size=2)
+    assert_same_rows(spark_rows(spark.read.parquet(out).select("key", "batch", "total")), spark_rows(count_batches(df, "key", "value", size=2)))
+    written = [len(glob.glob(f"{ck}/carried/totals/{i}/bucket=*")) for i in range(len(keys))]
+    assert written[0] > 50 and max(written[1:4]) <= 2
+
+
 def test_count_trigger_stream_equals_batch(spark, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     for lo, hi in [(1, 101), (101, 233)]:

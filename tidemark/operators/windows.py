@@ -27,6 +27,18 @@ def windowed_totals(
     )
 
 
+def sliding_totals(
+    df: DataFrame, keys: list[str], time_col: str, size: str, slide: str, totals: dict[str, Column]
+) -> DataFrame:
+    """Counts and sums per key and sliding window; ``size`` is a multiple of ``slide``.
+
+    Rows are totalled once per slide, and only these totals are copied into the windows that they lie in, so the work on
+    rows doesn't grow with the number of windows.
+    """
+    slides = windowed_totals(df, keys, time_col, slide, aggs=[total.alias(name) for name, total in totals.items()])
+    return windowed_totals(slides, keys, "window_start", size, slide, [F.sum(n).cast("bigint").alias(n) for n in totals])
+
+
 def session_ids(
     df: DataFrame,
     keys: list[str],

@@ -10,7 +10,7 @@ from tidemark.operators import market
 from tidemark.operators.approx import quantiles
 from tidemark.operators.lateness import mark_late, ts_micros, window_end_micros
 from tidemark.operators.running import running_count_and_sum, running_peak
-from tidemark.operators.windows import session_totals, windowed_totals
+from tidemark.operators.windows import session_totals, sliding_totals, windowed_totals
 from tidemark.sources.tables import read_table
 
 THIRTY_MINUTES = 30 * 60 * 1_000_000
@@ -157,7 +157,8 @@ def trade_volume_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_volume_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade count and volume per stock in two-hour windows sliding by one hour."""
-    return windowed_totals(trades(spark, data_dir), ["stock"], "ts", "2 hours", "1 hour", aggs=_volume_aggs())
+    totals = {"trades": F.count(F.lit(1)), "volume": F.sum("volume")}
+    return sliding_totals(trades(spark, data_dir), ["stock"], "ts", "2 hours", "1 hour", totals)
 
 
 def market_volume_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tidemark.operators.running import (
     running_extremes_of_constant,
     running_ratio_as_written,
 )
-from tidemark.operators.windows import session_totals, windowed_totals
+from tidemark.operators.windows import session_totals, sliding_totals, windowed_totals
 from tidemark.sources.tables import read_table
 
 SECOND = 1_000_000
@@ -89,9 +89,9 @@ def month_tumbling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: sum, count and mean in two-second arrival windows sliding by one second."""
-    return windowed_totals(
-        _with_amount(spark, data_dir), ["month"], "arrival_ts", "2 seconds", "1 second", aggs=_totals()
-    )
+    totals = {"total": F.sum("amount"), "purchases": F.count(F.lit(1))}
+    out = sliding_totals(_with_amount(spark, data_dir), ["month"], "arrival_ts", "2 seconds", "1 second", totals)
+    return out.withColumn("mean", F.col("total") / F.col("purchases"))
 
 
 def month_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,13 +61,19 @@ def upsert_batch(batch: DataFrame, batch_id: int, path: str, label: str | None =
     out.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
 
 
-def written_parts(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
-    """The numbers of the finished parts below ``folder``, in order."""
+def written_parts(spark: SparkSession, folder: str, prefix: str = "", finished: bool = True) -> list[int]:
+    """The numbers of the parts below ``folder``, in order; by default only of those whose job has finished."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [f.getPath().getName() for f in files.listStatus(path(folder))] if files.exists(path(folder)) else []
     numbered = [n for n in names if n.startswith(prefix) and n[len(prefix) :].isdigit()]
-    return sorted(int(n[len(prefix) :]) for n in numbered if files.exists(path(f"{folder}/{n}/_SUCCESS")))
+    return sorted(int(n[len(prefix) :]) for n in numbered if not finished or files.exists(path(f"{folder}/{n}/_SUCCESS")))
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _latest(spark: SparkSession, path: str, keys: list[str], until: int | None = None) -> DataFrame:
@@ -111,9 +117,8 @@ class UpdateTable:
         _latest(spark, self.path, self.keys, batch_id).write.mode("overwrite").parquet(copy)
         old = [part for part in self._made if before and part[0] <= before[-1] and part[1] != f"{self.path}/{MERGED}/{before[-1]}"]
         self._made = [part for part in self._made if part not in old] + [(batch_id, copy)]
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         for _, folder in old:
-            path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path(folder), True)
+            delete_folder(spark, folder)
 
 
 def read_text_lines(spark: SparkSession, path: str, name: str = "line") -> DataFrame:

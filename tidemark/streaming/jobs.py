@@ -91,7 +91,7 @@ def count_batches_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("value").isNotNull()).persist()
         numbered = state.at(batch_id).scan(rows, ["key"], "seq", [Running("n", "count", F.lit(1))])
-        waiting = state.read(batch.sparkSession, "open", numbered.schema)
+        waiting = state.read_buckets(batch.sparkSession, "open", numbered.schema, state.touched)
         started = started_batches(waiting.unionByName(numbered), "key", "value", "seq", size, reducer, rows=True).persist()
         done = complete_batches(started, "key", "value", size, members)
         if as_lines:
@@ -100,7 +100,7 @@ def count_batches_stream(
         else:
             done.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
         still_open = started.where(F.col("values") < size).select("key", F.inline("rows"))
-        state.write(still_open.select(numbered.columns), "open")
+        state.write_buckets(still_open.select(numbered.columns), "open", "key", state.touched)
         started.unpersist()
         rows.unpersist()
 
@@ -240,10 +240,15 @@ def month_windows_stream(
     checkpoint: str,
     size: str = "2 seconds",
     slide: str | None = None,
+    delay: str | None = None,
     **kw,
 ) -> StreamingQuery:
-    """Per month: sum, count and mean of amount in arrival-time windows, upserted each micro-batch."""
+    """Per month: sum, count and mean of amount in arrival-time windows, upserted each micro-batch.
+
+    With ``delay``, windows that ended so long before the latest purchase leave the state, and purchases for them are dropped.
+    """
     buys = read_stream(spark, source, "purchases").where(F.col("amount").isNotNull())
+    buys = buys.withWatermark("arrival_ts", delay) if delay else buys
     w = F.window("arrival_ts", size, slide) if slide else F.window("arrival_ts", size)
     totals = buys.groupBy("month", w.alias("w")).agg(
         F.sum("amount").cast("bigint").alias("total"), F.count(F.lit(1)).alias("purchases")

@@ -154,7 +154,7 @@ def live_headcount_stream(
         return batch.select("folder", "seq").join(good, "seq", "left")
 
     def write(kept: DataFrame, part: int, final: bool) -> None:
-        state = counts.at(part) if final else counts.after_last(spark, "totals").frozen()
+        state = counts.at(part) if final else counts.after_last(spark, "totals_parts").frozen()
         scanned = state.scan(kept.select("seq", "department_id"), ["department_id"], "seq", [Running("headcount", "count", F.lit(1))])
         rows = headcount_lines(scanned).persist()
         write_part(rows, f"{output}/rows", part)
