@@ -33,23 +33,25 @@ _FOLDED[97:123] = _FOLDED[65:91] = np.arange(97, 123)
 _FOLDED[128:] = np.arange(128, 256)
 
 
-def _folded(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' bytes as they are coded, and where each text begins. Each begins with a blank."""
+def _codes(column: pa.Array, symbol_of: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol of the texts with the three before it, as one number, and where each text begins.
+
+    What comes before a text is blank, so no text has a part in another one's contexts.
+    """
     data, at = flat_bytes(column)
-    folded = np.insert(_FOLDED[data], at[:-1], 0)
-    at = at + np.arange(len(at))
+    folded = np.insert(_FOLDED[data], np.repeat(at[:-1], ORDERS), 0)
+    at = at + ORDERS * np.arange(len(at))
     keep = np.ones(len(folded), bool)
     keep[1:] = (folded[1:] != 0) | (folded[:-1] != 0)
-    keep[at[:-1]] = True
-    return folded[keep], np.concatenate([[0], np.cumsum(keep)])[at]
-
-
-def _codes(symbols: np.ndarray, bits: int) -> np.ndarray:
-    """Each symbol with the three before it, as one number. What comes before all is blank."""
-    codes = symbols.astype(np.uint32)
+    before = (at[:-1, None] + np.arange(ORDERS)).reshape(-1)
+    keep[before] = True
+    symbols = symbol_of[folded[keep]].astype(np.uint32)
+    codes = symbols.copy()
     for back in range(1, ORDERS + 1):
-        codes[back:] |= symbols[:-back].astype(np.uint32) << np.uint32(bits * back)
-    return codes
+        codes[back:] |= symbols[:-back] << np.uint32(bits * back)
+    real = np.ones(len(folded), bool)
+    real[before] = False
+    return codes[real[keep]], np.concatenate([[0], np.cumsum(keep & real)])[at]
 
 
 @dataclass
@@ -73,8 +75,7 @@ class LanguageModel:
 
     def code_lengths(self, column: pa.Array) -> np.ndarray:
         """The bits that each text takes, one row for each language."""
-        folded, at = _folded(column)
-        codes = _codes(self.symbol_of[folded], 6)
+        codes, at = _codes(column, self.symbol_of, 6)
         place = self._place[codes]
         new = np.flatnonzero(place < 0)
         after_two, after_three = codes[new] % SYMBOLS**ORDERS, codes[new] // SYMBOLS
@@ -122,7 +123,7 @@ def learn_languages(docs: DataFrame, usable: Column, per_language: int = 500) ->
             langs = np.array(part.column("lang").to_pylist(), object)
             for lang in dict.fromkeys(langs):
                 own = part.column("text").filter(pa.array(langs == lang))
-                codes, times = np.unique(_codes(_folded(own)[0], 8), return_counts=True)
+                codes, times = np.unique(_codes(own, np.arange(256), 8)[0], return_counts=True)
                 columns = [pa.array([lang] * len(codes)), pa.array(codes.astype(np.int64)), pa.array(times)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "code", "n"])
 
