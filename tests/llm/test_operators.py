@@ -243,3 +243,21 @@ def test_repeated_rows_and_rows_without_id_are_dropped_too(spark, tmp_path):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[3], rows[5]], key=str)
     spark.createDataFrame([(1, prose(2, 80))], "item_id BIGINT, text STRING").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert {r["text"] for r in corpus_pipeline.without_benchmark(spark, kept, str(tmp_path)).collect()} == {rows[1][1], rows[5][1]}
+
+
+def test_a_text_costs_the_same_bits_in_any_company(spark):
+    rows = [(i, *pair) for i, pair in enumerate([("the river on the hill", "en"), ("les mots sur la table, été", "fr")] * 5)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"), F.lit(True))
+    texts = ["on", "the", "", "les", "  on -- été", "on"]
+    alone = np.concatenate([model.code_lengths(pa.array([t])) for t in texts], axis=1)
+    assert np.allclose(model.code_lengths(pa.array(texts)), alone)
+    assert np.allclose(model.code_lengths(pa.array(texts[::-1]))[:, ::-1], alone)
+
+
+def test_different_values_of_a_question_stay_different(spark):
+    question = "Tom has 5 apples and Anna has 7 apples. Tom gives Anna 2 apples. How many apples does Anna have now?"
+    renamed = question.replace("Tom", "Max").replace("Anna", "Eva").replace("5", "4").replace("7", "9").replace("2", "3")
+    merged = question.replace("Tom", "Ben").replace("Anna", "Ben").replace("7", "5").replace("2", "5")
+    docs = spark.createDataFrame([(1, question), (2, renamed), (3, merged)], "doc_id BIGINT, text STRING")
+    found = decontamination.find_benchmark_questions(docs, spark.createDataFrame([(9, question)], "item_id BIGINT, text STRING"))
+    assert sorted((r["doc_id"], r["changed"]) for r in found.collect()) == [(1, False), (2, True)]

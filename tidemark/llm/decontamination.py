@@ -161,16 +161,17 @@ class Questions:
         return tuple(np.concatenate(c) for c in zip(*found))
 
     def _consistent(self, own: Templates, here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, bool]:
-        """Which windows use for every value of the question the one that mostly stands for it."""
+        """Which windows use for every value of the question the one that mostly stands for it, and for no other value."""
         new = own.words[here[:, None] + np.arange(WIDTH)]
         old = self.words[there[:, None] + np.arange(WIDTH)]
         slots = (self.types[there[:, None] + np.arange(WIDTH)] > 0) & (old != 0)
         pairs, which, times = np.unique(np.stack([old[slots], new[slots]], axis=1), axis=0, return_inverse=True, return_counts=True)
-        best: dict[int, int] = {}
+        usual, taken = np.zeros(len(pairs), bool), (set(), set())
         for k in np.argsort(-times, kind="stable"):
-            best.setdefault(int(pairs[k, 0]), k)
-        usual = np.zeros(len(pairs), bool)
-        usual[list(best.values())] = True
+            if not any(int(value) in known for value, known in zip(pairs[k], taken)):
+                usual[k] = True
+                for value, known in zip(pairs[k], taken):
+                    known.add(int(value))
         agrees = np.ones(new.shape, bool)
         agrees[slots] = usual[which.reshape(-1)]
         good = agrees.all(axis=1)
