@@ -93,7 +93,7 @@ def _node_rows(docs: DataFrame, width: int, node: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, place, *map(_signed, (own, before, after))], names)
 
     names = ["doc_id", "digest", "place", "node", "before", "after"]
-    return docs.mapInArrow(find, "doc_id BIGINT, digest BIGINT, place INT, node BIGINT, before BIGINT, after BIGINT")
+    return docs.mapInArrow(find, "doc_id BIGINT, digest INT, place INT, node BIGINT, before BIGINT, after BIGINT")
 
 
 def _judge(doc_id: int, at: np.ndarray, hashes: np.ndarray, least: np.ndarray, known: dict[str, np.ndarray], width: int, node: int):
@@ -145,14 +145,33 @@ def _windows(found: DataFrame, width: int, node: int) -> DataFrame:
             begin = start + np.repeat([o[3] for o in out], [len(o[0]) for o in out]).astype(np.int64)
             one, two = (Sequences(h)(begin, begin + width) for h in (hashes, mix(hashes ^ _OTHER)))
             columns = [part.column(c).take(pa.array(text)) for c in ("doc_id", "digest")]
-            columns += [pa.array(start.astype(np.int32)), pa.array(length.astype(np.int32)), _signed(one), _signed(two)]
+            columns += [pa.array(start.astype(np.int32)), pa.array(length.astype(np.int32)), _signed(one), pa.array((two >> _U(32)).astype(np.uint32).view(np.int32))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "start", "length", "one", "two"])
 
     return found.select("doc_id", "digest", "text", "nodes").mapInArrow(
-        judge, "doc_id BIGINT, digest BIGINT, start INT, length INT, one BIGINT, two BIGINT"
+        judge, "doc_id BIGINT, digest INT, start INT, length INT, one BIGINT, two INT"
     )
 
 
+def _covered(gone: DataFrame, width: int) -> DataFrame:
+    """The runs of words that each text's runs of repeated windows cover, joined where they touch."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            runs, n = part.column("runs").flatten(), part.column("runs").value_lengths().to_numpy()
+            start, length = (runs.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+            text = np.repeat(np.arange(len(n)), n)
+            end = text << 32 | start + length - 1 + width  # texts stay apart in one order
+            begin, reached = text << 32 | start, np.maximum.accumulate(end)
+            first = np.flatnonzero(np.append(True, begin[1:] > reached[:-1])[: len(begin)])
+            until = np.append(reached[first[1:] - 1], reached[-1:])
+            spans = pa.StructArray.from_arrays([pa.array((v & 0xFFFFFFFF).astype(np.int32)) for v in (begin[first], until - begin[first])], ["start", "length"])
+            at = np.searchsorted(text[first], np.arange(len(n) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), pa.ListArray.from_arrays(pa.array(at), spans)], part.schema.names)
+
+    return gone.mapInArrow(join, "doc_id BIGINT, digest INT, runs ARRAY<STRUCT<start: INT, length: INT>>")
+
+
 def _sized(lists: DataFrame, column: str) -> DataFrame:
     """The written lists, sent to all executors if they are few enough; else the texts move to them."""
     entries = lists.agg(F.sum(F.size(column))).first()[0] or 0
@@ -170,7 +189,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     prepare(docs.sparkSession)
     node = min(NODE_WORDS, width // 2)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.select("doc_id", F.xxhash64("text").alias("digest"), "text")
+    texts = texts.select("doc_id", F.hash("text").alias("digest"), "text")
     usable = texts.where("doc_id IS NOT NULL")
     every = materialize(_node_rows(usable, width, node), "nodes")
 
@@ -190,7 +209,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     later = single.join(materialize(first.drop("high"), "first_windows"), ["one", "two"]).where("doc_id > low").withColumn("length", F.lit(1))
     run = F.struct("start", "length")
     gone = windows.where("length > 0").select("doc_id", "digest", run.alias("run")).union(later.select("doc_id", "digest", run))
-    gone = materialize(gone.groupBy("doc_id", "digest").agg(F.collect_set("run").alias("runs")), "repeated_windows")
+    gone = _covered(gone.groupBy("doc_id", "digest").agg(F.sort_array(F.collect_set("run")).alias("runs")), width)
+    gone = materialize(gone, "covered")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -201,7 +221,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
             start = start + np.repeat(words.first[:-1], n)
             change = np.zeros(len(words.starts) + 1, np.int64)
             np.add.at(change, start, 1)
-            np.add.at(change, start + length - 1 + width, -1)
+            np.add.at(change, start + length, -1)
             keep = np.cumsum(change[:-1]) == 0
             left = np.concatenate([[0], np.cumsum(keep)])[words.first]
             kept = words.strings().filter(pa.array(keep)).cast(pa.string())
