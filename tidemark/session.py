@@ -63,7 +63,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Stateful streaming jobs keep their state in RocksDB (required by transformWithState)."""
+    """Stateful streaming jobs keep their state in RocksDB (which may outgrow an executor's memory)."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 

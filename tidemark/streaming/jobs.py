@@ -22,11 +22,12 @@ from tidemark.operators.scan import Running
 from tidemark.sources.landing import split_lines
 from tidemark.operators.text import word_counts
 from tidemark.operators.windows import session_totals
-from tidemark.session import prepare
+from tidemark.session import prepare, use_rocksdb_state
 from tidemark.sources import sinks
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming import staff, trades
+from tidemark.streaming import staff, text_files, trades
 from tidemark.streaming.carried import Carried, OutOfOrderError
+from tidemark.streaming.outputs import write_part
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -76,6 +77,7 @@ def count_batches_stream(
     files_per_trigger: int | None = None,
     as_lines: bool = False,
     reducer: Callable[[Column], Column] = F.sum,
+    quarantine: str = "",
     trigger: str = "available",
     interval: str = "10 seconds",
 ) -> StreamingQuery:
@@ -83,13 +85,17 @@ def count_batches_stream(
     Parquet rows, or with ``as_lines`` comma-separated text lines.
 
     The open batch of each key is carried from one micro-batch to the next inside the
-    checkpoint, so a stop in the middle of a batch loses and repeats nothing.
+    checkpoint, so a stop in the middle of a batch loses and repeats nothing. With ``quarantine`` the source
+    holds raw landing lines, whose bad ones go there.
     """
-    pairs = read_stream(spark, source, "number_pairs", files_per_trigger).select("seq", "key", "value")
+    pairs = read_stream(spark, source, "landing_lines" if quarantine else "number_pairs", files_per_trigger)
     state = Carried(f"{checkpoint}/carried")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("value").isNotNull()).persist()
+        if quarantine:
+            batch, bad = split_lines(batch, "pairs")
+            write_part(bad, quarantine, batch_id)
+        rows = batch.select("seq", "key", "value").where(F.col("value").isNotNull()).persist()
         numbered = state.at(batch_id).scan(rows, ["key"], "seq", [Running("n", "count", F.lit(1))])
         waiting = state.read_buckets(batch.sparkSession, "open", numbered.schema, state.touched)
         started = started_batches(waiting.unionByName(numbered), "key", "value", "seq", size, reducer, rows=True).persist()
@@ -150,6 +156,7 @@ def update_table_stream(
     interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Upsert the rows an aggregation changed in each micro-batch into an update table with one row for each of ``keys``."""
+    use_rocksdb_state(aggregated.sparkSession)
     kept = sinks.UpdateTable(table, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -372,15 +379,11 @@ def window_join_stream(
 
 
 def raw_count_batches_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, size: int = 10, trigger: str = "available"
+    spark: SparkSession, source: str, output: str, checkpoint: str, size: int = 10, trigger: str = "available", interval: str = "10 seconds"
 ) -> StreamingQuery:
-    """Landing lines to batch-sum text lines: strict parse of the pairs feed (bad lines to
-    ``output/quarantine``), then count batches over the parsed stream."""
-    parse_lines_stream(
-        spark, source, f"{output}/pairs", f"{checkpoint}/parse", feed="pairs", quarantine=f"{output}/quarantine", trigger=trigger
-    )
+    """Landing lines to batch-sum text lines in ``output/batches``, in one query; bad lines go to ``output/quarantine``."""
     return count_batches_stream(
-        spark, f"{output}/pairs", f"{output}/batches", f"{checkpoint}/batches", size=size, as_lines=True, trigger=trigger
+        spark, source, f"{output}/batches", checkpoint, size, as_lines=True, quarantine=f"{output}/quarantine", trigger=trigger, interval=interval
     )
 
 
@@ -445,6 +448,7 @@ JOBS: dict[str, Callable[..., StreamingQuery]] = {
     "window_join": window_join_stream,
     "raw_count_batches": raw_count_batches_stream,
     "late_split": late_split_stream,
+    "land_text": text_files.land_text_stream,
     "minute_report": trades.minute_report_stream,
     "large_moves": trades.large_moves_stream,
     "trade_analysis": trades.trade_analysis_stream,
