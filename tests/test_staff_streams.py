@@ -7,7 +7,6 @@ from tests.conftest import assert_same_rows, data_root, spark_rows
 from tidemark.plans import live
 from tidemark.sources.tables import STAFF, read_table
 from tidemark.streaming import jobs, staff
-from tidemark.streaming.carried import OutOfOrderError
 from tidemark.streaming.outputs import read_line_parts, read_parts
 
 
@@ -59,4 +58,3 @@ def test_rows_behind_their_own_feed_stop_the_stream(spark, tmp_path):
     spark.createDataFrame([(5, "B", "n", "d", "x", "D")], STAFF).write.mode("append").parquet(rows)
     with pytest.raises(Exception, match="arrived after"):
         staff.exclude_ordered_stream(spark, rows, out, ck, exclusions=gone)
-    assert OutOfOrderError
