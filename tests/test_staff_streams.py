@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows, data_root, spark_rows
+from tests.conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
 from tidemark.plans import live
 from tidemark.sources.tables import STAFF, read_table
 from tidemark.streaming import jobs, staff
@@ -58,3 +58,15 @@ def test_rows_behind_their_own_feed_stop_the_stream(spark, tmp_path):
     spark.createDataFrame([(5, "B", "n", "d", "x", "D")], STAFF).write.mode("append").parquet(rows)
     with pytest.raises(Exception, match="arrived after"):
         staff.exclude_ordered_stream(spark, rows, out, ck, exclusions=gone)
+
+
+def test_register_is_the_same_for_any_portions(spark, tmp_path):
+    source, out, ck = (str(tmp_path / n) for n in ("in", "out", "ck"))
+    lines = read_table(spark, f"{data_root()}/sf0.001", "live_lines").where("feed != 'trades'")
+    lines.limit(0).write.parquet(source)
+    # Later lines land first in part, in several runs of several micro-batches each.
+    for part in (2, 0, 1):
+        lines.where(F.col("seq") % 3 == part).repartition(7).write.mode("append").parquet(source)
+        staff.staff_register_stream(spark, source, out, ck, files_per_trigger=1)
+    want = duck_rows(duck(f"{data_root()}/sf0.001"), live.STAFF_REGISTER_SQL)
+    assert_same_rows(spark_rows(staff.read_staff_register(spark, out)), want)

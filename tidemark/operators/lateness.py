@@ -55,6 +55,16 @@ def mark_late(
     return scanned.withColumn(flag, late).drop("_tm_event", "_tm_prior_max")
 
 
+def watermark_lead(df: DataFrame, event_micros: Column, window_micros: int, order: str = "seq", name: str = "lead") -> DataFrame:
+    """Add ``name``: how many microseconds the largest earlier event time lies past the end of the row's window.
+
+    A watermark that waits for a delay drops the rows whose lead is at least that delay. The first row has no lead.
+    """
+    newest = Running("_tm_newest", "max", event_micros)
+    scanned = ordered_scan(df, [], order, [newest], inclusive=False, bucket_width=KEYLESS_BUCKET_WIDTH)
+    return scanned.withColumn(name, F.col("_tm_newest") - window_end_micros(event_micros, window_micros)).drop("_tm_newest")
+
+
 def ts_micros(ts: str) -> Column:
     return F.unix_micros(F.col(ts))
 

@@ -39,6 +39,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "dedupe_trades": market.dedupe_trades,
     "daily_price_bars": market.daily_price_bars,
     "late_trade_corrections": market.late_trade_corrections,
+    "price_spikes": market.price_spikes,
+    "similar_stocks": market.similar_stocks,
+    "watermark_delay_report": market.watermark_delay_report,
     "feed_quality_report": landing.feed_quality_report,
     "stock_running_volume": market.stock_running_volume,
     "stock_running_peak": market.stock_running_peak,
@@ -67,6 +70,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "month_sliding_totals": purchases.month_sliding_totals,
     "month_session_totals": purchases.month_session_totals,
     "month_count_trigger": purchases.month_count_trigger,
+    "monthly_best_sellers": purchases.monthly_best_sellers,
     "purchase_daily_totals": purchases.purchase_daily_totals,
     "approx_distinct_products": purchases.approx_distinct_products,
     "month_tumbling_triples_as_written": purchases.month_tumbling_triples_as_written,
@@ -79,6 +83,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_department_distinct_headcount": staff.approx_department_distinct_headcount,
     "person_location_window_join": people.person_location_window_join,
     "person_location_join": people.person_location_join,
+    "location_flows": people.location_flows,
+    "staff_register": streams.staff_register,
     "line_ingest": streams.line_ingest,
     "buffered_sink": streams.buffered_sink,
 }
@@ -113,6 +119,10 @@ def _row_lines(spark: SparkSession, df: DataFrame, out: str) -> None:
     sinks.write_text_lines(df.select(line.alias("line")), out)
 
 
+def _quarantine(spark: SparkSession, df: DataFrame, out: str) -> None:
+    _parquet(spark, df, f"{out}/quarantine")
+
+
 def _csv_table(spark: SparkSession, df: DataFrame, out: str) -> None:
     sinks.insert_into_csv_table(spark, df, "result_sink", "month STRING, sum BIGINT", out)
 
@@ -132,6 +142,7 @@ WRITERS: dict[str, Callable[[SparkSession, DataFrame, str], None]] = {
     "count_batch_reduce": _row_lines,
     "raw_count_batch_sum": _row_lines,
     "monthly_profit_fluent": _csv_table,
+    "price_spikes": _quarantine,
 }
 
 

@@ -61,12 +61,23 @@ trades AS (SELECT * FROM ({LOAD_TRADES_SQL}) WHERE ok)
 SELECT * FROM ({LARGE_MOVE_ALERTS_SQL})
 """
 
-LIVE_DEPARTMENT_HEADCOUNT_SQL = f"""
+_PEOPLE = f"""
 WITH landing_lines AS (
   SELECT seq, 'employees' AS feed, line FROM live_lines WHERE feed IN ('employees', 'resignations')
 ), people AS (
-  SELECT p.*, l.feed FROM ({LOAD_EMPLOYEES_SQL}) p JOIN live_lines l USING (seq) WHERE ok
-), kept AS (
+  SELECT p.*, l.feed, l.arrival_ts FROM ({LOAD_EMPLOYEES_SQL}) p JOIN live_lines l USING (seq) WHERE ok
+)
+"""
+
+STAFF_REGISTER_SQL = _PEOPLE + """
+SELECT id, last(name ORDER BY seq) AS name, last(designation ORDER BY seq) AS designation, last(department ORDER BY seq) AS department,
+       last(department_id ORDER BY seq) AS department_id, count(*) AS lines,
+       first(arrival_ts ORDER BY seq) AS first_seen, last(arrival_ts ORDER BY seq) AS last_seen,
+       (SELECT first(r.arrival_ts ORDER BY r.seq) FROM people r WHERE r.feed = 'resignations' AND r.id = s.id) AS resigned_at
+FROM people s WHERE feed = 'employees' GROUP BY id
+"""
+
+LIVE_DEPARTMENT_HEADCOUNT_SQL = _PEOPLE + """, kept AS (
   SELECT * FROM people s WHERE feed = 'employees' AND NOT EXISTS (
     SELECT 1 FROM people r WHERE r.feed = 'resignations' AND r.id = s.id AND r.seq < s.seq)
 )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import joined_double_text, plain_text, timestamp_text
 from tidemark.operators import market
 from tidemark.operators.approx import quantiles
-from tidemark.operators.lateness import mark_late, ts_micros, window_end_micros
+from tidemark.operators.lateness import mark_late, ts_micros, watermark_lead, window_end_micros
+from tidemark.operators.neighbours import with_neighbours
 from tidemark.operators.running import running_count_and_sum, running_peak
 from tidemark.operators.windows import session_totals, sliding_totals, windowed_totals
 from tidemark.sources.tables import read_table
@@ -117,6 +118,58 @@ def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.withColumn("close_change", F.coalesce(change, F.lit(0.0)))
 
 
+def price_spikes(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+    """Lone bad prices: trades more than ``threshold`` percent above or below both neighbouring trades of their stock.
+
+    Re-sent trades count once, late ones too, and trades without a finite price above 0 not at all.
+    """
+    priced = dedupe_trades(spark, data_dir).where("price > 0 AND price < double('infinity')").select("seq", "stock", "ts", "price")
+    beside = with_neighbours(priced, "stock", "price", previous="previous_price", following="next_price")
+    price, before, after = (F.col(c) for c in ("price", "previous_price", "next_price"))
+    far = [F.abs(price - other) / other * 100 > threshold for other in (before, after)]
+    return beside.where(((price > before) == (price > after)) & far[0] & far[1])
+
+
+def similar_stocks(spark: SparkSession, data_dir: str, peers: int = 5, min_days: int = 10) -> DataFrame:
+    """For every stock the ``peers`` others whose daily price changes correlate most with its own.
+
+    A pair needs ``min_days`` days on which both changed against an earlier day. All pairs are compared, day by day, so the work grows
+    with days times the square of the stocks; their sums are combined before the shuffle.
+    """
+    bars = daily_price_bars(spark, data_dir).select("stock", "day", F.col("close_change").alias("change"))
+    later = bars.withColumn("first", F.min("day").over(Window.partitionBy("stock"))).where("day > first AND abs(change) < double('infinity')")
+    one, other = (later.select("day", F.col("stock").alias(s), F.col("change").alias(c)) for s, c in (("stock", "x"), ("peer", "y")))
+    pairs = one.join(other, "day").where("stock < peer").groupBy("stock", "peer").agg(
+        F.corr("x", "y").alias("correlation"), F.count("*").alias("days"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
+    ).where(F.col("varies") & (F.col("days") >= min_days))
+    sides = F.array(F.struct("stock", "peer"), F.struct(F.col("peer").alias("stock"), F.col("stock").alias("peer")))
+    both = pairs.select(F.inline(sides), "correlation", "days")
+    rank = F.row_number().over(Window.partitionBy("stock").orderBy(F.desc("correlation"), "peer"))
+    return both.withColumn("rank", rank).where(F.col("rank") <= peers).select("stock", "rank", "peer", "correlation", "days")
+
+
+def watermark_delay_report(
+    spark: SparkSession, data_dir: str, delays: tuple[int, ...] = (0, 60, 300, 600, 900)
+) -> DataFrame:
+    """Per watermark delay (seconds) and day: trades the minute report would lose, and the stock-minutes damaged or lost by it.
+
+    How far the watermark is ahead of each trade is found once and compared with all delays.
+    """
+    delays = tuple(dict.fromkeys(delays))
+    ahead = watermark_lead(trades(spark, data_dir).select("seq", "stock", "ts"), ts_micros("ts"), market.MINUTE)
+    minute = window_end_micros(ts_micros("ts"), market.MINUTE).alias("minute")
+    late = [F.count_if(F.col("lead") >= delay * 1_000_000).alias(f"late_{delay}") for delay in delays]
+    minutes = ahead.groupBy("stock", minute, F.to_date("ts").alias("day")).agg(F.count("*").alias("trades"), *late)
+    each = [F.struct(F.lit(d).cast("int").alias("delay_seconds"), F.col(f"late_{d}").alias("late")) for d in delays]
+    return minutes.select("day", "trades", F.inline(F.array(*each))).groupBy("delay_seconds", "day").agg(
+        F.sum("trades").alias("trades"),
+        F.sum("late").alias("late_trades"),
+        F.count_if(F.col("late") > 0).alias("damaged_windows"),
+        F.count_if(F.col("late") == F.col("trades")).alias("lost_windows"),
+    )
+
+
 def late_trade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock-minutes whose price or volume range changes once late trades count, with old and new figures."""
     marked = mark_late(trades(spark, data_dir).select("seq", "stock", "ts", "price", "volume"), ts_micros("ts"), market.MINUTE)
@@ -291,6 +344,46 @@ SELECT *, coalesce((close - lag(close) OVER w) / lag(close) OVER w * 100, 0.0) A
 FROM bars WINDOW w AS (PARTITION BY stock ORDER BY day)
 """
 
+PRICE_SPIKES_SQL = f"""
+WITH beside AS (
+  SELECT seq, stock, ts, price, lag(price) OVER w AS previous_price, lead(price) OVER w AS next_price
+  FROM ({DEDUPE_TRADES_SQL}) WHERE price > 0 AND isfinite(price) WINDOW w AS (PARTITION BY stock ORDER BY ts, seq)
+)
+SELECT * FROM beside
+WHERE (price > greatest(previous_price, next_price) OR price < least(previous_price, next_price))
+  AND previous_price IS NOT NULL AND next_price IS NOT NULL
+  AND abs(price - previous_price) / previous_price * 100 > 5 AND abs(price - next_price) / next_price * 100 > 5
+"""
+
+SIMILAR_STOCKS_SQL = f"""
+WITH changes AS (
+  SELECT stock, day, close_change AS change
+  FROM (SELECT *, row_number() OVER (PARTITION BY stock ORDER BY day) AS n FROM ({DAILY_PRICE_BARS_SQL}))
+  WHERE n > 1 AND isfinite(close_change)
+), pairs AS (
+  SELECT a.stock, b.stock AS peer, corr(a.change, b.change) AS correlation, count(*) AS days
+  FROM changes a JOIN changes b ON a.day = b.day AND a.stock != b.stock GROUP BY ALL
+  HAVING count(*) >= 10 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change)
+)
+SELECT stock, row_number() OVER (PARTITION BY stock ORDER BY round(correlation, 12) DESC, peer) AS rank, peer, correlation, days
+FROM pairs QUALIFY rank <= 5
+"""
+
+WATERMARK_DELAY_REPORT_SQL = """
+WITH judged AS (
+  SELECT stock, epoch_us(ts) // 60000000 AS minute, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+         max(epoch_us(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM trades
+), minutes AS (
+  SELECT delay, day, stock, minute, count(*) AS trades,
+         count(*) FILTER ((minute + 1) * 60000000 <= newest - delay * 1000000) AS late
+  FROM judged, (SELECT unnest([0, 60, 300, 600, 900]) AS delay) GROUP BY ALL
+)
+SELECT delay AS delay_seconds, day, sum(trades) AS trades, sum(late) AS late_trades,
+       count(*) FILTER (late > 0) AS damaged_windows, count(*) FILTER (late = trades) AS lost_windows
+FROM minutes GROUP BY ALL
+"""
+
 LATE_TRADE_CORRECTIONS_SQL = f"""
 WITH late AS (SELECT DISTINCT seq FROM ({LATE_TRADES_SQL})),
 marked AS (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import relational
@@ -120,6 +120,16 @@ def month_tumbling_triples_as_written(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def monthly_best_sellers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The ``top`` products of each calendar month by total profit; products tied at the last place all appear."""
+    month = F.trunc("date", "month").alias("month_start")
+    totals = purchases(spark, data_dir).groupBy(month, "product").agg(F.sum("amount").alias("total"), F.count("*").alias("purchases"))
+    ranked = totals.where("total IS NOT NULL").withColumn(
+        "rank", F.rank().over(Window.partitionBy("month_start").orderBy(F.desc("total")))
+    )
+    return ranked.where(F.col("rank") <= top).select("month_start", "rank", "product", "total", "purchases")
+
+
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products per month."""
     return distinct_estimate(purchases(spark, data_dir), ["month"], "product", "products_estimate")
@@ -141,6 +151,16 @@ SELECT r.seq, r.month, r.running_sum, r.running_min,
 FROM r
 """
 
+MONTHLY_BEST_SELLERS_SQL = """
+WITH totals AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month_start, product, sum(amount) AS total, count(*) AS purchases
+  FROM purchases GROUP BY ALL HAVING count(amount) > 0
+)
+SELECT month_start, 1 + (SELECT count(*) FROM totals o WHERE o.month_start = t.month_start AND o.total > t.total) AS rank,
+       product, total, purchases
+FROM totals t WHERE rank <= 10
+"""
+
 MONTH_RUNNING_AGGREGATES_AS_WRITTEN_SQL = """
 SELECT seq, month,
        count(*) OVER (PARTITION BY month ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count,

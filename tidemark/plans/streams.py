@@ -99,6 +99,14 @@ def live_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parts(spark, f"{run}/out/rows").select("seq", "department_id", "headcount", "line")
 
 
+def staff_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's latest staff record and since when they have resigned, from the live feed's raw lines."""
+    run = run_folder(spark, "staff_register")
+    for _ in range(2):
+        staff.staff_register_stream(spark, _source(data_dir, "live_lines"), f"{run}/out", f"{run}/checkpoint")
+    return staff.read_staff_register(spark, f"{run}/out")
+
+
 def ordered_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount per department from two streamed feeds, where a resignation removes only later staff rows."""
     run = run_folder(spark, "ordered_headcounts")

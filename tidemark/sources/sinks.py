@@ -78,7 +78,8 @@ def delete_folder(spark: SparkSession, folder: str) -> None:
 
 def _latest(spark: SparkSession, path: str, keys: list[str], until: int | None = None) -> DataFrame:
     """For each key its latest row and the batch that wrote it, up to batch ``until``."""
-    merged = written_parts(spark, f"{path}/{MERGED}")
+    # A replayed batch finds its own merged copy, which must not count.
+    merged = [m for m in written_parts(spark, f"{path}/{MERGED}") if until is None or m < until]
     since = merged[-1] if merged else -1
     batches = [b for b in written_parts(spark, path, f"{BATCH_COL}=") if b > since and (until is None or b <= until)]
     history = spark.read.parquet(*[f"{path}/{BATCH_COL}={b}" for b in batches]) if batches or not merged else None
@@ -89,9 +90,9 @@ def _latest(spark: SparkSession, path: str, keys: list[str], until: int | None =
     return history.groupBy(*keys).agg(F.max_by(row, BATCH_COL).alias("_tm_row")).select("_tm_row.*")
 
 
-def read_update_table(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current rows of an update table: for each key, the row of the latest batch."""
-    return _latest(spark, path, keys).drop(BATCH_COL)
+def read_update_table(spark: SparkSession, path: str, keys: list[str], until: int | None = None) -> DataFrame:
+    """The current rows of an update table: for each key, the row of the latest batch, or of the latest one up to ``until``."""
+    return _latest(spark, path, keys, until).drop(BATCH_COL)
 
 
 class UpdateTable:

@@ -454,4 +454,5 @@ JOBS: dict[str, Callable[..., StreamingQuery]] = {
     "trade_analysis": trades.trade_analysis_stream,
     "exclude_ordered": staff.exclude_ordered_stream,
     "live_headcount": staff.live_headcount_stream,
+    "staff_register": staff.staff_register_stream,
 }

@@ -17,8 +17,8 @@ from tidemark.operators.joins import exclude_ordered
 from tidemark.operators.scan import Running
 from tidemark.plans.staff import headcount_lines
 from tidemark.session import prepare
-from tidemark.sources.landing import split_lines
-from tidemark.sources.sinks import upsert_batch
+from tidemark.sources.landing import parse_employees, split_lines
+from tidemark.sources.sinks import UpdateTable, read_update_table, upsert_batch
 from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming.carried import Carried, OutOfOrderError
 from tidemark.streaming.outputs import LAST, write_lines, write_part
@@ -164,3 +164,52 @@ def live_headcount_stream(
         rows.unpersist()
 
     return _follow(lines, checkpoint, len(sources), write, trigger, interval, prepared)
+
+
+def staff_register_stream(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+    trigger: str = "available",
+    interval: str = "10 seconds",
+) -> StreamingQuery:
+    """A register of everybody on the staff feed, from raw staff and resignation lines that may land in any order.
+
+    The update table ``output/table`` keeps one row per id; ``read_staff_register`` shows it. Bad lines go to ``output/quarantine``.
+    """
+    lines = _folders(spark, {ROWS: source}, "landing_lines", files_per_trigger).where(F.col("feed").isin(ROWS, EXCLUSIONS))
+    table = UpdateTable(f"{output}/table", ["id"])
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_employees(batch, "feed", "line", F.col("arrival_ts").alias("at")).persist()
+        write_part(parsed.where("NOT ok").select("seq", "feed", "line"), f"{output}/quarantine", batch_id)
+        on_staff, seen = F.col("feed") == ROWS, F.struct("seq", "at")
+        record = F.struct("seq", "name", "designation", "department", "department_id", "at")
+        new = parsed.where("ok").groupBy("id").agg(
+            F.max(F.when(on_staff, record)).alias("latest"), F.min(F.when(on_staff, seen)).alias("first"),
+            F.min(F.when(~on_staff, seen)).alias("resigned"), F.count_if(on_staff).alias("lines"),
+        )
+        if batch_id:
+            # Only rows of earlier micro-batches count, so a replayed one adds nothing twice.
+            before = read_update_table(spark, f"{output}/table", ["id"], until=batch_id - 1).join(new.select("id"), "id", "left_semi")
+            new = before.unionByName(new).groupBy("id").agg(
+                F.max("latest").alias("latest"), F.min("first").alias("first"), F.min("resigned").alias("resigned"), F.sum("lines").alias("lines")
+            )
+        table.upsert(new, batch_id)
+        parsed.unpersist()
+
+    writer = lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    if trigger != "available":
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def read_staff_register(spark: SparkSession, output: str) -> DataFrame:
+    """Each person's latest record, how many staff lines told of them, from when to when, and since when they have resigned."""
+    fields = [f"latest.{name}" for name in ("name", "designation", "department", "department_id")]
+    seen = [F.col(f"{of}.at").alias(name) for of, name in (("first", "first_seen"), ("latest", "last_seen"), ("resigned", "resigned_at"))]
+    return read_update_table(spark, f"{output}/table", ["id"]).where("lines > 0").select("id", *fields, "lines", *seen)
