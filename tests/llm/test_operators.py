@@ -156,6 +156,18 @@ def test_mixed_disguises_are_found():
     assert personal_data.redacted("3 one liter jars. One dot two.") == "3 one liter jars. One dot two."
 
 
+def test_clean_prose_is_left_alone():
+    for text in ["She looked at polka dot dresses all day.", "Aim at the dot in the middle", "We met at noon dot is a name"]:
+        assert personal_data.redacted(text) == text
+    assert personal_data.redacted("ask jo dot hill at mail dot mill dot org today") == "ask <EMAIL> today"
+
+
+def test_many_identifiers_in_one_text():
+    text = "a@b.org c (at) d.org " * 50_000
+    plain, every = personal_data.find_spans(text)
+    assert len(plain) == 50_000 and len(every) == 100_000 and every == sorted(every)
+
+
 def test_text_counts_equal_plain_ones(docs):
     for row in quality_rules.describe(docs).collect():
         text = TEXTS[6 if row["doc_id"] is None else row["doc_id"]] or ""
@@ -254,6 +266,15 @@ def test_a_text_costs_the_same_bits_in_any_company(spark):
     assert np.allclose(model.code_lengths(pa.array(texts[::-1]))[:, ::-1], alone)
 
 
+def test_languages_that_were_never_learned_are_dropped(spark, tmp_path):
+    spanish = "el río pasa cerca del viejo molino donde los niños juegan cada tarde hasta que llegan nubes oscuras".split()
+    rows = [(i, " ".join(random.Random(i).choices(WORDS if i % 2 else spanish, k=40)), "en" if i % 2 else "es") for i in range(60)]
+    polish = "Wczoraj wieczorem poszliśmy nad rzekę, żeby zobaczyć zachód słońca i posłuchać ptaków."
+    rows += [(60, polish, None), (61, "the old mill", None), (62, "río", None), (63, None, "en")]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"), str(tmp_path))
+    assert {r["doc_id"]: r["lang"] for r in kept.collect()} == {i: lang for i, _, lang in rows[:60]} | {61: "en", 62: "es"}
+
+
 def test_different_values_of_a_question_stay_different(spark):
     question = "Tom has 5 apples and Anna has 7 apples. Tom gives Anna 2 apples. How many apples does Anna have now?"
     renamed = question.replace("Tom", "Max").replace("Anna", "Eva").replace("5", "4").replace("7", "9").replace("2", "3")

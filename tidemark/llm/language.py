@@ -8,12 +8,15 @@ shortest code wins.
 
 Symbols are the bytes of the lower-cased text; runs of characters other than letters count as one
 blank. The commonest bytes beyond ASCII have symbols of their own, the others share one.
+
+Texts in languages that were never learned take nearly as many bits for each symbol as texts of one learned
+language take under another one's statistics. That tells them apart on request.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -27,6 +30,7 @@ from tidemark.session import prepare
 UNDETERMINED = "und"
 SYMBOLS = 64
 ORDERS = 3
+PRIOR = 20  # symbols
 
 _FOLDED = np.zeros(256, np.uint8)  # other ASCII characters become 0, a blank
 _FOLDED[97:123] = _FOLDED[65:91] = np.arange(97, 123)
@@ -58,7 +62,8 @@ def _codes(column: pa.Array, symbol_of: np.ndarray, bits: int) -> tuple[np.ndarr
 class LanguageModel:
     """Costs in bits. ``codes`` are the symbol groups met in learning; ``costs[l]`` has what each
     costs in language l, ``shorter[l]`` what a symbol costs after two others, and ``escapes[l]``
-    what leaving a context of three costs."""
+    what leaving a context of three costs. ``own[l]`` is what a symbol of the labelled texts costs on average, and
+    ``most[l]`` lies halfway between that and what one of the most similar other language costs."""
 
     languages: list[str]
     symbol_of: np.ndarray
@@ -66,6 +71,8 @@ class LanguageModel:
     costs: np.ndarray
     shorter: np.ndarray
     escapes: np.ndarray
+    own: np.ndarray
+    most: np.ndarray
 
     @cached_property
     def _place(self) -> np.ndarray:
@@ -75,6 +82,10 @@ class LanguageModel:
 
     def code_lengths(self, column: pa.Array) -> np.ndarray:
         """The bits that each text takes, one row for each language."""
+        return self.measure(column)[0]
+
+    def measure(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that each text takes, one row for each language, and how many symbols it has."""
         codes, at = _codes(column, self.symbol_of, 6)
         place = self._place[codes]
         new = np.flatnonzero(place < 0)
@@ -84,7 +95,18 @@ class LanguageModel:
             bits = costs[place]
             bits[new] = self.shorter[k][after_two] + self.escapes[k][after_three]
             out[k] = np.diff(np.concatenate([[0], np.cumsum(bits, dtype=np.float64)])[at])
-        return out
+        return out, np.diff(at)
+
+    def is_unlike(self, bits: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Whether each text costs too much to be in the language that makes it shortest."""
+        return self.prices(bits, symbols) > self.most[bits.argmin(axis=0)]
+
+    def prices(self, bits: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The bits for a symbol of each text in its cheapest language.
+
+        Some symbols at the usual price are added to every text, so that a few odd ones don't condemn a short one.
+        """
+        return (bits.min(axis=0) + PRIOR * self.own[bits.argmin(axis=0)]) / (symbols + PRIOR)
 
 
 def _costs(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,20 +166,45 @@ def _freeze(langs: np.ndarray, raw: np.ndarray, counts: np.ndarray) -> LanguageM
     for back in range(ORDERS + 1):
         codes |= symbol_of[(raw >> 8 * back) & 255].astype(np.int64) << 6 * back
     languages, every = sorted(set(langs)), np.unique(codes)
-    each = []
-    for lang in languages:
-        times = np.bincount(np.searchsorted(every, codes[langs == lang]), counts[langs == lang], len(every))
-        each.append(_costs(every, times))
+    times = [np.bincount(np.searchsorted(every, codes[langs == lang]), counts[langs == lang], len(every)) for lang in languages]
+    each = [_costs(every, t) for t in times]
     costs, shorter, escapes = (np.array([e[k] for e in each], np.float32) for k in range(3))
-    return LanguageModel(languages, symbol_of, every, costs, shorter, escapes)
+    # What a symbol of each language's texts costs in each language; a uniform choice stands in for a missing second language.
+    rates = np.array([[(t * c).sum() / max(t.sum(), 1) for t in times] for c in costs]).reshape(len(languages), len(languages))
+    own = rates.diagonal().copy()
+    others = np.where(np.eye(len(languages), dtype=bool), np.log2(SYMBOLS), rates).min(axis=1, initial=np.log2(SYMBOLS))
+    return LanguageModel(languages, symbol_of, every, costs, shorter, escapes, own, (own + others) / 2)
+
+
+def allow_labelled(model: LanguageModel, docs: DataFrame) -> LanguageModel:
+    """Let texts cost as much as the dearest one of ``docs`` that its ``lang`` rightly names, so that none of these is rejected."""
+    prepare(docs.sparkSession)
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            bits, symbols = model.measure(part.column("text"))
+            best, prices = bits.argmin(axis=0), model.prices(bits, symbols)
+            right = np.array(model.languages, object)[best] == np.array(part.column("lang").to_pylist(), object)
+            most = np.zeros(len(model.languages))
+            np.maximum.at(most, best[right], prices[right])
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(most)), pa.int32()), pa.array(most)], ["place", "most"])
+
+    if not model.languages:
+        return model
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
+    most = model.most.copy()
+    for row in labelled.mapInArrow(price, "place INT, most DOUBLE").groupBy("place").agg(F.max("most").alias("most")).collect():
+        most[row["place"]] = max(most[row["place"]], row["most"])
+    return replace(model, most=most)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, reject_unlike: bool = False) -> DataFrame:
     """All rows and columns of ``docs`` with ``lang_pred`` and its ``lang_score``.
 
     The score is the winning language's share of the probabilities that the code lengths stand for.
     A text that is null, empty or without a letter is "und" with score 0, as is every text if no
     language was learned; of equally short codes the first language in alphabetical order wins.
+    With ``reject_unlike``, so is a text that is unlike all learned languages.
     Repeated rows and missing ids don't matter. The two new columns replace any of the same names.
     """
     prepare(docs.sparkSession)
@@ -171,12 +218,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = np.array(model.languages, object)
         for part in slices(batches):
-            bits = model.code_lengths(part.column("text").fill_null(""))
-            letters = part.column("_letter").to_numpy(zero_copy_only=False)
+            bits, symbols = model.measure(part.column("text").fill_null(""))
+            letters = part.column("_tm_letter").to_numpy(zero_copy_only=False)
+            if reject_unlike:
+                letters = letters & ~model.is_unlike(bits, symbols)
             best = np.where(letters, languages[bits.argmin(axis=0)], UNDETERMINED)
             share = 1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0)
             columns = [part.column(c) for c in names] + [pa.array(best, pa.string()), pa.array(np.where(letters, share, 0.0))]
             yield pa.RecordBatch.from_arrays(columns, [*names, "lang_pred", "lang_score"])
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return kept.withColumn("_letter", has_letter).mapInArrow(identify, ", ".join(fields))
+    return kept.withColumn("_tm_letter", has_letter).mapInArrow(identify, ", ".join(fields))

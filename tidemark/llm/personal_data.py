@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -94,8 +96,17 @@ _BEFORE = re.compile(rf"(?:[\d+][ ().-]*|{_DOT})$", re.IGNORECASE)
 _AFTER = re.compile(rf"[ ().-]*\d|{_DOT}", re.IGNORECASE)
 _SPELLED_PART = re.compile(rf"plus[ -]+|{_WORD}(?:[ -]+(?={_WORD}))?", re.IGNORECASE)
 _BRACKETED = re.compile(r"[\[({<][ \t]*(at|dot)[ \t]*[\])}>][ \t]*", re.IGNORECASE)
-# Without brackets, "at" counts only in "name at host dot end".
-_BARE = re.compile(rf"(?<=[A-Za-z0-9_%+-]) at (?=[A-Za-z0-9.-]+(?:{_DOT}[A-Za-z0-9.-]+)+\b)", re.IGNORECASE)
+# Common ends of host names, without those that are words of a sentence, such as "in" or "is".
+_ENDS = (
+    "com org net edu gov mil int info biz name pro io ai app dev co eu uk ie de ch fr nl es pt pl cz sk hu ro bg gr "
+    "se dk fi ee lv lt ru ua tr il ae za ng ke eg cn jp kr tw hk sg th vn ph id pk au nz ca mx br ar cl pe"
+)
+# Without brackets, "at" counts only in "name at host dot end", with a known end if its "dot" has no brackets either.
+_BARE = re.compile(
+    r"(?<=[A-Za-z0-9_%+-]) at (?=[A-Za-z0-9-]+(?:(?:\.| dot )[A-Za-z0-9-]+)*"
+    rf"(?: dot (?:{'|'.join(_ENDS.split())})\b|[ \t]*[\[({{<][ \t]*dot[ \t]*[\])}}>][ \t]*[A-Za-z0-9]))",
+    re.IGNORECASE,
+)
 _BARE_DOT = re.compile(r" dot (?=\w)", re.IGNORECASE)
 
 
@@ -151,7 +162,9 @@ def disguised_spans(text: str) -> list[Span]:
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """The plain spans, and those with the disguised ones that don't overlap a plain one."""
     plain = plain_spans(text)
-    more = [s for s in disguised_spans(text) if all(s[2] <= p[0] or p[2] <= s[0] for p in plain)]
+    starts, last_ends = [s[0] for s in plain], [0, *accumulate((s[2] for s in plain), max)]
+    # Of the plain spans that begin before this one ends, none may end after it begins.
+    more = [s for s in disguised_spans(text) if last_ends[bisect_left(starts, s[2])] <= s[0]]
     return plain, sorted(plain + more)
 
 
