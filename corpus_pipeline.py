@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import find_benchmark_questions
-from tidemark.llm.language import UNDETERMINED, identify_languages, learn_languages
+from tidemark.llm.language import UNDETERMINED, allow_labelled, identify_languages, learn_languages
 from tidemark.llm.near_duplicates import ROW, keep_one_of_each, numbered, only
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.personal_data import redact_personal_data
@@ -20,8 +20,12 @@ from tidemark.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach, and store it as ``lang``."""
-    found = identify_languages(docs, learn_languages(docs, usable=F.lit(True)))
+    """Keep documents in a language that the labelled ones teach, and store it as ``lang``.
+
+    Documents without a letter, null texts included, go, and so do those that are unlike all labelled ones.
+    """
+    model = allow_labelled(learn_languages(docs, usable=F.lit(True)), docs)
+    found = identify_languages(docs, model, reject_unlike=True)
     kept = found.where(F.col("lang_pred") != UNDETERMINED)
     return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
