@@ -179,6 +179,13 @@ def test_text_counts_equal_plain_ones(docs):
             assert row["n_repeat_words"] == len({i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(3)})
 
 
+def test_first_lines_of_all_texts_count():
+    texts = ["a b\na b", "a b\na b\n\n\na b", "", "c\n \nc\n", "c", "\nc\nc \nc"]
+    counts = quality_rules.text_counts(pa.array(texts))
+    assert counts["n_lines"].tolist() == [2, 3, 0, 2, 1, 3]
+    assert counts["n_dup_lines"].tolist() == [1, 2, 0, 1, 0, 1]
+
+
 def test_rules_find_the_threshold_that_labels_follow():
     pick = np.random.default_rng(1)
     values = {"a": pick.random(3000), "b": pick.random(3000)}

@@ -51,12 +51,12 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
     np.subtract.at(inside, words.ends, 1)
     characters = (data & 0xC0) != 0x80
 
-    # Lines end before a line feed or where the row does.
-    line_starts = np.union1d(at[:-1], np.flatnonzero(data == 10) + 1)
-    breaks = np.union1d(np.flatnonzero(data == 10), at[1:])
+    # Lines end before the next line feed or where their own row does.
+    feeds = np.append(np.flatnonzero(data == 10), len(data))
+    line_starts = np.union1d(at[:-1], feeds[:-1] + 1)
     owner = np.searchsorted(at[1:], line_starts, "right")
     line_starts, owner = line_starts[owner < len(rows)], owner[owner < len(rows)]
-    line_ends = breaks[np.searchsorted(breaks, line_starts)] if len(breaks) else line_starts
+    line_ends = np.minimum(feeds[np.searchsorted(feeds, line_starts)], at[1:][owner])
     has_word = np.searchsorted(words.starts, line_ends) > np.searchsorted(words.starts, line_starts)
     lines, line_owner = (line_starts[has_word], line_ends[has_word]), owner[has_word]
     keys = mix(span_hashes(data, *lines) + mix(rows + np.uint64(1))[line_owner])
