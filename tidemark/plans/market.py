@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import joined_double_text, plain_text, timestamp_text
 from tidemark.operators import market
 from tidemark.operators.approx import quantiles
+from tidemark.operators.correlation import most_correlated
 from tidemark.operators.lateness import mark_late, ts_micros, watermark_lead, window_end_micros
 from tidemark.operators.neighbours import with_neighbours
 from tidemark.operators.running import running_count_and_sum, running_peak
@@ -133,20 +134,12 @@ def price_spikes(spark: SparkSession, data_dir: str, threshold: float = 5.0) ->
 def similar_stocks(spark: SparkSession, data_dir: str, peers: int = 5, min_days: int = 10) -> DataFrame:
     """For every stock the ``peers`` others whose daily price changes correlate most with its own.
 
-    A pair needs ``min_days`` days on which both changed against an earlier day. All pairs are compared, day by day, so the work grows
-    with days times the square of the stocks; their sums are combined before the shuffle.
+    A pair needs ``min_days`` days on which both changed against an earlier day. All pairs are compared, block by block, so the work grows
+    with days times the square of the stocks, and the memory of a task doesn't.
     """
     bars = daily_price_bars(spark, data_dir).select("stock", "day", F.col("close_change").alias("change"))
     later = bars.withColumn("first", F.min("day").over(Window.partitionBy("stock"))).where("day > first AND abs(change) < double('infinity')")
-    one, other = (later.select("day", F.col("stock").alias(s), F.col("change").alias(c)) for s, c in (("stock", "x"), ("peer", "y")))
-    pairs = one.join(other, "day").where("stock < peer").groupBy("stock", "peer").agg(
-        F.corr("x", "y").alias("correlation"), F.count("*").alias("days"),
-        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
-    ).where(F.col("varies") & (F.col("days") >= min_days))
-    sides = F.array(F.struct("stock", "peer"), F.struct(F.col("peer").alias("stock"), F.col("stock").alias("peer")))
-    both = pairs.select(F.inline(sides), "correlation", "days")
-    rank = F.row_number().over(Window.partitionBy("stock").orderBy(F.desc("correlation"), "peer"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= peers).select("stock", "rank", "peer", "correlation", "days")
+    return most_correlated(later.select("stock", "day", "change"), "stock", peers, min_days)
 
 
 def watermark_delay_report(
