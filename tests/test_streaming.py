@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from tests.conftest import assert_same_rows, spark_rows
 from tidemark.operators import market
 from tidemark.operators.counts import count_batches, count_trigger
 from tidemark.operators.text import word_counts
+from tidemark.sources import small_files
 from tidemark.sources.tables import DOCUMENTS, LANDING_LINES, NUMBER_PAIRS, TRADES
 from tidemark.streaming import jobs
 from tidemark.streaming import staff as staff_jobs
@@ -115,6 +117,20 @@ def test_buffered_sink_bounds_files_and_keeps_every_row(spark, tmp_path):
     assert_same_rows(got, spark_rows(_pairs(spark, 1, 26)))
 
 
+def test_buffered_sink_shares_one_file_among_tasks(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _pairs(spark, 1, 1008).coalesce(1).write.parquet(landing)
+    want = spark_rows(_pairs(spark, 1, 1008))
+    jobs.buffered_sink_stream(spark, landing, out, ck, threshold=10)
+    files = glob.glob(f"{out}/**/*.parquet", recursive=True)
+    assert sorted(pq.read_metadata(f).num_rows for f in files) == [7] + [10] * 100
+    assert len({os.path.dirname(f) for f in files}) > 1
+    assert_same_rows(spark_rows(small_files.read_small_files(spark, out, NUMBER_PAIRS)), want)
+    # A new checkpoint replays the batch, which replaces the one before.
+    jobs.buffered_sink_stream(spark, landing, out, f"{ck}2", threshold=10)
+    assert_same_rows(spark_rows(spark.read.parquet(out).drop("batch_id")), want)
+
+
 def test_line_ingest_keeps_lines_byte_for_byte(spark, tmp_path):
     landing, table, ck = str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "ck")
     # Made-up raw lines for the test, with blanks, tabs, case, non-ASCII, empty and repeated lines.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tidemark.plans.market import REPORT_BODY, alert_text, report_lines
 from tidemark.plans.purchases import MONTH_RUNNING_AGGREGATES_SQL
 from tidemark.session import run_folder
-from tidemark.sources.tables import table_path
+from tidemark.sources import small_files
+from tidemark.sources.tables import SCHEMAS, table_path
 from tidemark.streaming import jobs, staff, trades
 from tidemark.streaming.outputs import read_parts
 
@@ -36,6 +37,9 @@ def buffered_sink(spark: SparkSession, data_dir: str, threshold: int = 10) -> Da
     run = run_folder(spark, "buffered_sink")
     for _ in range(2):
         jobs.buffered_sink_stream(spark, _source(data_dir, "number_pairs"), f"{run}/out", f"{run}/checkpoint", threshold)
+    mounted = small_files.mounted_folder(spark, f"{run}/out")
+    if mounted:
+        return small_files.read_small_files(spark, mounted, SCHEMAS["number_pairs"])
     return spark.read.parquet(f"{run}/out").select("seq", "key", "value", "event_ms", "arrival_ts")
 
 

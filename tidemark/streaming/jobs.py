@@ -8,6 +8,7 @@ run); ``trigger="continuous"`` keeps polling every ``interval``.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tidemark.sources.landing import split_lines
 from tidemark.operators.text import word_counts
 from tidemark.operators.windows import session_totals
 from tidemark.session import prepare, use_rocksdb_state
-from tidemark.sources import sinks
+from tidemark.sources import sinks, small_files
 from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming import staff, text_files, trades
 from tidemark.streaming.carried import Carried, OutOfOrderError
@@ -208,9 +209,14 @@ def buffered_sink_stream(
     the same batch, so replays after a restart deliver every row exactly once.
     """
     pairs = read_stream(spark, source, "number_pairs")
+    mounted = small_files.mounted_folder(spark, output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_bounded_files(batch, f"{output}/batch_id={batch_id}", threshold)
+        folder = f"{mounted or output}/batch_id={batch_id}"
+        if mounted and not os.path.exists(folder):
+            small_files.write_small_files(batch, folder, threshold)
+        else:
+            sinks.write_bounded_files(batch, folder, threshold)
 
     writer = pairs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, interval)
