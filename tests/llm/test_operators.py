@@ -66,6 +66,16 @@ def test_packed_pieces_join_to_the_documents(docs):
         assert joined.tolist() == ids_of(TEXTS[int(doc)], 1)
 
 
+def test_pieces_looked_up_together_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(encoding, "CACHED_PIECES", 3)
+    asked = []
+    recent = encoding.RecentPieces(lambda piece: asked.append(piece) or piece.upper())
+    assert recent.each([b"a", b"b"]) == [b"A", b"B"]
+    assert recent.each([b"b", b"c", b"a"]) == [b"B", b"C", b"A"]
+    assert recent.each([b"a", b"d", b"c"]) == [b"A", b"D", b"C"] and recent(b"d") == b"D"
+    assert asked == [b"a", b"b", b"c", b"d"]
+
+
 @pytest.mark.parametrize("unit", ["bit", "byte"])
 def test_planes_give_back_all_ids_in_order(spark, docs, tmp_path, unit):
     id_planes.write_ids(docs, str(tmp_path / "ids"), TOKENIZER, 2, unit)

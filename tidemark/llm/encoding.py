@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -50,6 +51,23 @@ class RecentPieces:
                 self._new[piece] = value
         return value
 
+    def each(self, pieces: list[bytes]) -> list:
+        """The value of every piece, looked up together."""
+        new, old = self._new, self._old
+        values = list(map(new.get, pieces))
+        for i, value in enumerate(values):
+            if value is None:
+                piece = pieces[i]
+                value = old.get(piece)
+                if value is None:
+                    value = self._of(piece)
+                if len(piece) <= CACHED_BYTES:
+                    new[piece] = value
+                values[i] = value
+        if len(new) >= CACHED_PIECES:
+            self._new, self._old = {}, new
+        return values
+
 
 def special_strings(tokenizer_json: str) -> list[str]:
     """Strings that the tokenizer takes as single tokens wherever they occur in a text."""
@@ -75,7 +93,7 @@ class Encoder:
 
     def _piece_ids(self, piece: bytes) -> bytes:
         tokens = self._model.tokenize(piece.decode("latin-1").translate(self._letters))
-        return np.array([t.id for t in tokens], np.uint32).tobytes()
+        return array("I", [t.id for t in tokens]).tobytes()
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -86,7 +104,7 @@ class Encoder:
         pieces = Pieces([("" if i in whole else t) for i, t in enumerate(texts)] if whole else texts)
         whole |= {int(i): self._whole(texts[i]) for i in pieces.unsure}
         numbers, distinct = pieces.distinct()
-        each = [self._ids(p) for p in distinct]
+        each = self._ids.each(distinct)
         length = np.fromiter(map(len, each), np.int64, len(each)) // 4
         known = np.frombuffer(b"".join(each), np.uint32)
         lengths = length[numbers]
