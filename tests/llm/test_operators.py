@@ -15,6 +15,7 @@ from tidemark.llm import (
     decontamination, encoding, id_planes, language, near_duplicates, packing, personal_data, quality_rules,
     token_counts, toxicity, word_model,
 )
+from tidemark.session import materialize
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = "the river bends near old mill where children play every warm evening until dark clouds gather above".split()
@@ -66,6 +67,18 @@ def test_packed_pieces_join_to_the_documents(docs):
         assert joined.tolist() == ids_of(TEXTS[int(doc)], 1)
 
 
+def test_rows_of_files_are_numbered_without_a_copy(spark, docs, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(near_duplicates, "materialize", lambda df, name: copies.append(name) or materialize(df, name))
+    docs.repartition(3).write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    rows = near_duplicates.numbered(stored)
+    first, again = ({r[near_duplicates.ROW]: (r["doc_id"], r["text"]) for r in x.collect()} for x in (rows, rows.repartition(2)))
+    assert first == again and len(first) == docs.count() and "numbered" not in copies
+    twice = near_duplicates.numbered(stored.crossJoin(spark.range(2)))
+    assert twice.select(near_duplicates.ROW).distinct().count() == 2 * docs.count()
+
+
 def test_pieces_looked_up_together_are_encoded_once(monkeypatch):
     monkeypatch.setattr(encoding, "CACHED_PIECES", 3)
     asked = []

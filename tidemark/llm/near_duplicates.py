@@ -17,7 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -29,7 +30,7 @@ SLICE_BYTES = 1 << 20
 BROADCAST_IDS = 500_000
 BLOCK_MEMBERS, BLOCK_SHINGLES = 400, 400_000
 TABLE_COLUMNS = 4096
-ROW = "_row_number"
+ROW, FILE, PLACE = "_row_number", "_file", "_place_in_file"
 _U = np.uint64
 
 
@@ -243,7 +244,23 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """A written copy of ``docs`` with a number for each row in the column ``ROW``."""
+    """``docs`` with a number for each row in the column ``ROW``, the same whenever it is read.
+
+    Rows of files are numbered by where they stand, which takes no copy of their texts. Other rows, and those
+    that a join or an explosion has repeated, are written with their numbers.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(PLACE))
+    except AnalysisException:
+        placed = None
+    if placed is not None:
+        files = placed.select(FILE).distinct().withColumn("_file_number", F.row_number().over(Window.orderBy(FILE)))
+        files = materialize(files, "files")
+        row = F.col("_file_number").cast("long") * (1 << 40) + F.col(PLACE)
+        rows = placed.join(F.broadcast(files), FILE).select(*docs.columns, row.alias(ROW))
+        total, distinct = rows.agg(F.count("*"), F.count_distinct(ROW)).first()
+        if total == distinct:
+            return rows
     return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
